@@ -1,0 +1,2 @@
+-- uses: silver_sellers
+SELECT * FROM silver_sellers
