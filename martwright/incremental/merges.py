@@ -45,6 +45,9 @@ class MergedTable(ABC):
     @abstractmethod
     def _merge_usable(self, updates: DataFrame) -> None: ...
 
+    def exists(self) -> bool:
+        return self.stored.exists()
+
     def merge(self, updates: DataFrame) -> None:
         """Merge one batch of raw updates. Unknown keys are inserted and nothing is deleted."""
         side_by_side(

@@ -43,9 +43,10 @@ def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales fact after the rows of all changed orders have been replaced."""
-    fact = SalesFact(spark, scratch_folder(spark, "sales-fact"), open_silver(spark, data_dir))
-    fact.start()
-    fact.refresh(ORDER_UPDATES.read(spark, data_dir))
+    silver = open_silver(spark, data_dir)
+    fact = SalesFact(spark, scratch_folder(spark, "sales-fact"), silver)
+    fact.start(silver.unique("orders"))
+    fact.merge(ORDER_UPDATES.read(spark, data_dir))
     return fact.read()
 
 

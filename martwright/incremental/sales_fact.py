@@ -22,19 +22,21 @@ class SalesFact:
         self._orders = CurrentTable(spark, f"{folder}/orders", ORDER_UPDATES)
         self._fact = StoredTable(spark, f"{folder}/fact_sales", ["order_id"])
 
-    def start(self) -> None:
-        """Build the fact in full, from the first silver row of each order."""
-        orders = self._silver.unique("orders")
+    def exists(self) -> bool:
+        return self._orders.exists() and self._fact.exists()
+
+    def start(self, orders: DataFrame) -> None:
+        """Build the fact in full, from silver orders with one row per id."""
         side_by_side(
             self._spark,
             lambda: self._orders.start(orders),
             lambda: self._fact.replace(sales_fact(sales_rows(self._silver, orders))),
         )
 
-    def refresh(self, updates: DataFrame) -> None:
+    def merge(self, updates: DataFrame) -> None:
         """Replace the fact rows of the orders that a batch of raw updates names, and no others.
 
-        They are rebuilt from the order's winning version, whichever batch brought it. Repeating a refresh
+        They are rebuilt from the order's winning version, whichever batch brought it. Repeating a merge
         that stopped between the two tables therefore completes it.
         """
         self._orders.merge(updates)

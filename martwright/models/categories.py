@@ -15,77 +15,85 @@ from pyspark.sql import functions as F
 
 from martwright.datasets import PRODUCT_MEASURES
 from martwright.functions.expressions import named
+from martwright.operators.joins import lookup
 from martwright.storage.scratch import materialize, write_scratch
 
-# The sums of about this many categories travel with each task. More categories take more passes.
+# The means of about this many categories travel with each task. More categories take more passes.
 CATEGORIES_PER_PASS = 2_000
 
-
-def _per_measure(aggregate: str) -> str:
-    return f"array({', '.join(aggregate.format(name=name, i=i) for i, name in enumerate(PRODUCT_MEASURES))})"
+# Every measure starts from one observation with this variance, so that none is ever zero.
+PRIOR_VARIANCE = 0.1
 
 
 def suggest_categories(products: DataFrame, categories_per_pass: int = CATEGORIES_PER_PASS) -> DataFrame:
     """Each product with its ``known_category``, if any, and the most probable one among those of the others."""
-    logs = [f"if({name} > 0, ln({name}), NULL) AS {name}" for name in PRODUCT_MEASURES]
-    measured = products.selectExpr("product_id", "nullif(product_category_name, '') AS known_category", *logs)
+    logs = f"{_per_measure('if({name} > 0, ln({name}), NULL)')} AS logs"
+    measured = products.selectExpr("product_id", "nullif(product_category_name, '') AS known_category", logs)
     measured = materialize(measured, "product-measures")
     sums = named(
         products="count(*)",
-        counts=_per_measure("count({name})"),
-        sums=_per_measure("coalesce(sum({name}), 0)"),
-        scatter=_per_measure("coalesce(var_pop({name}) * count({name}), 0)"),
+        counts=_per_measure("count(logs[{i}])"),
+        sums=_per_measure("sum(logs[{i}])"),
+        scatter=_per_measure("var_pop(logs[{i}]) * count(logs[{i}])"),
     )
     written = write_scratch(measured.groupBy("known_category").agg(*sums), "category-sums")
     categories = written.read(products.sparkSession)
+    labelled = "FILTER (WHERE known_category IS NOT NULL)"
     overall = categories.agg(
         *named(
             means=_per_measure("coalesce(try_divide(sum(sums[{i}]), sum(counts[{i}])), 0)"),
-            counts=_per_measure("sum(if(known_category IS NULL, 0, counts[{i}]))"),
-            scatter=_per_measure("sum(if(known_category IS NULL, 0, scatter[{i}]))"),
+            counts=_per_measure(f"coalesce(sum(counts[{{i}}]) {labelled}, 0)"),
+            scatter=_per_measure(f"coalesce(sum(scatter[{{i}}]) {labelled}, 0)"),
         )
     ).first()
 
-    scored = measured.selectExpr("*", "cast(NULL AS struct<score: double, category: string>) AS best")
+    scored = _against_own_category(lookup(measured, categories, "known_category", spread_by=["product_id"]), overall)
     passes = math.ceil(written.row_count / categories_per_pass)
     for number in range(passes):
         in_this_pass = f"known_category IS NOT NULL AND pmod(hash(known_category), {passes}) = {number}"
-        contenders = sorted(categories.where(in_this_pass).collect(), reverse=True)
-        if contenders:
-            best_here = _most_probable(contenders, overall)(F.struct("known_category", *PRODUCT_MEASURES))
-            scored = (materialize(scored, "suggestions") if number else scored).withColumn("best", F.greatest("best", best_here))
+        rivals = sorted(categories.where(in_this_pass).collect(), reverse=True)
+        if rivals:
+            best_rival = _most_probable(rivals, overall.means)("known_category", "logs", "precision")
+            scored = materialize(scored, "suggestions") if number else scored
+            scored = scored.withColumn("best", F.greatest("best", best_rival))
     return scored.selectExpr("product_id", "known_category", "best.category AS predicted_category")
 
 
-def _most_probable(categories: list[Row], overall: Row):
-    """A function that scores a batch of products against these categories with two matrix products."""
+def _per_measure(template: str) -> str:
+    return f"array({', '.join(template.format(name=name, i=i) for i, name in enumerate(PRODUCT_MEASURES))})"
+
+
+def _against_own_category(products: DataFrame, overall: Row) -> DataFrame:
+    """Leaving the product out: the ``precision`` of each of its measures, and its own category as the ``best``."""
+    means, precisions = [], []
+    for i, (usual, count, scatter) in enumerate(zip(overall.means, overall.counts, overall.scatter)):
+        means.append(f"coalesce(try_divide(sums[{i}] - logs[{i}], counts[{i}] - 1), {usual!r}d)")
+        own_scatter = f"coalesce(pow(logs[{i}] - means[{i}], 2) * (1 - try_divide(1, counts[{i}])), 0)"
+        variance = f"({scatter + PRIOR_VARIANCE!r}d - {own_scatter}) / ({count + 1} - int(products IS NOT NULL))"
+        precisions.append(f"if(logs[{i}] IS NULL, 0, 1 / ({variance}))")
+    fit = " + ".join(f"coalesce(precision[{i}] * (logs[{i}] - means[{i}] / 2) * means[{i}], 0)" for i in range(len(means)))
+    return products.selectExpr(
+        "product_id",
+        "known_category",
+        "logs",
+        f"array({', '.join(means)}) AS means",
+        f"array({', '.join(precisions)}) AS precision",
+        f"if(products > 1, struct({fit} + ln(products - 1) AS score, known_category AS category), NULL) AS best",
+    )
+
+
+def _most_probable(categories: list[Row], usual_means: list[float]):
+    """A function that finds, with two matrix products, each product's best of these categories besides its own."""
     names = pd.Index([category.known_category for category in categories])
     products, counts, sums = (np.array([c[part] for c in categories], float) for part in ("products", "counts", "sums"))
-    usual, all_counts, all_scatter = (np.array(overall[part], float) for part in ("means", "counts", "scatter"))
-
-    def mean(total: np.ndarray, count: np.ndarray) -> np.ndarray:
-        return np.where(count > 0, total / np.maximum(count, 1), usual)
+    means = np.where(counts > 0, sums / np.maximum(counts, 1), usual_means)
 
     @F.pandas_udf("score double, category string")
-    def most_probable(batch: pd.DataFrame) -> pd.DataFrame:
-        values = batch.iloc[:, 1:].to_numpy(float)
-        known, values = ~np.isnan(values), np.nan_to_num(values)
-        own = names.get_indexer(batch["known_category"])
-        members = np.flatnonzero(own >= 0)
-
-        # What the product's own category looks like without it.
-        other_counts = counts[own] - known
-        other_means = mean(sums[own] - values, other_counts)
-        taken_out = known & (own >= 0)[:, None]
-        own_scatter = taken_out * (values - other_means) ** 2 * other_counts / np.maximum(counts[own], 1)
-        precision = known * (all_counts - taken_out + 1) / (all_scatter - own_scatter + 0.1)
-
-        means = mean(sums, counts)
-        scores = (precision * values) @ means.T - precision @ (means**2).T / 2 + np.log(products)
-        with np.errstate(divide="ignore"):
-            own_scores = (precision * (values - other_means / 2) * other_means).sum(axis=1) + np.log(products[own] - 1)
-        scores[members, own[members]] = own_scores[members]
-        best = scores.max(axis=1)
-        return pd.DataFrame({"score": best, "category": np.where(np.isfinite(best), names[scores.argmax(axis=1)], None)})
+    def most_probable(own: pd.Series, logs: pd.Series, precision: pd.Series) -> pd.DataFrame:
+        values, weights = np.nan_to_num(np.stack(logs).astype(float)), np.stack(precision)
+        scores = (weights * values) @ means.T - weights @ (means**2).T / 2 + np.log(products)
+        scores[names.get_indexer(own)[:, None] == np.arange(len(names))] = -np.inf
+        best, winners = scores.max(axis=1), names[scores.argmax(axis=1)]
+        return pd.DataFrame({"score": best, "category": np.where(np.isfinite(best), winners, None)})
 
     return most_probable

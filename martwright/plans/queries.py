@@ -13,13 +13,12 @@ from martwright.plans.bronze import raw_with_lineage, store_extracted
 from martwright.plans.gold import star_schema, store_gold
 from martwright.plans.ledger import Ledger
 from martwright.plans.quality import judge, validate, verdict_counts
-from martwright.plans.refresh import Locations, RefreshJob, Run, full_refresh
+from martwright.plans.refresh import Run, full_refresh, job_for_raw_tables
 from martwright.plans.sales import SALES_ORDER, sales_rows, stored_sales, with_running_figures
 from martwright.plans.schemas import GOLD_TABLES
 from martwright.plans.silver import open_silver, store_silver
 from martwright.plans.warehouse import schema_violations
 from martwright.session import concurrently
-from martwright.sources.database import configured_database
 from martwright.sources.extraction import raw_sources
 from martwright.storage.folders import fresh_name
 from martwright.storage.layers import Layer
@@ -27,20 +26,14 @@ from martwright.storage.quarantine import Quarantine
 from martwright.storage.scratch import scratch_folder
 
 
-def refresh_job(spark: SparkSession, data_dir: str) -> RefreshJob:
-    """A refresh of the warehouse that the session names, from the raw tables, by way of scratch layers."""
-    locations = Locations.under(scratch_folder(spark, "refresh"))
-    return RefreshJob(raw_sources(data_dir), locations, configured_database(spark, "warehouse"))
-
-
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse in one run and return the run's ledger row."""
-    return full_refresh(spark, refresh_job(spark, data_dir))
+    return full_refresh(spark, job_for_raw_tables(spark, data_dir))
 
 
 def staged_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage by stage up to silver, take the run up again by its id, and count what reached the warehouse."""
-    job, run_id = refresh_job(spark, data_dir), fresh_name()
+    job, run_id = job_for_raw_tables(spark, data_dir), fresh_name()
     for stage in ("extract", "bronze", "validation", "silver"):
         Run(spark, job, run_id).do_stage(stage)
     Run(spark, job, run_id).proceed()
