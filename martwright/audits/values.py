@@ -1,14 +1,14 @@
 """Audits of raw values: those that typing loses, those that dominate a column, and those that arrive late."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from martwright.datasets import DATASETS, SILVER_TYPES, Dataset
 from martwright.functions.dates import elapsed
-from martwright.functions.expressions import named
+from martwright.functions.expressions import literal, named
 from martwright.operators import ROW_NO
-from martwright.operators.cleaning import cleaned_value
 from martwright.operators.profiling import stack
 from martwright.operators.validation import valid_rows
 from martwright.operators.windows import max_before, with_figures
@@ -20,25 +20,35 @@ def values_lost_in_typing(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _typed_columns(dataset: Dataset) -> list[str]:
-    return [name for name in dataset.columns if SILVER_TYPES.is_time(name) or SILVER_TYPES.is_numeric(name)]
+    return [name for name in dataset.columns if SILVER_TYPES.typed(name, name)]
 
 
 def _lost_values(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    lost = {
-        name: f"({name} IS NOT NULL AND {cleaned_value(name, 'string', SILVER_TYPES)} IS NULL)"
-        for name in _typed_columns(dataset)
-    }
-    values = ", ".join(f"'{name}', {name}, {name in dataset.required}, {is_lost}" for name, is_lost in lost.items())
+    columns = _typed_columns(dataset)
+    if not dataset.key:
+        # Copies lose the same values, so only the few rows with a loss need to be shuffled and compared.
+        raw = raw.where(" OR ".join(_is_lost(name, name) for name in columns))
+    columns_by_test = defaultdict(list)
+    for name in columns:
+        columns_by_test[_is_lost(name, "raw_value")].append(literal(name))
+    values = ", ".join(f"'{name}', {name}, {name in dataset.required}" for name in columns)
     return (
         valid_rows(raw, dataset.required, dataset.key)
-        # In a table without a key Spark moves this filter ahead of the shuffle, so only the few losses cross it.
-        .where(" OR ".join(lost.values()))
-        .selectExpr(ROW_NO, f"stack({len(lost)}, {values}) AS (column_name, raw_value, is_required, is_lost)")
-        .where("is_lost")
-        .selectExpr(f"'{dataset.name}' AS table_name", ROW_NO, "column_name", "raw_value", "is_required")
+        .selectExpr(
+            f"'{dataset.name}' AS table_name",
+            ROW_NO,
+            f"stack({len(columns)}, {values}) AS (column_name, raw_value, is_required)",
+        )
+        .where(
+            " OR ".join(f"column_name IN ({', '.join(names)}) AND {test}" for test, names in columns_by_test.items())
+        )
     )
 
 
+def _is_lost(column: str, text: str) -> str:
+    return f"{text} IS NOT NULL AND {SILVER_TYPES.typed(column, text)} IS NULL"
+
+
 def heavy_values(columns: Mapping[str, DataFrame], share: float = 0.01) -> DataFrame:
     """The values that fill at least ``share`` of a column, from one pass and without shuffling the values.
 

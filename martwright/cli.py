@@ -20,6 +20,7 @@ from martwright.plans.silver import open_silver
 from martwright.session import build_session
 from martwright.sources.documents import FORMATS
 from martwright.sources.extraction import SOURCE_KINDS
+from martwright.storage.commits import superseded_folders
 from martwright.storage.folders import fresh_name
 from martwright.streaming.bronze import BronzeLoader
 from martwright.streaming.job import arriving_rows
@@ -135,6 +136,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(orders_and_reviews(*streams) if len(streams) > 1 else streams[0], options.every).awaitTermination()
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of a layer, stored table or quarantine that newer ones have replaced."""
+    for folder in superseded_folders(spark, options.folder):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright")
     commands = parser.add_subparsers(required=True)
@@ -161,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     part.add_argument("--extract", choices=SOURCE_KINDS, help="only extract the sources of this kind")
 
     command("ledger", _ledger).add_argument("config", help="the job's TOML file")
+    command("superseded", _superseded).add_argument("folder")
 
     ingestion, seed = command("ingest", _ingest), command("seed", _seed)
     for loader in (ingestion, seed):

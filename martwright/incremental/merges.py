@@ -103,7 +103,9 @@ class HistoryTable(MergedTable):
 
     def read(self) -> DataFrame:
         validity = ("effective_start_date", "effective_end_date", "is_current")
-        return self.stored.read().where("version IS NOT NULL").select(self._feed.key, "version", *self._tracked, *validity)
+        return self.stored.read().where("version IS NOT NULL").select(
+            self._feed.key, "version", *self._tracked, *validity
+        )
 
     def _merge_usable(self, updates: DataFrame) -> None:
         key = self._feed.key

@@ -15,7 +15,8 @@ def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """The customer history in one go, from the starting rows and all usable updates."""
     changes = one_per_moment(never_changed(customers).select(updates.columns).unionByName(updates), "customer_id")
     changes = materialize(changes.select("customer_id", "changed_at", *TRACKED_ATTRIBUTES), "customer-changes")
-    return with_versions_on_change(changes, "customer_id", "changed_at", TRACKED_ATTRIBUTES).where("version IS NOT NULL")
+    marked = with_versions_on_change(changes, "customer_id", "changed_at", TRACKED_ATTRIBUTES)
+    return marked.where("version IS NOT NULL")
 
 
 def orders_with_customer_at_purchase(orders: DataFrame, history: DataFrame) -> DataFrame:

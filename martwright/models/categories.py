@@ -71,7 +71,9 @@ def _against_own_category(products: DataFrame, overall: Row) -> DataFrame:
         own_scatter = f"coalesce(pow(logs[{i}] - means[{i}], 2) * (1 - try_divide(1, counts[{i}])), 0)"
         variance = f"({scatter + PRIOR_VARIANCE!r}d - {own_scatter}) / ({count + 1} - int(products IS NOT NULL))"
         precisions.append(f"if(logs[{i}] IS NULL, 0, 1 / ({variance}))")
-    fit = " + ".join(f"coalesce(precision[{i}] * (logs[{i}] - means[{i}] / 2) * means[{i}], 0)" for i in range(len(means)))
+    fit = " + ".join(
+        f"coalesce(precision[{i}] * (logs[{i}] - means[{i}] / 2) * means[{i}], 0)" for i in range(len(means))
+    )
     return products.selectExpr(
         "product_id",
         "known_category",

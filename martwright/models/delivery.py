@@ -92,7 +92,8 @@ def _fit_and_score(features: DataFrame, label: str, family: str, without_history
     """The scored orders with a ``prediction`` of ``label``. A missing feature counts as its training mean."""
     training = features.where("is_history").selectExpr("*", f"{label} AS label").where("label IS NOT NULL")
     scored = features.where("is_scored")
-    lowest, highest, *means = training.selectExpr("min(label)", "max(label)", *(f"avg({name})" for name in FEATURES)).first()
+    averages = [f"avg({name})" for name in FEATURES]
+    lowest, highest, *means = training.selectExpr("min(label)", "max(label)", *averages).first()
     if lowest == highest:
         return scored.selectExpr("*", f"{without_history if lowest is None else lowest!r}d AS prediction")
 

@@ -29,7 +29,7 @@ def forecast_orders(order_facts: DataFrame, cutoff: date, days: int = 28) -> Dat
     ahead = f"datediff(day, DATE '{cutoff}')"
     recent_orders = f"sum(orders * pow(2, {ahead} / {SHARE_HALF_LIFE}))"
 
-    forecast = f"greatest(market.level + market.slope * {ahead}, 0) * market.week[weekday(day)] * recent / market.recent"
+    market_orders = f"greatest(market.level + market.slope * {ahead}, 0) * market.week[weekday(day)]"
     return (
         history.groupBy("customer_state")
         .agg(*named(recent=recent_orders))
@@ -37,19 +37,26 @@ def forecast_orders(order_facts: DataFrame, cutoff: date, days: int = 28) -> Dat
         .selectExpr("*", f"explode(transform(sequence(0, {days - 1}), n -> date_add(DATE '{cutoff}', n))) AS day")
         .join(daily, ["customer_state", "day"], "left")
         .selectExpr(
-            "customer_state", "day AS forecast_day", "coalesce(orders, 0) AS actual_orders", f"{forecast} AS forecast_orders"
+            "customer_state",
+            "day AS forecast_day",
+            "coalesce(orders, 0) AS actual_orders",
+            f"{market_orders} * recent / market.recent AS forecast_orders",
         )
     )
 
 
 def _market_model(history: DataFrame, cutoff: date, ahead: str, recent_orders: str) -> DataFrame:
     """One struct: a line through the daily totals by weighted least squares, and a factor per weekday."""
-    eve = history.sparkSession.range(1, numPartitions=1).selectExpr(f"date_sub(DATE '{cutoff}', 1) AS day", "0L AS orders")
+    eve = history.sparkSession.range(1, numPartitions=1).selectExpr(
+        f"date_sub(DATE '{cutoff}', 1) AS day", "0L AS orders"
+    )
     totals = history.select("day", "orders").unionByName(eve).groupBy("day").agg(*named(orders="sum(orders)"))
     series = fill_days(totals, "day").selectExpr(
         "day", "coalesce(orders, 0) AS orders", f"double({ahead}) AS t", f"pow(2, t / {TREND_HALF_LIFE}) AS weight"
     )
-    week = ", ".join(f"coalesce(try_divide(avg(if(weekday(day) = {n}, orders, NULL)), avg(orders)), 1)" for n in range(7))
+    week = ", ".join(
+        f"coalesce(try_divide(avg(if(weekday(day) = {n}, orders, NULL)), avg(orders)), 1)" for n in range(7)
+    )
     moments = series.agg(
         *named(
             t="sum(weight * t) / sum(weight)",

@@ -32,7 +32,9 @@ def purchases_before(silver: Silver, cutoff: date) -> DataFrame:
     items = silver.scan("order_items")
     orders = silver.unique("orders").where(f"date(order_purchase_timestamp) < DATE '{cutoff}'")
     sold = silver.values("order_items", "order_id", "product_id")
-    sold = lookup(sold, orders.select("order_id", "customer_id"), "order_id", "inner", spread_by=["product_id"], like=items)
+    sold = lookup(
+        sold, orders.select("order_id", "customer_id"), "order_id", "inner", spread_by=["product_id"], like=items
+    )
     categories = silver.unique("products").select("product_id", "product_category_name")
     bought = sold.select("customer_id", "product_id").distinct()
     return lookup(bought, categories, "product_id", spread_by=["customer_id"], like=items)

@@ -16,10 +16,11 @@ WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
 COMPLAINT_VOCABULARY_SIZE = 20_000
 WORDS_PER_TOPIC = 6
+OTHER_TOPIC = "(other)"
 
 
 def worded_reviews(reviews: DataFrame) -> DataFrame:
-    """The stored reviews that have a message and a valid score, with all ``words`` of title and message in lower case."""
+    """The reviews with a message and a valid score, stored with all lower-case ``words`` of title and message."""
     commented = reviews.where("review_comment_message != '' AND review_score BETWEEN 1 AND 5").selectExpr(
         "review_id",
         "order_id",
@@ -37,7 +38,9 @@ def predict_negative(worded: DataFrame, cutoff: date) -> DataFrame:
 
     Naive Bayes learns from the earlier reviews in one pass. Words it has not seen are passed over.
     """
-    training = worded.where(f"date(review_creation_date) < DATE '{cutoff}'").selectExpr("words", "double(is_negative) AS label")
+    training = worded.where(f"date(review_creation_date) < DATE '{cutoff}'").selectExpr(
+        "words", "double(is_negative) AS label"
+    )
     scored = worded.where(f"date(review_creation_date) >= DATE '{cutoff}'")
     negative_share, most_words = training.selectExpr("coalesce(avg(label), 0.5d)", "max(size(words))").first()
     if not most_words or negative_share in (0, 1):
@@ -60,7 +63,9 @@ def complaint_topics(worded: DataFrame, topics: int = 6, iterations: int = 12) -
     about = ["review_id", "order_id", "review_score"]
     vocabulary = _complaint_words(worded)
     if not vocabulary:
-        return complaints.selectExpr(*about, "0 AS topic_no", "string(NULL) AS topic_words", "double(NULL) AS topic_share")
+        return complaints.selectExpr(
+            *about, "0 AS topic_no", f"'{OTHER_TOPIC}' AS topic_words", "double(NULL) AS topic_share"
+        )
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
     with cached(counter.transform(complaints).select("features")) as counts:
@@ -76,7 +81,7 @@ def complaint_topics(worded: DataFrame, topics: int = 6, iterations: int = 12) -
         .selectExpr(
             *about,
             "coalesce(int(array_position(shares, topic_share)), 0) AS topic_no",
-            f"get(array({', '.join(names)}), topic_no - 1) AS topic_words",
+            f"array('{OTHER_TOPIC}', {', '.join(names)})[topic_no] AS topic_words",
             "topic_share",
         )
     )

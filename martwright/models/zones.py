@@ -29,7 +29,8 @@ def divide_into_zones(points: DataFrame, zones: int = 20, iterations: int = 15)
     )
     members = assigned.groupBy("zone_no").agg(*named(point_count="count(*)", squared_distance="sum(nearest)"))
     rows = ", ".join(f"({number}, {lat!r}d, {lng!r}d)" for number, (lat, lng) in enumerate(centres, 1))
-    return spark.sql(f"VALUES {rows} AS zones (zone_no, centre_lat, centre_lng)").join(members, "zone_no", "left").fillna(0)
+    numbered = spark.sql(f"VALUES {rows} AS zones (zone_no, centre_lat, centre_lng)")
+    return numbered.join(members, "zone_no", "left").fillna(0)
 
 
 def _learn_centres(points: DataFrame, count: int, iterations: int) -> set[Centre]:
@@ -40,8 +41,8 @@ def _learn_centres(points: DataFrame, count: int, iterations: int) -> set[Centre
     centres = {(float(lat), float(lng)) for lat, lng in model.clusterCenters()}
     # Among few points the random start can find too few centres; the worst served points make up the number.
     for _ in range(count - len(centres)):
-        worst = points.selectExpr(f"max_by(struct(lat, lng), array_min({_squared_distances(sorted(centres))}))").first()[0]
-        centres.add(tuple(worst))
+        worst_served = f"max_by(struct(lat, lng), array_min({_squared_distances(sorted(centres))}))"
+        centres.add(tuple(points.selectExpr(worst_served).first()[0]))
     return centres
 
 

@@ -90,7 +90,9 @@ def _page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame
     items, even_share = written.read(spark), 1 / max(written.row_count, 1)
     weighted = lookup(members, items, "item", spread_by=["basket"])
     flows = weighted.selectExpr("item", "basket", "false AS private", "1d / weight AS gives", "1d AS takes")
-    own = items.selectExpr("item", "item AS basket", "true AS private", "1d / weight AS gives", "-1d * baskets AS takes")
+    own = items.selectExpr(
+        "item", "item AS basket", "true AS private", "1d / weight AS gives", "-1d * baskets AS takes"
+    )
     flows = materialize(flows.unionByName(own), "flows")
 
     item_key, basket_key = ["item"], ["basket", "private"]

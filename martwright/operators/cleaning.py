@@ -30,8 +30,13 @@ class ColumnTypes:
             return True
         return name not in self.not_times and any(word in name for word in ("date", "timestamp"))
 
-    def is_numeric(self, name: str) -> bool:
-        return name in self.money or name in self.numbers
+    def typed(self, name: str, text: str) -> str | None:
+        """The expression that reads ``text`` as a value of this column, or nothing if the column stays as it is."""
+        if name in self.money:
+            return to_money(text)
+        if name in self.numbers:
+            return to_number(text)
+        return to_time(text, self.time_formats.get(name)) if self.is_time(name) else None
 
 
 def with_standard_names(rows: DataFrame) -> DataFrame:
@@ -43,17 +48,14 @@ def with_standard_names(rows: DataFrame) -> DataFrame:
     return rows if names == rows.columns else rows.toDF(*names)
 
 
-def cleaned_value(name: str, source_type: str, types: ColumnTypes) -> str:
+def _cleaned_value(name: str, source_type: str, types: ColumnTypes) -> str:
     """The expression that cleans one column, given the Spark type in which it was delivered."""
     column = quoted(name)
-    text = column if source_type == "string" else f"string({column})"
-    if name in types.money:
-        return to_money(text)
-    if name in types.numbers:
-        return to_number(text)
-    if types.is_time(name) and source_type != "timestamp_ntz":
-        return to_time(text, types.time_formats.get(name))
-    return strip(column) if source_type == "string" else column
+    if source_type == "string":
+        return types.typed(name, column) or strip(column)
+    if source_type == "timestamp_ntz":
+        return column
+    return types.typed(name, f"string({column})") or column
 
 
 def clean(rows: DataFrame, types: ColumnTypes, leave: tuple[str, ...] = ()) -> DataFrame:
@@ -61,7 +63,7 @@ def clean(rows: DataFrame, types: ColumnTypes, leave: tuple[str, ...] = ()) -> D
     rows = with_standard_names(rows)
     return rows.selectExpr(
         *(
-            quoted(name) if name in leave else f"{cleaned_value(name, source_type, types)} AS {quoted(name)}"
+            quoted(name) if name in leave else f"{_cleaned_value(name, source_type, types)} AS {quoted(name)}"
             for name, source_type in rows.dtypes
         )
     )

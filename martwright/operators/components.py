@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
-    return edges.where("node != other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
+    ends = ("least(node, other) AS node", "greatest(node, other) AS other")
+    return edges.where("node != other").selectExpr(*ends).distinct()
 
 
 def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:

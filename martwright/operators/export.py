@@ -23,4 +23,6 @@ def write_sorted(rows: DataFrame, order_by: Sequence[str | Column], path: str) -
     starts = with_figures(files, [], ["_file"], so_far=running_sum("file_rows"))
     # One short row per file: less than the file listing that Spark already holds to plan the scan.
     starts = F.broadcast(starts.selectExpr("_file", "so_far - file_rows AS _rows_before"))
-    return placed.join(starts, "_file").selectExpr("_rows_before + _index + 1 AS sort_position", *map(quoted, rows.columns))
+    return placed.join(starts, "_file").selectExpr(
+        "_rows_before + _index + 1 AS sort_position", *map(quoted, rows.columns)
+    )

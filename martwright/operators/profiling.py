@@ -57,7 +57,9 @@ def value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def cells(name: str, rows: DataFrame) -> DataFrame:
         # Adding zero makes -0.0 and 0.0 the same text.
-        values = [f"string({quoted(c)} + 0d)" if kind == "double" else f"string({quoted(c)})" for c, kind in rows.dtypes]
+        values = [
+            f"string({quoted(c)} + 0d)" if kind == "double" else f"string({quoted(c)})" for c, kind in rows.dtypes
+        ]
         numbered = rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (place, value)")
         return numbered.selectExpr(f"{columns.index((name, rows.columns[0]))} + place AS column_no", "value")
 

@@ -112,47 +112,41 @@ class SlicedWindow:
         self._order_by = ", ".join(order_by)
         self._position = position(group_by, order_by)
         self._cuts = cuts_in_hot_groups(rows, group_by, order_by)
+        hot_hashes = dict.fromkeys(f"{cut['group']}L" for cut in self._cuts)
+        self._is_hot = f"{group_hash(group_by)} IN ({', '.join(hot_hashes)})"
+        # As part of a struct, a null group matches itself.
+        self._slice_key = f"struct({column_list([*group_by, '_slice'])}) AS _slice_key"
 
     def add(self, rows: DataFrame, **figures: Figure) -> DataFrame:
         """Add one column per figure to ``rows``: those the window was made for, or rows derived from them."""
-        columns = [quoted(name) for name in rows.columns]
-        if self._cuts:
-            rows = self._with_other_slices(rows, figures)
+        sliced = self._sliced(rows) if self._cuts else rows
         order = _window([*self._group_by, "_slice"] if self._cuts else self._group_by, self._order_by)
-        windowed = rows.selectExpr(
+        windowed = sliced.selectExpr(
             "*", *(f"{figure.within_slice.format(order=order)} AS _within_{name}" for name, figure in figures.items())
         )
-        results = [
-            figure.combined.format(within=f"_within_{name}", others=f"_others_{name}" if self._cuts else "NULL")
-            + f" AS {name}"
+        if self._cuts:
+            # One row per slice of a hot group: fewer than twice the number of cuts, whatever the table's size.
+            others = F.broadcast(self._from_other_slices(sliced, figures))
+            windowed = windowed.selectExpr("*", self._slice_key).join(others, "_slice_key", "left")
+        results = {
+            name: figure.combined.format(within=f"_within_{name}", others=f"_others_{name}" if self._cuts else "NULL")
             for name, figure in figures.items()
-        ]
-        return windowed.selectExpr(*columns, *results)
-
-    def _with_other_slices(self, rows: DataFrame, figures: dict[str, Figure]) -> DataFrame:
-        hot_hashes = sorted({cut["group"] for cut in self._cuts})
-        is_hot = F.expr(f"{group_hash(self._group_by)} IN ({', '.join(f'{number}L' for number in hot_hashes)})")
-        sliced = rows.withColumn("_slice", F.when(is_hot, self._cuts_passed(rows)).otherwise(0))
-        summaries = {
-            f"_summary_{name}": figure.slice_summary.format(position=self._position) for name, figure in figures.items()
         }
+        return windowed.selectExpr(*map(quoted, rows.columns), *(f"{sql} AS {name}" for name, sql in results.items()))
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_slice", F.when(F.expr(self._is_hot), self._cuts_passed(rows)).otherwise(0))
+
+    def _from_other_slices(self, sliced: DataFrame, figures: dict[str, Figure]) -> DataFrame:
+        """For each slice of a hot group, what the group's other slices contribute to every figure."""
         order = _window(self._group_by, "_slice")
-        # As part of a struct, a null group matches itself.
-        slice_key = f"struct({column_list([*self._group_by, '_slice'])}) AS _slice_key"
-        others = (
-            sliced.where(is_hot)
-            .groupBy(*map(quoted, self._group_by), "_slice")
-            .agg(*named(**summaries))
-            .selectExpr(
-                slice_key,
-                *(
-                    f"{figure.from_other_slices.format(summary=f'_summary_{name}', order=order)} AS _others_{name}"
-                    for name, figure in figures.items()
-                ),
-            )
-        )
-        # One row per slice of a hot group: fewer than twice the number of cuts, whatever the table's size.
-        return sliced.selectExpr("*", slice_key).join(F.broadcast(others), "_slice_key", "left")
+        summaries, contributions = {}, []
+        for name, figure in figures.items():
+            summary = f"_summary_{name}"
+            summaries[summary] = figure.slice_summary.format(position=self._position)
+            contributions.append(f"{figure.from_other_slices.format(summary=summary, order=order)} AS _others_{name}")
+        slices = sliced.where(self._is_hot).groupBy(*map(quoted, self._group_by), "_slice")
+        return slices.agg(*named(**summaries)).selectExpr(self._slice_key, *contributions)
 
     def _cuts_passed(self, rows: DataFrame) -> Column:
         """How many cuts lie at or before the row, by binary search."""

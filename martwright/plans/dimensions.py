@@ -25,7 +25,9 @@ def customer_history(sales: DataFrame) -> DataFrame:
     Changes are not detected, so the rows of one order give versions of zero length.
     """
     columns = ["customer_id", *TRACKED_ATTRIBUTES, "order_purchase_timestamp"]
-    versions = with_versions(sales.select(*columns, *SALES_ORDER), "customer_id", "order_purchase_timestamp", SALES_ORDER)
+    versions = with_versions(
+        sales.select(*columns, *SALES_ORDER), "customer_id", "order_purchase_timestamp", SALES_ORDER
+    )
     return versions.select(*columns, *VERSION_COLUMNS)
 
 

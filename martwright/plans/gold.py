@@ -51,6 +51,8 @@ def store_gold(spark: SparkSession, layer: Layer, silver: Silver) -> dict[str, W
         sales = stored_sales(silver, _SALES_COLUMNS)
         return layer.write(_FROM_SALES, lambda name: gold_table(name, silver, sales))
 
-    parts = side_by_side(spark, write_from_sales, lambda: layer.write(_FROM_SILVER, lambda name: gold_table(name, silver)))
+    parts = side_by_side(
+        spark, write_from_sales, lambda: layer.write(_FROM_SILVER, lambda name: gold_table(name, silver))
+    )
     written = ChainMap(*parts)
     return layer.publish({name: written[name] for name in GOLD_TABLES})

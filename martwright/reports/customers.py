@@ -26,7 +26,9 @@ def value_scores(order_facts: DataFrame) -> DataFrame:
     A score is 1 plus the number of whole fifths of all buyers who are strictly worse, so equal values score
     equally. Only the distinct values are ranked; buyers are then compared with the lowest value of each score.
     """
-    per_buyer = named(last_day="date(max(order_purchase_timestamp))", frequency="count(*)", monetary=total("order_value"))
+    per_buyer = named(
+        last_day="date(max(order_purchase_timestamp))", frequency="count(*)", monetary=total("order_value")
+    )
     written = write_scratch(_purchases(order_facts).groupBy("customer_unique_id").agg(*per_buyer), "buyers")
     buyers = written.read(order_facts.sparkSession)
 
@@ -57,7 +59,9 @@ def value_scores(order_facts: DataFrame) -> DataFrame:
 
 def retention(order_facts: DataFrame) -> DataFrame:
     """For the buyers who first ordered in each month, the share who ordered in each month from then on."""
-    active = _purchases(order_facts).selectExpr("customer_unique_id", f"{month_start('order_purchase_timestamp')} AS month")
+    active = _purchases(order_facts).selectExpr(
+        "customer_unique_id", f"{month_start('order_purchase_timestamp')} AS month"
+    )
     # A buyer is down to one row per month here, and a cohort further down, so the calendar bounds both windows.
     return (
         active.distinct()

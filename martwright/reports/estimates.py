@@ -67,7 +67,11 @@ def delivery_percentiles(silver: Silver) -> DataFrame:
     return (
         with_customer(delivered, silver, "customer_state")
         .groupBy("customer_state")
-        .agg(*named(order_count="count(hours)", at=f"approx_percentile(hours, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"))
+        .agg(
+            *named(
+                order_count="count(hours)", at=f"approx_percentile(hours, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
+            )
+        )
         .where("customer_state IS NOT NULL AND order_count > 0")
         .selectExpr("customer_state", "order_count", "at[0] AS p50_hours", "at[1] AS p90_hours", "at[2] AS p99_hours")
     )

@@ -60,7 +60,9 @@ def lane_figures(silver: Silver) -> DataFrame:
     histogram = (
         shipments.groupBy("seller_state", "customer_state", "delivery_days")
         .agg(*named(sent="count(*)", late="count_if(is_late)", promised="count(is_late)"))
-        .selectExpr("*", f"sum(sent) OVER ({lane} ORDER BY delivery_days) AS so_far", f"sum(sent) OVER ({lane}) AS all_sent")
+        .selectExpr(
+            "*", f"sum(sent) OVER ({lane} ORDER BY delivery_days) AS so_far", f"sum(sent) OVER ({lane}) AS all_sent"
+        )
     )
     return histogram.groupBy("seller_state", "customer_state").agg(
         *named(

@@ -64,7 +64,9 @@ def zip_directory(silver: Silver) -> DataFrame:
 
 def standard_cities(silver: Silver) -> DataFrame:
     """Each spelling of a customer city, with the known city of its state that is at most two edits away."""
-    spellings = silver.rows("customers").groupBy("customer_state", "customer_city").agg(*named(customer_rows="count(*)"))
+    spellings = silver.rows("customers").groupBy("customer_state", "customer_city").agg(
+        *named(customer_rows="count(*)")
+    )
     known = zip_names(address_points(silver)).selectExpr("state AS customer_state", "city AS known_name").dropna()
     matched = closest_names(spellings, "customer_city", known, within=["customer_state"])
     return matched.withColumnRenamed("known_name", "standard_city")

@@ -82,7 +82,9 @@ def order_facts(silver: Silver) -> DataFrame:
 def last_reviews(reviews: DataFrame) -> DataFrame:
     """The last delivered review of each order, and how many it has in all."""
     last = f"max_by(struct(review_id, review_score, review_answer_timestamp), {ROW_NO})"
-    return reviews.groupBy("order_id").agg(*named(last=last, review_count="count(*)")).select("order_id", "last.*", "review_count")
+    return reviews.groupBy("order_id").agg(*named(last=last, review_count="count(*)")).select(
+        "order_id", "last.*", "review_count"
+    )
 
 
 def export_by_customer(orders: DataFrame, path: str) -> DataFrame:

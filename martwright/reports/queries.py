@@ -21,7 +21,9 @@ def last_review_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_orders_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders, written to files in the order of customer and purchase time."""
-    return orders.export_by_customer(open_silver(spark, data_dir).rows("orders"), f"{scratch_folder(spark, 'export')}/orders")
+    return orders.export_by_customer(
+        open_silver(spark, data_dir).rows("orders"), f"{scratch_folder(spark, 'export')}/orders"
+    )
 
 
 def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def by_month_and_category(silver: Silver) -> DataFrame:
     categories = product_dimension(silver).select("product_id", "product_category_name_english")
     per_order = (
         lookup(silver.rows("order_items"), categories, "product_id", like=silver.scan("order_items"))
-        .selectExpr("order_id", "coalesce(product_category_name_english, 'unknown') AS category", f"{TOTAL_SALE} AS amount")
+        .selectExpr(
+            "order_id", "coalesce(product_category_name_english, 'unknown') AS category", f"{TOTAL_SALE} AS amount"
+        )
         .groupBy("order_id", "category")
         .agg(*named(items="count(*)", amount="sum(amount)"))
         .join(dated_orders(silver), "order_id")

@@ -1,17 +1,17 @@
 """Whole tables in and out of a relational database, over several JDBC connections."""
 
-import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
 from martwright.functions.expressions import quoted
 from martwright.session import runs_on_one_machine
-from martwright.storage.folders import Folder
+from martwright.storage.scratch import scratch_folder, shared_folder
 
 LOAD_ATTEMPTS = 3
 HISTOGRAM_BINS = 1024
@@ -140,9 +140,9 @@ class Database:
 
 def embedded_database(spark: SparkSession) -> Database:
     """A new, empty Derby database inside this process, for trials and tests. It ends with the application."""
-    if not runs_on_one_machine(spark):
-        raise RuntimeError("Executors on other machines cannot reach an embedded database; name a JDBC URL")
-    folder = Folder(spark, f"file:{tempfile.gettempdir()}").temporary_child("martwright-database").removeprefix("file:")
+    if not runs_on_one_machine(spark) or urlsplit(shared_folder(spark)).scheme not in ("", "file"):
+        raise RuntimeError("An embedded database needs a single machine with local scratch space; name a JDBC URL")
+    folder = urlsplit(scratch_folder(spark, "database")).path
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
     return Database(f"jdbc:derby:{folder}/tables;create=true")
 

@@ -23,7 +23,7 @@ _CSV_RECORD = rf"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 _CSV_DOCUMENT = literal(rf"\A(?:{_CSV_RECORD}\r?\n)*+\z")
 _NEXT_CSV_RECORD = literal(rf"\G({_CSV_RECORD})\r?\n")
 _NEXT_CSV_FIELD = literal(rf"\G({_CSV_FIELD}),")
-_BYTE_ORDER_MARK = literal("﻿")
+_BYTE_ORDER_MARK = literal("\N{BYTE ORDER MARK}")
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_MARK = "end of the delivered document"
@@ -90,7 +90,8 @@ def _parse_json_records(files: DataFrame, text: str) -> tuple[DataFrame, str]:
     )
     record = _record("i + 1", _standard_names("map_keys(record)"), "map_values(record)")
     column_names = "array_distinct(flatten(transform(_array[0], record -> map_keys(record))))"
-    return files, f"if({well_formed}, {_document(column_names, f'transform(_array[0], (record, i) -> {record})')}, NULL)"
+    records = f"transform(_array[0], (record, i) -> {record})"
+    return files, f"if({well_formed}, {_document(column_names, records)}, NULL)"
 
 
 def _parse_json_columns(files: DataFrame, text: str) -> tuple[DataFrame, str]:
@@ -106,7 +107,9 @@ def _parse_json_columns(files: DataFrame, text: str) -> tuple[DataFrame, str]:
     run_start = "if(cell.label <=> get(_cells, i - 1).label, NULL, i)"
     files = _then(files, f"array_compact(transform(_cells, (cell, i) -> {run_start}))", "_starts")
 
-    runs = "transform(_starts, (at, i) -> slice(_cells, at + 1, coalesce(get(_starts, i + 1), size(_cells)) - at))"
+    # Taken cell by cell, because slice copies the whole array for every run.
+    run_end = "coalesce(get(_starts, i + 1), size(_cells)) - 1"
+    runs = f"transform(_starts, (start, i) -> transform(sequence(start, {run_end}), at -> _cells[at]))"
     records = f"transform({runs}, run -> {_record('run[0].label + 1', _standard_names('run.name'), 'run.value')})"
     return files, f"if(_cells IS NOT NULL, {_document('map_keys(_object[0])', records)}, NULL)"
 
@@ -167,4 +170,6 @@ def field(name: str) -> str:
 
 def record_rows(parsed: DataFrame, file_columns: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per record: ``file_columns`` of its file, its ``record_no`` and the wanted ``columns`` as text."""
-    return parsed.selectExpr(*file_columns, "inline(records)").selectExpr(*file_columns, "record_no", *map(field, columns))
+    return parsed.selectExpr(*file_columns, "inline(records)").selectExpr(
+        *file_columns, "record_no", *map(field, columns)
+    )

@@ -30,7 +30,7 @@ class Source:
     """Where a dataset comes from.
 
     ``location`` is a path, or a table name in ``database``. ``columns`` are the source's own column names,
-    for when they are not the dataset's; CSV headers and database tables name theirs anyway. A source with
+    for when they are not the dataset's; CSV, Parquet and database sources name theirs anyway. A source with
     a ``row_no`` column keeps it as its row order. Otherwise files are numbered as they stand, and a database
     table by the unique integer column ``order_by``, which also lets it be read over several connections.
     """
@@ -72,8 +72,6 @@ class Source:
 
     def _read_files(self, spark: SparkSession) -> DataFrame:
         schema = delivered_schema(self.columns or DATASETS[self.dataset].columns)
-        if self.kind == "csv":
-            schema = delivered_schema((ROW_NO, *schema.names))
         rows = FILE_READERS[self.kind](spark, self.location, schema, **self.options)
         rows = files.with_row_numbers(rows, self.location)
         return files.tokens_to_null(rows, self.null_tokens) if self.kind in ("csv", "xml") else rows
@@ -105,7 +103,8 @@ def extraction_report(spark: SparkSession, sources: Iterable[Source]) -> DataFra
     chosen = by_dataset(sources)
     tables = {name: rows.drop(ROW_NO) for name, rows in extract(spark, chosen.values()).items()}
     kinds = ", ".join(f"{literal(name)}, '{source.kind}'" for name, source in chosen.items())
-    return column_counts(tables, total_length=lambda column, _: f"coalesce(sum(length(string({column}))), 0)").selectExpr(
+    counts = column_counts(tables, total_length=lambda column, _: f"coalesce(sum(length(string({column}))), 0)")
+    return counts.selectExpr(
         "table_name AS dataset",
         "column_name",
         f"map({kinds})[table_name] AS source_kind",
@@ -117,7 +116,4 @@ def extraction_report(spark: SparkSession, sources: Iterable[Source]) -> DataFra
 
 def raw_sources(data_dir: str) -> list[Source]:
     """The nine datasets as a folder of raw Parquet tables holds them."""
-    return [
-        Source(name, "parquet", dataset.path(data_dir), columns=(ROW_NO, *dataset.columns))
-        for name, dataset in DATASETS.items()
-    ]
+    return [Source(name, "parquet", dataset.path(data_dir)) for name, dataset in DATASETS.items()]

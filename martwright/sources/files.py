@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martwright.functions.expressions import quoted
 from martwright.functions.text import null_if_token, standard_name
@@ -25,40 +25,64 @@ _PLACE = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _split_
 _ROWS_PER_TASK = 2**33
 
 
+def _with_columns(names: Sequence[str], declared: StructType) -> StructType:
+    """The schema for the columns that a source really has: declared types where there are any, else text."""
+    types = {ROW_NO: LongType(), **{field.name: field.dataType for field in declared}}
+    return StructType([StructField(name, types.get(name, StringType())) for name in names])
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """CSV files that share a header. It gives the column order; undeclared columns are read as text."""
+    """CSV files that share a header, which says which columns they have and in what order."""
     options = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST", **options}
     header = spark.read.options(**options).csv(path).columns
     if not header:
         raise ValueError(f"{path} has no header")
-    declared = {field.name: field.dataType for field in schema}
-    in_file_order = StructType([StructField(name, declared.get(name, StringType())) for name in header])
-    return spark.read.schema(in_file_order).options(enforceSchema="false", **options).csv(path).selectExpr("*", *_PLACE)
+    reader = spark.read.schema(_with_columns(header, schema)).options(enforceSchema="false", **options)
+    return reader.csv(path).selectExpr("*", *_PLACE)
+
 
+def read_json(
+    spark: SparkSession, path: str, schema: StructType, layout: str = "records", discover: bool = False, **options: str
+) -> DataFrame:
+    """JSON files that each hold an array of ``records``, or with ``layout="columns"`` an object of columns.
 
-def read_json(spark: SparkSession, path: str, schema: StructType, layout: str = "records", **options: str) -> DataFrame:
-    """JSON files that each hold an array of ``records``, or with ``layout="columns"`` an object of columns."""
-    if layout == "records":
-        reader = spark.read.schema(schema).options(**{"multiLine": "true", "mode": "FAILFAST", **options})
-        return reader.json(path).selectExpr("*", *_PLACE)
-    if layout != "columns":
+    Only the declared columns are read, unless ``discover`` allows a first pass to find those the files have.
+    """
+    if layout == "columns":
+        return _read_json_columns(spark.read.options(**options).text(path, wholetext=True), schema, discover)
+    if layout != "records":
         raise ValueError(f"Unknown JSON layout {layout}")
-    files = spark.read.options(**options).text(path, wholetext=True)
-    parsed = parse_documents(files.selectExpr("'json' AS file_format", "value AS content", *_PLACE), ["json"])
+    reader = spark.read.options(**{"multiLine": "true", "mode": "FAILFAST", **options})
+    schema = _with_columns(reader.json(path).columns, schema) if discover else schema
+    return reader.schema(schema).json(path).selectExpr("*", *_PLACE)
+
+
+def _read_json_columns(texts: DataFrame, schema: StructType, discover: bool) -> DataFrame:
+    parsed = parse_documents(texts.selectExpr("'json' AS file_format", "value AS content", *_PLACE), ["json"])
+    if discover:
+        found = parsed.selectExpr("explode(column_names)").distinct().collect()
+        schema = _with_columns(sorted(name for (name,) in found), schema)
     checked = parsed.withColumn("records", F.expr("coalesce(records, raise_error('Malformed JSON in ' || _file))"))
     records = record_rows(checked, ["_file", "_split_start"], [standard_name(field.name) for field in schema])
     typed = [F.col(quoted(standard_name(field.name))).cast(field.dataType).alias(field.name) for field in schema]
     return records.select(*typed, "_file", "_split_start")
 
 
-def read_xml(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """XML files whose ``rowTag`` elements hold their columns as attributes or as child elements."""
+def read_xml(spark: SparkSession, path: str, schema: StructType, discover: bool = False, **options: str) -> DataFrame:
+    """XML files whose ``rowTag`` elements hold their columns as attributes or children; ``discover`` as for JSON."""
     defaults = {"rowTag": "row", "attributePrefix": "", "ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**{**defaults, **options}).xml(path).selectExpr("*", *_PLACE)
+    options = {**defaults, **options}
+    if discover:
+        found = spark.read.options(**{**options, "ignoreSurroundingSpaces": "true", "inferSchema": "false"}).xml(path)
+        schema = _with_columns(found.columns, schema)
+    return spark.read.schema(schema).options(**options).xml(path).selectExpr("*", *_PLACE)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    return spark.read.schema(schema).options(**options).parquet(path).selectExpr("*", *_PLACE)
+    """Parquet files, which name their own columns. The declared ones among them get their declared types."""
+    stored = spark.read.options(**options).parquet(path)
+    types = {**dict(stored.dtypes), **{field.name: field.dataType.simpleString() for field in schema}}
+    return stored.selectExpr(*(f"cast({quoted(c)} AS {types[c]}) AS {quoted(c)}" for c in stored.columns), *_PLACE)
 
 
 def tokens_to_null(rows: DataFrame, tokens: Sequence[str]) -> DataFrame:

@@ -35,7 +35,8 @@ def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """All differing, complete rows of a repeated customer id, and which of them is kept."""
-    return judge(CUSTOMERS.read(spark, data_dir), CUSTOMERS).where(f"reject_reason = '{REPEATED_KEY}'").drop("reject_reason")
+    judged = judge(CUSTOMERS.read(spark, data_dir), CUSTOMERS)
+    return judged.where(f"reject_reason = '{REPEATED_KEY}'").drop("reject_reason")
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,9 @@ def strip_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five times of all orders, typed; null where they cannot be read."""
-    return clean(ORDERS.read(spark, data_dir).select(ROW_NO, *filter(SILVER_TYPES.is_time, ORDERS.columns)), SILVER_TYPES)
+    return clean(
+        ORDERS.read(spark, data_dir).select(ROW_NO, *filter(SILVER_TYPES.is_time, ORDERS.columns)), SILVER_TYPES
+    )
 
 
 def coerce_numerics(spark: SparkSession, data_dir: str) -> DataFrame:

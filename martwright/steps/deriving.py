@@ -40,7 +40,9 @@ def order_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days from each order's purchase to its delivery, rounded down."""
-    return _orders(spark, data_dir).selectExpr(*_PURCHASE, "order_delivered_customer_date", f"{DELIVERY_DAYS} AS delivery_days")
+    return _orders(spark, data_dir).selectExpr(
+        *_PURCHASE, "order_delivered_customer_date", f"{DELIVERY_DAYS} AS delivery_days"
+    )
 
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,9 @@ def join_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_translation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order item with the English name of its product's category: twice if that is translated twice."""
     silver = open_silver(spark, data_dir)
-    items = _looked_up(silver, "order_items", "products", "product_id").select(ROW_NO, "product_id", "product_category_name")
+    items = _looked_up(silver, "order_items", "products", "product_id").select(
+        ROW_NO, "product_id", "product_category_name"
+    )
     return lookup(items, silver.rows("translation").drop(ROW_NO), "product_category_name")
 
 

@@ -61,5 +61,16 @@ class CommitLog:
         self._folder.create_text(_file_name(number + 1), json.dumps(state))
 
 
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The data folders of a layer, stored table or quarantine that newer ones have replaced.
+
+    Nothing here removes them. That is left to their owner, once no reader or stopped run needs them.
+    """
+    state = json.dumps(CommitLog(spark, folder).state())
+    names = [name for name in Folder(spark, folder).names() if not name.startswith("_")]
+    current = [name for name in names if name in state]
+    return [f"{folder}/{name}" for name in names if name not in current and name < max(current, default="")]
+
+
 def _file_name(number: int) -> str:
     return f"{number:012d}.json"

@@ -9,7 +9,7 @@ from martwright.functions.dates import clock_time
 
 def fresh_name() -> str:
     """A folder name that no other writer uses and that sorts by time."""
-    return f"{clock_time():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{clock_time():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 class Folder:

@@ -77,14 +77,17 @@ class BronzeLoader(StreamJob):
             side_by_side(
                 self._spark,
                 lambda: self.receipts.add(files.select(*described, "outcome"), batch_id),
-                lambda: self.set_aside.add(files.where("outcome = 'set_aside'").select(*described, "content"), batch_id),
+                lambda: self.set_aside.add(
+                    files.where("outcome = 'set_aside'").select(*described, "content"), batch_id
+                ),
                 *(partial(self._load, loaded, name, batch_id) for name in targets),
             )
 
     def _load(self, files: DataFrame, table: str, batch_id: int) -> None:
         declared = DATASETS[table].columns if table in DATASETS else ()
         fields = "transform(names, (name, i) -> named_struct('name', name, 'value', get(values, i)))"
-        others = f"filter({fields}, entry -> NOT array_contains(array({', '.join(map(literal, declared))}), entry.name))"
+        declared_names = f"array({', '.join(map(literal, declared))})"
+        others = f"filter({fields}, entry -> NOT array_contains({declared_names}, entry.name))"
         own = with_lineage(files.where(f"bronze_table = '{table}'"), self._job_name, F.col("file_name"), clock_time())
         records = own.selectExpr("dataset", "file_no", *LINEAGE_COLUMNS, "inline(records)").selectExpr(
             "dataset", "file_no", "record_no", *map(field, declared), f"{others} AS other_fields", *LINEAGE_COLUMNS

@@ -7,7 +7,7 @@ up inside each input task first. An identity is new in the batch that holds all
 
 from pyspark.sql import DataFrame
 
-from martwright.functions.expressions import named, quoted
+from martwright.functions.expressions import column_list, named, quoted
 from martwright.operators import ROW_NO
 
 _TALLY = ("_kind", "_identity", "_seen")
@@ -26,29 +26,37 @@ class FirstArrivals:
         tallies = self._sightings(rows).groupBy("_kind", "_identity").agg(*named(_seen="count(*)"))
         return rows.unionByName(tallies, allowMissingColumns=True)
 
+    def firsts(self, batch: DataFrame) -> DataFrame:
+        """The rows of a tracked batch that are the first of an identity, once for each such identity."""
+        rows = self._rows(batch)
+        return self._new(batch, rows, f"struct({column_list(self._own_columns(rows))})").select("_first.*")
+
     def flag(self, batch: DataFrame) -> DataFrame:
-        """The rows of a tracked batch, each with a column per identity that says whether it is the first."""
-        rows = batch.where("_seen IS NULL").drop(*_TALLY)
-        place = self._order_by
-        firsts = (
-            self._sightings(rows)
-            .unionByName(batch.where("_seen IS NOT NULL").select(*_TALLY), allowMissingColumns=True)
-            .groupBy("_kind", "_identity")
-            .agg(*named(_first=f"min({place})", _is_new=f"count({place}) = max(_seen)"))
+        """All rows of a tracked batch, each with a column per identity that says whether it is the first."""
+        rows = self._rows(batch)
+        firsts = self._new(batch, rows, self._order_by).withColumnRenamed("_first", self._order_by)
+        kinds = firsts.groupBy(self._order_by).agg(*named(_first_of="bit_or(shiftleft(1, _kind))"))
+        flags = (f"getbit(coalesce(_first_of, 0), {kind}) = 1 AS {name}" for kind, name in enumerate(self._identities))
+        return rows.join(kinds, self._order_by, "left").selectExpr(*map(quoted, self._own_columns(rows)), *flags)
+
+    def _new(self, batch: DataFrame, rows: DataFrame, value: str) -> DataFrame:
+        """Each identity that is new in the batch, with ``value`` of its first row."""
+        sightings = self._sightings(rows, f"{self._order_by} AS _place", f"{value} AS _value")
+        return (
+            sightings.unionByName(batch.where("_seen IS NOT NULL").select(*_TALLY), allowMissingColumns=True)
+            .groupBy("_identity", "_kind")
+            .agg(*named(_first="min_by(_value, _place)", _is_new="count(_place) = max(_seen)"))
             .where("_is_new")
-            .groupBy(*named(**{place: "_first"}))
-            .agg(*named(_first_of="bit_or(shiftleft(1, _kind))"))
-        )
-        digests = [f"_{name}" for name in self._identities]
-        return rows.join(firsts, place, "left").selectExpr(
-            *(quoted(name) for name in rows.columns if name not in digests),
-            *(
-                f"_{name} IS NOT NULL AND getbit(coalesce(_first_of, 0), {kind}) = 1 AS {name}"
-                for kind, name in enumerate(self._identities)
-            ),
         )
 
-    def _sightings(self, rows: DataFrame) -> DataFrame:
+    def _sightings(self, rows: DataFrame, *columns: str) -> DataFrame:
         digests = ", ".join(f"_{name}" for name in self._identities)
-        sightings = rows.selectExpr(self._order_by, f"posexplode(array({digests})) AS (_kind, _identity)")
+        sightings = rows.selectExpr(*columns, f"posexplode(array({digests})) AS (_kind, _identity)")
         return sightings.where("_identity IS NOT NULL")
+
+    def _own_columns(self, rows: DataFrame) -> list[str]:
+        return rows.columns[: -len(self._identities)]
+
+    @staticmethod
+    def _rows(batch: DataFrame) -> DataFrame:
+        return batch.where("_seen IS NULL").drop(*_TALLY)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a file source, a checkpoint and a handler for each micro-batch."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -66,9 +67,15 @@ class StreamJob(ABC):
         return StoredTable(self._spark, f"{self._folder}/{name}", key)
 
     def _take_once(self, batch: DataFrame, batch_id: int) -> None:
-        # Every action on an uncached batch would update the state store again.
-        with cached(batch) as rows:
-            self._take(rows, batch_id)
+        # A stream runs in a copy of the session with adaptive execution off; the view brings the batch back.
+        view = f"batch_{uuid.uuid4().hex}"
+        batch.createGlobalTempView(view)
+        try:
+            # Every action on an uncached batch would update the state store again.
+            with cached(self._spark.table(f"{self._spark.conf.get('spark.sql.globalTempDatabase')}.{view}")) as rows:
+                self._take(rows, batch_id)
+        finally:
+            self._spark.catalog.dropGlobalTempView(view)
 
     @contextmanager
     def _state_on_disk(self) -> Iterator[None]:

@@ -1,13 +1,17 @@
 """Arriving orders: their validation, the revenue they add, and the reviews they get."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.datasets import ORDERS, REVIEWS, Dataset
 from martwright.functions.aggregates import total
+from martwright.functions.dates import time_literal
 from martwright.functions.expressions import named
 from martwright.functions.text import fingerprint
 from martwright.operators import ROW_NO
 from martwright.operators.joins import lookup
+from martwright.operators.profiling import stack
 from martwright.operators.validation import MISSING_VALUE, REPEATED_KEY, REPEATED_ROW
 from martwright.plans.facts import revenue_by_state, revenue_sums
 from martwright.plans.sales import sales_rows_of
@@ -19,6 +23,9 @@ from martwright.streaming.job import StreamJob
 
 KEPT = "kept"
 
+_PLACED_AT = "order_purchase_timestamp"
+_ANSWERED_AT = "review_answer_timestamp"
+
 
 def _is_complete(dataset: Dataset, prefix: str = "") -> str:
     return "(" + " AND ".join(f"{prefix}{name} IS NOT NULL" for name in dataset.required) + ")"
@@ -84,10 +91,13 @@ class RevenueMart(StreamJob):
         return self._arrivals.track(rows)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(to_silver(self._arrivals.flag(batch).where("is_new").drop("is_new"))) as orders:
+        with cached(to_silver(self._arrivals.firsts(batch))) as orders:
             added = revenue_sums(sales_rows_of(orders, self._silver))
-            sums = named(total_orders="sum(total_orders)", total_revenue=total("total_revenue"), priced_rows="sum(priced_rows)")
-            self._sums.add(self._sums.read_or_empty(added).unionByName(added).groupBy("customer_state").agg(*sums), batch_id)
+            both = self._sums.read_or_empty(added).unionByName(added).groupBy("customer_state")
+            sums = named(
+                total_orders="sum(total_orders)", total_revenue=total("total_revenue"), priced_rows="sum(priced_rows)"
+            )
+            self._sums.add(both.agg(*sums), batch_id)
 
 
 def orders_and_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -120,12 +130,14 @@ class ReviewMatcher(StreamJob):
         return self._arrivals.track(rows)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._arrivals.flag(batch)) as rows:
-            orders = rows.where("new_order").selectExpr(f"{ROW_NO} AS order_row_no", "placed.*")
-            orders = to_silver(orders).select("order_row_no", "order_id", "order_purchase_timestamp")
-            reviews = to_silver(rows.where("new_review").selectExpr(f"{ROW_NO} AS review_row_no", "reviewed.*"))
-            found = self._matching(self._reviews.read_or_empty(reviews).unionByName(reviews), orders).unionByName(
-                self._matching(reviews, self._orders.read_or_empty(orders))
+        with cached(self._arrivals.firsts(batch)) as rows:
+            orders = rows.where("placed IS NOT NULL").selectExpr(f"{ROW_NO} AS order_row_no", "placed.*")
+            orders = to_silver(orders).select("order_row_no", "order_id", _PLACED_AT)
+            reviews = to_silver(rows.where("placed IS NULL").selectExpr(f"{ROW_NO} AS review_row_no", "reviewed.*"))
+            earlier_orders = self._near(self._orders.read_or_empty(orders), _PLACED_AT, reviews, _ANSWERED_AT)
+            earlier_reviews = self._near(self._reviews.read_or_empty(reviews), _ANSWERED_AT, orders, _PLACED_AT)
+            found = stack(
+                [self._matching(stack([earlier_reviews, reviews]), orders), self._matching(reviews, earlier_orders)]
             )
             # The matches are stored first: a replay that had to find them again would meet this batch twice.
             self.matches.add(found, batch_id)
@@ -133,10 +145,19 @@ class ReviewMatcher(StreamJob):
                 self._spark, lambda: self._orders.add(orders, batch_id), lambda: self._reviews.add(reviews, batch_id)
             )
 
+    def _near(self, stored: DataFrame, time: str, arrived: DataFrame, arrived_time: str) -> DataFrame:
+        """The stored rows within reach of the batch's times. Parquet statistics let the scan skip the others."""
+        if not stored.inputFiles():
+            return stored
+        first, last = arrived.selectExpr(f"min({arrived_time})", f"max({arrived_time})").first()
+        if first is None:
+            return stored.where("false")
+        reach = timedelta(days=self._days)
+        return stored.where(f"{time} BETWEEN {time_literal(first - reach)} AND {time_literal(last + reach)}")
+
     def _matching(self, reviews: DataFrame, orders: DataFrame) -> DataFrame:
-        delay = "review_answer_timestamp - order_purchase_timestamp"
         return (
             lookup(reviews, orders, "order_id", "inner", spread_by=["review_row_no"])
-            .where(f"{delay} BETWEEN INTERVAL 0 DAYS AND INTERVAL {self._days} DAYS")
+            .where(f"{_ANSWERED_AT} - {_PLACED_AT} BETWEEN INTERVAL 0 DAYS AND INTERVAL {self._days} DAYS")
             .select("order_row_no", "review_row_no", "order_id", "review_id", "review_score")
         )

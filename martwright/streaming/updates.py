@@ -25,10 +25,12 @@ class HourlyChanges(StreamJob):
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
         hour = f"{hour_start('changed_at')} AS hour_start"
-        return self._arrivals.track(usable_updates(rows, ORDER_UPDATES).selectExpr(ROW_NO, hour, "order_status", "order_id"))
+        return self._arrivals.track(
+            usable_updates(rows, ORDER_UPDATES).selectExpr(ROW_NO, hour, "order_status", "order_id")
+        )
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        counted = self._arrivals.flag(batch).where("is_new").selectExpr(*self.counts.key, "1L AS order_count")
+        counted = self._arrivals.firsts(batch).selectExpr(*self.counts.key, "1L AS order_count")
         if self.counts.exists():
             counted = self.counts.rows_for(batch).unionByName(counted)
         self.counts.add(counted.groupBy(self.counts.key).agg(*named(order_count="sum(order_count)")), batch_id)

@@ -33,7 +33,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         return chance.choice([f"{chance.randrange(1, 9000) / 100}"] * 6 + ["12.345", "-5", "1e2", "12,50"])
 
     def place() -> tuple:
-        city = chance.choice(["são luís", "Sao Luis", "sao luiz", "são luís", "belém", "belem​", "x"])
+        city = chance.choice(["são luís", "Sao Luis", "sao luiz", "são luís", "belém", "belem\u200b", "x"])
         return key("100", 6), city, chance.choice(["AA", "AA", "BB", "aa"])
 
     def order(order_id: str) -> tuple:
@@ -45,7 +45,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         if luck < 0.04:
             return None
         if luck < 0.12 and isinstance(value, str):
-            return chance.choice([f" {value}", f"{value} ", f"\t{value}\n", ""])
+            return chance.choice([f" {value}", f"{value}\xa0", f"\t{value}\n", ""])
         return value
 
     def table(count: int, row) -> list[tuple]:
@@ -74,7 +74,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ),
         "reviews": table(
             50,
-            lambda n: (f"r{n}", key("o1", 8), chance.choice([*"112345", "4/5", "10"]), "hm", 'a,\r\n"b"', time(), time()),
+            lambda n: (
+                f"r{n}", key("o1", 8), chance.choice([*"112345", "4/5", "10"]), "hm", 'a,\r\n"b"', time(), time()
+            ),
         ),
         "customer_updates": table(60, lambda _: (key("c", 24), f"u{chance.randrange(99)}", *place(), moment())),
         "order_updates": table(80, lambda _: (*order(key("o", 66)), moment())),

@@ -13,9 +13,9 @@ _CONTENTS = {
     ("customers", "csv"): [
         "",
         "\n\r\n",
-        "﻿",
+        "\ufeff",
         "customer_id,customer_city",
-        '﻿"customer_id", Customer City ,CUSTOMER_CITY,extra\r\n\r\n1," a,""b""\r\nc\\",no,x\r\n2\r\n"",NA\r\n',
+        '\ufeff"customer_id", Customer City ,CUSTOMER_CITY,extra\r\n\r\n1," a,""b""\r\nc\\",no,x\r\n2\r\n"",NA\r\n',
         'customer_id,customer_city\n1,"unclosed\n2,b\n',
         'customer_id,customer_city\n1,"ends in an escaped quote""',
         "customer_id\n1\n2,surplus\n",
@@ -44,7 +44,8 @@ _CONTENTS = {
         "",
         "<products/>",
         '<?xml version="1.0" encoding="utf-8"?><a><b PRODUCT_ID=" 1"><product_weight_g/></b><c/></a>',
-        "<a><p><product_id>&#233;&lt;<![CDATA[&]]><!-- note --> </product_id><product_width_cm>nan</product_width_cm></p></a>",
+        "<a><p><product_id>&#233;&lt;<![CDATA[&]]><!-- note --> </product_id></p></a>",
+        "<a><p><product_width_cm>nan</product_width_cm></p></a>",
         "<a><p><product_id>1</product_id></p><p>",
         "<a><p/></a><a/>",
         "<a><p><product_id>&unknown;</product_id></p></a>",
@@ -54,7 +55,9 @@ _CONTENTS = {
     ("returns", "csv"): ["a,b\n1,2\n3\n"],
     ("customers", "CSV"): ["customer_id\n1\n"],
 }
-AWKWARD_FILES = [(f"{dataset}.{kind}", dataset, kind, text) for (dataset, kind), texts in _CONTENTS.items() for text in texts]
+AWKWARD_FILES = [
+    (f"{dataset}.{kind}", dataset, kind, text) for (dataset, kind), texts in _CONTENTS.items() for text in texts
+]
 
 Document = tuple[list[str], dict[int, list[tuple[str, str | None]]]]
 
@@ -72,7 +75,7 @@ def _without_tokens(records) -> dict:
 
 
 def _read_csv(content: str) -> Document:
-    header, *lines = filter(None, csv.reader(io.StringIO(content.removeprefix("﻿"), newline=""), strict=True))
+    header, *lines = filter(None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""), strict=True))
     if any(len(line) > len(header) for line in lines):
         raise ValueError("surplus fields")
     return header, _without_tokens(zip(header, line) for line in lines)

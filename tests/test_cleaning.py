@@ -19,7 +19,7 @@ def applied(spark, expression: str, values) -> dict:
 
 
 def test_strip_removes_exactly_the_white_space(spark):
-    values = [f"{space}a b{space}" for space in WHITE_SPACE] + ["", " \t", "​a​", "~é", "é ", "a\x00", "😀\n"]
+    values = [f"{space}a b{space}" for space in WHITE_SPACE] + ["", " \t", "\u200ba\u200b", "~é", "é ", "a\x00", "😀\n"]
     assert applied(spark, strip("v"), [*values, None]) == {None: None, **{value: value.strip() for value in values}}
 
 
@@ -32,19 +32,31 @@ def test_names_are_standardized_alike_in_python_and_spark(spark):
 def test_times_are_read_the_same_in_any_zone(spark):
     readable = {
         "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
-        " 2024-03-10T02:30:00.5\n": datetime(2024, 3, 10, 2, 30, 0, 500000),
+        "\N{EM SPACE}2024-03-10T02:30:00.5\n": datetime(2024, 3, 10, 2, 30, 0, 500000),
         "1678-01-01": datetime(1678, 1, 1),
         "2261-12-31 23:59:59.999999": datetime(2261, 12, 31, 23, 59, 59, 999999),
     }
     unreadable = ["", "pending", "31/12/2023", "2023-02-30", "2023-01-01 25:00:00", "2023-01-01 23:59:60", "2023"]
-    unreadable += ["0000-01-01", "1677-12-31", "2262-01-01", "2023-1-1", "2023-01-01 10:00", "2023-01-01 10:00:00Z", None]
+    unreadable += [
+        "0000-01-01",
+        "1677-12-31",
+        "2262-01-01",
+        "2023-1-1",
+        "2023-01-01 10:00",
+        "2023-01-01 10:00:00Z",
+        None,
+    ]
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert applied(spark, to_time("v"), [*readable, *unreadable]) == {**readable, **dict.fromkeys(unreadable)}
 
 
 @pytest.mark.parametrize(
     ("time_format", "text"),
-    [("dd/MM/yyyy HH:mm", " 02/01/2024 03:04"), ("epoch_millis", "1704164640000"), ("epoch_nanos", "1704164640000000000")],
+    [
+        ("dd/MM/yyyy HH:mm", " 02/01/2024 03:04"),
+        ("epoch_millis", "1704164640000"),
+        ("epoch_nanos", "1704164640000000000"),
+    ],
 )
 def test_other_time_formats_can_be_declared(spark, time_format, text):
     expected = {text: datetime(2024, 1, 2, 3, 4), "soon": None, "9" * 30: None}
@@ -52,7 +64,15 @@ def test_other_time_formats_can_be_declared(spark, time_format, text):
 
 
 def test_money_is_rounded_from_its_digits(spark):
-    readable = {"12.345": "12.35", "-0.005": "-0.01", "1.005": "1.01", "+5": "5", "1e3": "1000", " .5 ": "0.5", "7.": "7"}
+    readable = {
+        "12.345": "12.35",
+        "-0.005": "-0.01",
+        "1.005": "1.01",
+        "+5": "5",
+        "1e3": "1000",
+        " .5\xa0": "0.5",
+        "7.": "7",
+    }
     readable |= {"1e-999999999": "0", "0e999": "0", "9999999999999999.99": "9999999999999999.99"}
     unreadable = ["", "1,5", "1d", "NaN", "$ 1", "1e16", "1e999999999", "١٢", ".", "1 2", "9" * 50, None]
     expected = {**{text: Decimal(value) for text, value in readable.items()}, **dict.fromkeys(unreadable)}

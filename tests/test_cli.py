@@ -38,7 +38,18 @@ def test_report_runs_on_the_silver_layer_of_a_refresh(spark, awkward_dir, tmp_pa
 
 
 def test_merge_starts_the_table_and_applies_the_batch(spark, awkward_dir, tmp_path):
-    main(["merge", "customers", "--updates", CUSTOMER_UPDATES.path(awkward_dir), "--folder", str(tmp_path), "--silver", awkward_dir])
+    main(
+        [
+            "merge",
+            "customers",
+            "--updates",
+            CUSTOMER_UPDATES.path(awkward_dir),
+            "--folder",
+            str(tmp_path),
+            "--silver",
+            awkward_dir,
+        ]
+    )
     stored = CurrentTable(spark, str(tmp_path), CUSTOMER_UPDATES).read()
     assert_same_rows(stored, duckdb_over(awkward_dir), statement("customer_upsert"))
 

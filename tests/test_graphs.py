@@ -25,7 +25,9 @@ def baskets() -> dict[str, list[str]]:
 
 
 def members_of(spark, baskets):
-    return frame(spark, "basket string, item string", [(name, item) for name, items in baskets.items() for item in items])
+    return frame(
+        spark, "basket string, item string", [(name, item) for name, items in baskets.items() for item in items]
+    )
 
 
 def shared_baskets(baskets) -> Counter:
@@ -34,7 +36,9 @@ def shared_baskets(baskets) -> Counter:
 
 def test_frequent_pairs_are_exact_with_large_baskets(spark, baskets):
     support = Counter(item for items in baskets.values() for item in items)
-    expected = [(a, b, support[a], support[b], shared) for (a, b), shared in shared_baskets(baskets).items() if shared >= 3]
+    expected = [
+        (a, b, support[a], support[b], shared) for (a, b), shared in shared_baskets(baskets).items() if shared >= 3
+    ]
     assert_rows(frequent_pairs(members_of(spark, baskets), 3), expected)
 
 
@@ -82,16 +86,17 @@ def test_closest_names_equal_comparing_every_pair(spark):
     def names(count: int) -> set[tuple]:
         return {(chance.choice("XY"), "".join(chance.choices("abÁc😀", k=chance.randrange(10)))) for _ in range(count)}
 
-    wanted, known = names(400) | {("Z", "ab"), ("X", "́")}, {name for name in names(40) if name[1]}
+    wanted, known = names(400) | {("Z", "ab"), ("X", "\N{COMBINING ACUTE ACCENT}")}, {
+        name for name in names(40) if name[1]
+    }
     expected = []
     for state, name in wanted:
         near = [(edit_distance(name, other), other) for its_state, other in known if its_state == state and name]
         distance, best = min((match for match in near if match[0] <= 2), default=(None, None))
         expected.append((state, name, best, distance))
-    result = closest_names(
-        frame(spark, "state string, name string", wanted), "name", frame(spark, "state string, known_name string", known), ["state"]
-    )
-    assert_rows(result, expected)
+    rows = frame(spark, "state string, name string", wanted)
+    known_rows = frame(spark, "state string, known_name string", known)
+    assert_rows(closest_names(rows, "name", known_rows, ["state"]), expected)
 
 
 def test_nearby_places_are_found_across_the_pole_and_the_date_line(spark):
@@ -107,5 +112,7 @@ def test_nearby_places_are_found_across_the_pole_and_the_date_line(spark):
         ]
         return 2 * 6371 * math.asin(math.dist(*ends) / 2)
 
-    result = within_distance(frame(spark, "lat double, lng double", places), frame(spark, "site_lat double, site_lng double", places), 50)
+    result = within_distance(
+        frame(spark, "lat double, lng double", places), frame(spark, "site_lat double, site_lng double", places), 50
+    )
     assert_rows(result, [(*a, *b, km(a, b)) for a in places for b in places if km(a, b) <= 50])

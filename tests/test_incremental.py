@@ -46,7 +46,11 @@ def test_late_update_turns_an_idle_one_into_a_change(spark, tmp_path):
     history.merge(frame(spark, CUSTOMER_UPDATES.schema, [(2, " c", "u", "3", "away", "AA", february)]))
     assert_rows(
         history.read(),
-        [("c", 1, "home", None, february, False), ("c", 2, "away", february, march, False), ("c", 3, "home", march, None, True)],
+        [
+            ("c", 1, "home", None, february, False),
+            ("c", 2, "away", february, march, False),
+            ("c", 3, "home", march, None, True),
+        ],
     )
 
 

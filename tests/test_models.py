@@ -42,7 +42,9 @@ def test_delivery_days_beat_the_median(spark):
         WHERE order_delivered_customer_date < '2024-10-01' AND delivery_days >= 0"""
     ((median,),) = fetch(data_dir("sf0.01"), sql)
     known = [row for row in rows_of(queries.delivery_days_model(spark, data_dir("sf0.01"))) if row[1] is not None]
-    assert sum(abs(days - predicted) for _, days, predicted in known) <= 0.9 * sum(abs(row[1] - median) for row in known)
+    assert sum(abs(days - predicted) for _, days, predicted in known) <= 0.9 * sum(
+        abs(row[1] - median) for row in known
+    )
 
 
 def test_what_happens_after_the_purchase_does_not_reach_the_prediction(spark, awkward_dir, awkward_tables, tmp_path):
@@ -52,7 +54,10 @@ def test_what_happens_after_the_purchase_does_not_reach_the_prediction(spark, aw
 
     blinded = write_raw(tmp_path, **{**awkward_tables, "orders": list(map(undelivered, awkward_tables["orders"]))})
     seen, blind = (rows_of(queries.late_delivery_model(spark, folder)) for folder in (awkward_dir, blinded))
-    scored = fetch(awkward_dir, "-- uses: fact_orders\nSELECT order_id FROM fact_orders WHERE order_purchase_timestamp >= '2024-10-01'")
+    scored = fetch(
+        awkward_dir,
+        "-- uses: fact_orders\nSELECT order_id FROM fact_orders WHERE order_purchase_timestamp >= '2024-10-01'",
+    )
     assert [row[:1] for row in seen] == sorted(scored)
     assert all(0 <= row[2] <= 1 for row in seen)
     assert [row[2] for row in blind] == pytest.approx([row[2] for row in seen], abs=1e-6)
@@ -96,7 +101,11 @@ def test_a_products_own_category_has_no_part_in_its_suggestion(spark):
     schema = "product_id int, product_category_name string, " + ", ".join(f"{name} double" for name in PRODUCT_MEASURES)
     chance = random.Random(6)
     products = [
-        (n, chance.choice([*"aabbc", f"only{n}", None]), *(chance.choice([None, 0.0, *np.arange(1.0, 9)]) for _ in range(7)))
+        (
+            n,
+            chance.choice([*"aabbc", f"only{n}", None]),
+            *(chance.choice([None, 0.0, *np.arange(1.0, 9)]) for _ in range(7)),
+        )
         for n in range(40)
     ]
     table = pd.DataFrame(products).set_index(0)
@@ -126,7 +135,9 @@ def test_recommendations_beat_popularity(spark):
 
     assert recommended.keys() == earlier.keys()
     assert all(len(products - earlier[customer]) == 10 for customer, products in recommended.items())
-    popular_hits = sum(bool(later[c].intersection([p for p in popular if p not in own][:10])) for c, own in earlier.items())
+    popular_hits = sum(
+        bool(later[c].intersection([p for p in popular if p not in own][:10])) for c, own in earlier.items()
+    )
     assert sum(bool(later[customer] & products) for customer, products in recommended.items()) > popular_hits
 
 
@@ -141,10 +152,15 @@ def test_recommendations_equal_scoring_every_product(spark):
             name: sum(category[p] == name for p in own) / sum(buyers[p] for p in buyers if category[p] == name)
             for name in category.values()
         }
-        scores = {p: buyers[p] * (taste[category[p]] + PRIOR_PURCHASES / buyers.total()) for p in buyers if p not in own}
+        scores = {
+            p: buyers[p] * (taste[category[p]] + PRIOR_PURCHASES / buyers.total()) for p in buyers if p not in own
+        }
         expected += [(customer, rank, p) for rank, p in enumerate(sorted(scores, key=lambda p: (-scores[p], p))[:4], 1)]
     purchases = [(customer, product, category[product]) for customer, own in owned.items() for product in own]
-    assert_rows(recommend(frame(spark, "customer_id string, product_id string, product_category_name string", purchases), 4), expected)
+    assert_rows(
+        recommend(frame(spark, "customer_id string, product_id string, product_category_name string", purchases), 4),
+        expected,
+    )
 
 
 def test_forecast_beats_repeating_the_last_week(spark):
@@ -168,7 +184,9 @@ def test_zones_are_compact_and_agree_with_their_centres(spark):
     distances = ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
     assert centres == sorted(set(centres)) and [zone[0] for zone in zones] == list(range(1, 21))
     assert [zone[3] for zone in zones] == list(np.bincount(distances.argmin(axis=1), minlength=20))
-    assert [zone[4] for zone in zones] == pytest.approx(np.bincount(distances.argmin(axis=1), distances.min(axis=1), 20))
+    assert [zone[4] for zone in zones] == pytest.approx(
+        np.bincount(distances.argmin(axis=1), distances.min(axis=1), 20)
+    )
     assert distances.min(axis=1).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 4
 
 

@@ -60,14 +60,17 @@ def test_sliced_figures_equal_plain_windows(spark, group_by):
 
 
 def test_window_without_a_hot_group_is_plain(spark):
-    figured = windows.with_figures(spark.range(5000).selectExpr("id DIV 2 AS key", "id"), ["key"], ["id"], n=windows.row_number())
+    figured = windows.with_figures(
+        spark.range(5000).selectExpr("id DIV 2 AS key", "id"), ["key"], ["id"], n=windows.row_number()
+    )
     assert "Join" not in plan_of(figured)
     assert figured.where("n != id % 2 + 1").isEmpty()
 
 
 def test_window_spreads_a_hot_group(spark):
     with settings(spark, UNMERGED_PARTITIONS):
-        assert largest_share(windows.with_figures(one_third_on_one_key(spark), ["key"], ["row_no"], n=windows.row_number())) < 0.15
+        numbered = windows.with_figures(one_third_on_one_key(spark), ["key"], ["row_no"], n=windows.row_number())
+        assert largest_share(numbered) < 0.15
 
 
 def test_lookup_spreads_a_hot_key(spark):
@@ -87,7 +90,9 @@ def test_salted_lookup_equals_the_plain_join(spark, how):
 
 
 def test_details_equal_plain_left_joins_even_with_a_misleading_hint(spark):
-    parents = frame(spark, "key string, parent int", [("hot", 1), ("hot", 2), ("warm", 3), ("ghost", 4), ("5", 5), (None, 6)])
+    parents = frame(
+        spark, "key string, parent int", [("hot", 1), ("hot", 2), ("warm", 3), ("ghost", 4), ("5", 5), (None, 6)]
+    )
     items = skewed(spark, 40, "key string, item_no bigint, price int", seed=3)
     payments = skewed(spark, 30, "key string, payment_no bigint, paid int", seed=4, hot="warm")
     reviews = skewed(spark, 12, "key string, review_no bigint, score int", seed=5)

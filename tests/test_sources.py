@@ -32,7 +32,9 @@ def in_source_order(spark, source: Source, columns=COLUMNS) -> list[tuple]:
 
 
 def test_csv_keeps_text_and_takes_its_columns_from_the_header(spark, tmp_path):
-    source = source_of(tmp_path, "csv", '﻿note,extra,id\n" a, ""b""\nc\\",x,007\nNA,,008\n', "note,extra,id\n NA,y,001\n")
+    source = source_of(
+        tmp_path, "csv", '\ufeffnote,extra,id\n" a, ""b""\nc\\",x,007\nNA,,008\n', "note,extra,id\n NA,y,001\n"
+    )
     assert in_source_order(spark, source, ["id", "note", "extra"]) == [
         ("007", ' a, "b"\nc\\', "x"),
         ("008", None, None),
@@ -56,13 +58,34 @@ def test_order_of_a_split_file_is_kept(spark, tmp_path):
     ],
 )
 def test_json_layouts_give_the_same_rows(spark, tmp_path, content, options):
-    assert in_source_order(spark, source_of(tmp_path, "json", content, **options)) == [("2", "NA"), ("1", ""), ("3", None)]
+    assert in_source_order(spark, source_of(tmp_path, "json", content, **options)) == [
+        ("2", "NA"),
+        ("1", ""),
+        ("3", None),
+    ]
 
 
 def test_xml_takes_attributes_and_elements(spark, tmp_path):
-    content = '<all><n id="01"><note> a &amp; <![CDATA[<b>]]></note></n><n><id>02</id><note/></n><n note="null" id="00"></n></all>'
+    content = (
+        '<all><n id="01"><note> a &amp; <![CDATA[<b>]]></note></n>'
+        '<n><id>02</id><note/></n><n note="null" id="00"/><n id="03"></n></all>'
+    )
     source = source_of(tmp_path, "xml", content, rowTag="n")
-    assert in_source_order(spark, source) == [("01", " a & <b>"), ("02", None), ("00", None)]
+    assert in_source_order(spark, source) == [("01", " a & <b>"), ("02", None), ("00", None), ("03", None)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "content", "options"),
+    [
+        ("json", '[{"id": 1}, {"Extra": "x"}]', {}),
+        ("json", '{"id": {"0": 1}, "Extra": {"1": "x"}}', {"layout": "columns"}),
+        ("xml", '<all>\n<row>\n <id>1</id>\n</row>\n<row Extra="x"/>\n</all>', {}),
+    ],
+)
+def test_undeclared_columns_can_be_discovered(spark, tmp_path, kind, content, options):
+    source = source_of(tmp_path, kind, content, discover=True, **options)
+    assert source.read(spark).columns == ["row_no", "Extra", "id"]
+    assert in_source_order(spark, source, ["id", "Extra"]) == [("1", None), (None, "x")]
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ import pytest
 
 from martwright.operators.export import write_sorted
 from martwright.storage import scratch
-from martwright.storage.commits import CommitLog
+from martwright.storage.commits import CommitLog, superseded_folders
 from martwright.storage.layers import Layer
 from martwright.storage.quarantine import Quarantine
 from martwright.storage.tables import StoredTable
@@ -40,13 +40,16 @@ def test_layer_is_replaced_whole_or_not_at_all(spark, tmp_path):
 
     layer.replace(["a"], lambda name: pairs(spark))
     assert list(layer.read()) == ["a"] and layer.read()["a"].isEmpty()
+    assert superseded_folders(spark, str(tmp_path)) == sorted(map(str, tmp_path.glob("2*")))[:2]
 
 
 def test_batches_replace_all_rows_of_their_keys_also_when_folded(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["key"], max_segments=2)
     expected = [(key, value) for key in "abcdefgh" for value in (0, 0)]
     table.replace(pairs(spark, *expected))
-    for batch in ([("a", 1)], [("b", 2), ("b", 2), ("z", 2)], [], [(key, 3) for key in "acdefgijklmnopqrs"], [("z", 4)]):
+    for batch in (
+        [("a", 1)], [("b", 2), ("b", 2), ("z", 2)], [], [(key, 3) for key in "acdefgijklmnopqrs"], [("z", 4)]
+    ):
         table.add(pairs(spark, *batch))
         expected = [row for row in expected if row[0] not in dict(batch)] + batch
         assert_rows(table.read(), expected)

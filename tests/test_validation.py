@@ -34,7 +34,9 @@ def verdicts_one_by_one(rows: list[tuple], keyed: bool) -> list[tuple]:
 def test_verdicts_equal_checking_the_rows_in_order(spark, key):
     chance = random.Random(1)
     ids = [None, "", "hot", "hot", "hot", " hot", *map(str, range(12))]
-    rows = numbered((chance.choice(ids), chance.choice(["a", "a", "", None]), chance.choice(["x", None])) for _ in range(90))
+    rows = numbered(
+        (chance.choice(ids), chance.choice(["a", "a", "", None]), chance.choice(["x", None])) for _ in range(90)
+    )
     table = frame(spark, SCHEMA, chance.sample(rows, len(rows))).repartition(3)
     expected = verdicts_one_by_one(rows, keyed=key is not None)
 
@@ -60,5 +62,7 @@ def test_absent_key_column_fails(spark):
 
 
 def test_keys_are_reduced_before_the_shuffle(spark):
-    plan = plan_of(valid_rows(spark.range(100, numPartitions=4).selectExpr("id AS row_no", "id % 3 AS id"), ["id"], "id"))
+    plan = plan_of(
+        valid_rows(spark.range(100, numPartitions=4).selectExpr("id AS row_no", "id % 3 AS id"), ["id"], "id")
+    )
     assert "Partial" in plan.partition("Exchange")[2].partition("WindowGroupLimit")[2]
