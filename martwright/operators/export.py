@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.expressions import named, quoted
-from martwright.operators.windows import running_sum, with_figures
+
+# Spark pads the number in a file name to five digits; beyond that, names no longer sort.
+MAX_FILES = 100_000
 
 
 def write_sorted(rows: DataFrame, order_by: Sequence[str | Column], path: str) -> DataFrame:
@@ -16,13 +18,17 @@ def write_sorted(rows: DataFrame, order_by: Sequence[str | Column], path: str) -
     files. A position is the number of rows in earlier files plus the row's index in its own, which takes
     no second sort.
     """
-    rows.orderBy(*order_by).write.parquet(path)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > MAX_FILES:
+        ordered = rows.repartitionByRange(MAX_FILES, *order_by).sortWithinPartitions(*order_by)
+    else:
+        ordered = rows.orderBy(*order_by)
+    ordered.write.option("maxRecordsPerFile", 0).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
+    # The sort writes one file per shuffle partition, so that setting bounds this window and broadcast.
     files = placed.groupBy("_file").agg(*named(file_rows="count(*)"))
-    starts = with_figures(files, [], ["_file"], so_far=running_sum("file_rows"))
-    # One short row per file: less than the file listing that Spark already holds to plan the scan.
-    starts = F.broadcast(starts.selectExpr("_file", "so_far - file_rows AS _rows_before"))
+    starts = F.broadcast(files.selectExpr("_file", "sum(file_rows) OVER (ORDER BY _file) - file_rows AS _rows_before"))
     return placed.join(starts, "_file").selectExpr(
         "_rows_before + _index + 1 AS sort_position", *map(quoted, rows.columns)
     )

@@ -21,8 +21,10 @@ def within_distance(places: DataFrame, sites: DataFrame, radius_km: float) -> Da
     located = places.selectExpr("*", *(f"{at} AS {axis}" for axis, at in zip(_CELL, _cell("lat", "lng", radius_km))))
     for axis, at in zip(_CELL, _cell("site_lat", "site_lng", radius_km)):
         sites = sites.selectExpr("*", f"explode(sequence({at} - 1, {at} + 1)) AS {axis}")
+    # Even a small table of places can have many pairs in a dense area, so all cores get a share of it.
+    dealt_out = located.repartition(places.sparkSession.sparkContext.defaultParallelism, *places.columns)
     return (
-        lookup(located, sites, _CELL, "inner", spread_by=places.columns, like=located)
+        lookup(dealt_out, sites, _CELL, "inner", spread_by=places.columns, like=located)
         .drop(*_CELL)
         .selectExpr("*", f"{distance_km('lat', 'lng', 'site_lat', 'site_lng')} AS distance_km")
         .where(f"distance_km <= {radius_km}")

@@ -17,13 +17,17 @@ MAX_SLICES = 32_768
 DRAWS_PER_SLICE = 20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes, from file sizes or a cache; enormous if it has nothing to go by."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark broadcasts such a table of its own accord. A table of unknown size is not small.
     """
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(rows) <= byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def slice_count(spark: SparkSession) -> int:

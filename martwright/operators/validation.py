@@ -13,6 +13,7 @@ from martwright.operators import ROW_NO
 from martwright.operators.dedup import first_copies, first_per_key
 from martwright.operators.lineage import without_lineage
 
+# The reject reasons, in the order of the checks, as the quarantine names them.
 REPEATED_ROW = "duplicates"
 MISSING_VALUE = "nulls"
 REPEATED_KEY = "duplicate_pk"

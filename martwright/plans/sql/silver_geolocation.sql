@@ -14,6 +14,6 @@ WITH kept AS (
 SELECT row_no, geolocation_zip_code_prefix,
     nullif(nullif(
         try_cast(regexp_extract(COLUMNS('_(lat|lng)$'), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE),
-        'infinity'), '-infinity'),
+        'infinity'), '-infinity') + 0,
     geolocation_city, geolocation_state
 FROM trimmed

@@ -11,5 +11,5 @@ WITH kept AS (
 SELECT row_no, product_id, product_category_name,
     nullif(nullif(
         try_cast(regexp_extract(COLUMNS('_(lenght|qty|g|cm)$'), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE),
-        'infinity'), '-infinity')
+        'infinity'), '-infinity') + 0
 FROM trimmed

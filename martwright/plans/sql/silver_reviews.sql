@@ -13,7 +13,7 @@ WITH kept AS (
 SELECT row_no, review_id, order_id,
     nullif(nullif(
         try_cast(regexp_extract(COLUMNS('review_score'), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE),
-        'infinity'), '-infinity'),
+        'infinity'), '-infinity') + 0,
     review_comment_title, review_comment_message,
     try_cast(regexp_extract(
         CASE WHEN COLUMNS('date|timestamp') BETWEEN '1678' AND '2262' THEN COLUMNS('date|timestamp') END,

@@ -14,9 +14,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from martwright.functions.expressions import quoted
 from martwright.functions.text import null_if_token, standard_name
 from martwright.operators import ROW_NO
+from martwright.operators.joins import lookup
 from martwright.operators.windows import running_sum, with_figures
 from martwright.session import byte_setting
 from martwright.sources.documents import parse_documents, record_rows
+from martwright.storage.scratch import materialize
 
 # Where a row stands in its source. Every reader returns these columns, and with_row_numbers uses them up.
 _PLACE = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _split_start")
@@ -99,7 +101,7 @@ def with_row_numbers(rows: DataFrame, path: str) -> DataFrame:
     """Give rows just read from ``path`` a ``row_no`` that rises by file name, then by place in the file.
 
     Rows that bring their own keep it. The numbers have gaps, which is what lets them be assigned from the
-    file sizes alone, without a shuffle or a second pass: every possible split gets a range of its own.
+    file sizes alone, without a sort or a second pass: every possible split gets a range of its own.
     """
     if ROW_NO in rows.columns:
         return rows.drop("_file", "_split_start")
@@ -109,9 +111,8 @@ def with_row_numbers(rows: DataFrame, path: str) -> DataFrame:
     sizes = spark.read.format("binaryFile").load(path)
     sizes = sizes.selectExpr("_metadata.file_path AS _file", f"length DIV {smallest_split} + 1 AS splits")
     starts = with_figures(sizes, [], ["_file"], so_far=running_sum("splits"))
-    starts = starts.selectExpr("_file", "so_far - splits AS _first_split")
-    # One short row per file: less than the file listing that Spark already holds to plan the scan.
-    placed = rows.selectExpr("*", "monotonically_increasing_id() AS _id").join(F.broadcast(starts), "_file")
+    starts = materialize(starts.selectExpr("_file", "so_far - splits AS _first_split"), "file-starts")
+    placed = lookup(rows.selectExpr("*", "monotonically_increasing_id() AS _id"), starts, "_file", spread_by=["_id"])
     split_no = f"_first_split + _split_start DIV {smallest_split}"
     return placed.selectExpr(
         f"({split_no}) * {_ROWS_PER_TASK} + pmod(_id, {_ROWS_PER_TASK}) AS {ROW_NO}",
