@@ -21,7 +21,7 @@ from martwright.operators import ROW_NO
 from martwright.operators.dedup import last_per_key
 from martwright.operators.scd import with_versions_on_change
 from martwright.session import side_by_side
-from martwright.storage.scratch import cached
+from martwright.storage.scratch import materialized
 from martwright.storage.tables import StoredTable
 
 
@@ -110,7 +110,8 @@ class HistoryTable(MergedTable):
     def _merge_usable(self, updates: DataFrame) -> None:
         key = self._feed.key
         known = self.stored.rows_for(updates).select(self._change_columns)
-        with cached(one_per_moment(known.unionByName(updates.select(self._change_columns)), key)) as changes:
+        together = one_per_moment(known.unionByName(updates.select(self._change_columns)), key)
+        with materialized(self._spark, together) as changes:
             self.stored.add(with_versions_on_change(changes, key, "changed_at", self._tracked))
 
 

@@ -9,7 +9,7 @@ from martwright.plans.facts import sales_fact
 from martwright.plans.sales import sales_rows, sales_rows_of
 from martwright.plans.silver import Silver
 from martwright.session import side_by_side
-from martwright.storage.scratch import cached
+from martwright.storage.scratch import materialized
 from martwright.storage.tables import StoredTable
 
 
@@ -41,7 +41,7 @@ class SalesFact:
         """
         self._orders.merge(updates)
         winners = self._orders.stored.rows_for(usable_updates(updates, ORDER_UPDATES))
-        with cached(winners.drop("changed_at")) as changed:
+        with materialized(self._spark, winners.drop("changed_at")) as changed:
             self._fact.add(sales_fact(sales_rows_of(changed, self._silver)))
 
     def read(self) -> DataFrame:

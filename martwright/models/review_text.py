@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from martwright.functions.expressions import literal, named
-from martwright.storage.scratch import cached, materialize
+from martwright.storage.scratch import materialize
 
 # A run of letters and digits in any script, or one symbol such as an emoji.
 WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
@@ -68,8 +68,8 @@ def complaint_topics(worded: DataFrame, topics: int = 6, iterations: int = 12) -
         )
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
-    with cached(counter.transform(complaints).select("features")) as counts:
-        model = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(counts)
+    learner = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=0)
+    model = learner.fit(counter.transform(complaints))
     names = [
         literal(", ".join(vocabulary[index] for index in topic.termIndices))
         for topic in sorted(model.describeTopics(WORDS_PER_TOPIC).collect())

@@ -17,6 +17,8 @@ from pyspark.sql.types import ArrayType
 from martwright.functions.expressions import column_list, named, quoted
 from martwright.operators.skew import cuts_in_hot_groups, group_hash, position
 
+SLICE = "_slice"
+
 _BEFORE = "{order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "{order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _ALL = "{order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -78,6 +80,16 @@ def latest_known(value: str) -> Figure:
     )
 
 
+def next_known(value: str) -> Figure:
+    """The first value that is not null among the later rows."""
+    return Figure(
+        f"lead({value}) IGNORE NULLS OVER ({{order}})",
+        f"min_by({value}, {{position}}) FILTER (WHERE {value} IS NOT NULL)",
+        "lead({summary}) IGNORE NULLS OVER ({order})",
+        "coalesce({within}, {others})",
+    )
+
+
 def previous(value: str) -> Figure:
     return _neighbour(value, "lag", "max_by")
 
@@ -102,8 +114,9 @@ class SlicedWindow:
 
     ``order_by`` holds ascending expressions, nulls first; put ``x IS NULL`` before ``x`` for nulls last.
     It should tell apart any two rows of a group that differ. Finding the cuts and summarizing the slices
-    each read a few columns of the rows again, so they should come from a stored or cached table.
+    each read a few columns of the rows again, so they should come from a stored table.
 
+    The attribute ``rows`` has the slice of each row in a further column, ``SLICE``, if any group was cut.
     The cuts are fixed values, so a row's slice stays the same when a lost task is run again.
     """
 
@@ -115,18 +128,23 @@ class SlicedWindow:
         hot_hashes = dict.fromkeys(f"{cut['group']}L" for cut in self._cuts)
         self._is_hot = f"{group_hash(group_by)} IN ({', '.join(hot_hashes)})"
         # As part of a struct, a null group matches itself.
-        self._slice_key = f"struct({column_list([*group_by, '_slice'])}) AS _slice_key"
+        self._slice_key = f"struct({column_list([*group_by, SLICE])}) AS _slice_key"
+        self.rows = rows
+        if self._cuts:
+            self.rows = rows.withColumn(SLICE, F.when(F.expr(self._is_hot), self._cuts_passed(rows)).otherwise(0))
 
     def add(self, rows: DataFrame, **figures: Figure) -> DataFrame:
-        """Add one column per figure to ``rows``: those the window was made for, or rows derived from them."""
-        sliced = self._sliced(rows) if self._cuts else rows
-        order = _window([*self._group_by, "_slice"] if self._cuts else self._group_by, self._order_by)
-        windowed = sliced.selectExpr(
+        """Add one column per figure to the window's own ``rows``, or to the result of an earlier call.
+
+        Figures that build on each other can so be added in turn, and share one shuffle.
+        """
+        order = _window([*self._group_by, SLICE] if self._cuts else self._group_by, self._order_by)
+        windowed = rows.selectExpr(
             "*", *(f"{figure.within_slice.format(order=order)} AS _within_{name}" for name, figure in figures.items())
         )
         if self._cuts:
             # One row per slice of a hot group: fewer than twice the number of cuts, whatever the table's size.
-            others = F.broadcast(self._from_other_slices(sliced, figures))
+            others = F.broadcast(self._from_other_slices(rows, figures))
             windowed = windowed.selectExpr("*", self._slice_key).join(others, "_slice_key", "left")
         results = {
             name: figure.combined.format(within=f"_within_{name}", others=f"_others_{name}" if self._cuts else "NULL")
@@ -134,18 +152,15 @@ class SlicedWindow:
         }
         return windowed.selectExpr(*map(quoted, rows.columns), *(f"{sql} AS {name}" for name, sql in results.items()))
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slice", F.when(F.expr(self._is_hot), self._cuts_passed(rows)).otherwise(0))
-
     def _from_other_slices(self, sliced: DataFrame, figures: dict[str, Figure]) -> DataFrame:
         """For each slice of a hot group, what the group's other slices contribute to every figure."""
-        order = _window(self._group_by, "_slice")
+        order = _window(self._group_by, SLICE)
         summaries, contributions = {}, []
         for name, figure in figures.items():
             summary = f"_summary_{name}"
             summaries[summary] = figure.slice_summary.format(position=self._position)
             contributions.append(f"{figure.from_other_slices.format(summary=summary, order=order)} AS _others_{name}")
-        slices = sliced.where(self._is_hot).groupBy(*map(quoted, self._group_by), "_slice")
+        slices = sliced.where(self._is_hot).groupBy(*map(quoted, self._group_by), SLICE)
         return slices.agg(*named(**summaries)).selectExpr(self._slice_key, *contributions)
 
     def _cuts_passed(self, rows: DataFrame) -> Column:
@@ -161,8 +176,9 @@ class SlicedWindow:
 
 
 def with_figures(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], **figures: Figure) -> DataFrame:
-    """Add window figures to stored or cached rows; see :class:`SlicedWindow`."""
-    return SlicedWindow(rows, group_by, order_by).add(rows, **figures)
+    """Add window figures to stored rows; see :class:`SlicedWindow`."""
+    window = SlicedWindow(rows, group_by, order_by)
+    return window.add(window.rows, **figures).drop(SLICE)
 
 
 def _window(partition_by: Sequence[str], order_by: str) -> str:

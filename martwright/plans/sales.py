@@ -69,7 +69,7 @@ def stored_sales(silver: Silver, columns: Sequence[str] | None = None) -> DataFr
 
 
 def sales_rows_of(orders: DataFrame, silver: Silver) -> DataFrame:
-    """The sales rows of a cached batch of orders.
+    """The sales rows of a stored batch of orders.
 
     The large tables are first cut down to the rows of those orders, so a small batch shuffles little.
     """

@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,5 +53,15 @@ class Folder:
         self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def child_for_block(self, label: str) -> Iterator[str]:
+        """Make a new folder inside this one, which is removed again when the block ends."""
+        path = self.temporary_child(label)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._to_path(path), True)
+            self._files.cancelDeleteOnExit(self._to_path(path))
+
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")

@@ -42,15 +42,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block; lost parts are computed again.
-
-    Steps that repeat without end, such as the batches of a stream, use this because it leaves no files.
-    """
-    rows.persist()
-    try:
-        rows.count()
-        # A fresh plan reads from the cache and knows its measured size.
-        yield rows.select("*")
-    finally:
-        rows.unpersist()
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, for steps that repeat without end and must leave no files."""
+    with Folder(spark, shared_folder(spark)).child_for_block("batch") as folder:
+        yield write_parquet(rows, f"{folder}/rows").read(spark)

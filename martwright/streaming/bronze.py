@@ -14,7 +14,7 @@ from martwright.operators.profiling import stack
 from martwright.plans.bronze import DEFAULT_JOB_NAME
 from martwright.session import side_by_side
 from martwright.sources.documents import field, parse_documents
-from martwright.storage.scratch import cached
+from martwright.storage.scratch import materialized
 from martwright.storage.tables import StoredTable
 from martwright.streaming.first_arrivals import FirstArrivals
 from martwright.streaming.job import StreamJob
@@ -70,7 +70,7 @@ class BronzeLoader(StreamJob):
             "if(status = 'ok', NULL, content) AS content",
             f"{_BRONZE_TABLE} AS bronze_table",
         )
-        with cached(parsed) as files:
+        with materialized(self._spark, parsed) as files:
             described = ["file_no", "file_name", "dataset", "file_format", "received_at", "status"]
             loaded = files.where("outcome = 'loaded'")
             targets = [name for (name,) in loaded.select("bronze_table").distinct().collect()]

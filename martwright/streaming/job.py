@@ -1,6 +1,5 @@
 """What all streaming jobs share: a file source, a checkpoint and a handler for each micro-batch."""
 
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from martwright.storage.scratch import cached
+from martwright.session import runs_on_one_machine
+from martwright.storage.scratch import materialized
 from martwright.storage.tables import StoredTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -48,7 +49,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._take_once)
         )
-        with self._state_on_disk():
+        with self._state_settings():
             return writer.start()
 
     def catch_up(self, rows: DataFrame) -> None:
@@ -61,30 +62,35 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        """Store what one cached micro-batch of the prepared stream changes."""
+        """Store what one micro-batch of the prepared stream changes."""
 
     def _table(self, name: str, *key: str) -> StoredTable:
         return StoredTable(self._spark, f"{self._folder}/{name}", key)
 
     def _take_once(self, batch: DataFrame, batch_id: int) -> None:
-        # A stream runs in a copy of the session with adaptive execution off; the view brings the batch back.
-        view = f"batch_{uuid.uuid4().hex}"
-        batch.createGlobalTempView(view)
-        try:
-            # Every action on an uncached batch would update the state store again.
-            with cached(self._spark.table(f"{self._spark.conf.get('spark.sql.globalTempDatabase')}.{view}")) as rows:
-                self._take(rows, batch_id)
-        finally:
-            self._spark.catalog.dropGlobalTempView(view)
+        # Every further action on the batch itself would update the state store again.
+        with materialized(self._spark, batch) as rows:
+            self._take(rows, batch_id)
 
     @contextmanager
-    def _state_on_disk(self) -> Iterator[None]:
-        """Unless the session names a state store, use RocksDB: the default keeps all state on the heap."""
-        if self._spark.conf.get(_STATE_STORE, None):
-            yield
-            return
-        self._spark.conf.set(_STATE_STORE, _ROCKSDB)
+    def _state_settings(self) -> Iterator[None]:
+        """Settings that a stream copies when it starts; the session gets its own back afterwards.
+
+        Unless the session names a state store it is RocksDB, since the default keeps all state on the heap.
+        Each shuffle partition opens one, so a single machine gets no more of them than it has cores.
+        """
+        conf = self._spark.conf
+        wanted = {_STATE_STORE: conf.get(_STATE_STORE, _ROCKSDB)}
+        if runs_on_one_machine(self._spark):
+            wanted[_PARTITIONS] = min(int(conf.get(_PARTITIONS)), self._spark.sparkContext.defaultParallelism)
+        before = {name: conf.get(name, None) for name in wanted}
         try:
+            for name, value in wanted.items():
+                conf.set(name, value)
             yield
         finally:
-            self._spark.conf.unset(_STATE_STORE)
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)

@@ -17,7 +17,7 @@ from martwright.plans.facts import revenue_by_state, revenue_sums
 from martwright.plans.sales import sales_rows_of
 from martwright.plans.silver import Silver, to_silver
 from martwright.session import side_by_side
-from martwright.storage.scratch import cached
+from martwright.storage.scratch import materialized
 from martwright.streaming.first_arrivals import FirstArrivals
 from martwright.streaming.job import StreamJob
 
@@ -66,7 +66,7 @@ class Validator(StreamJob):
             WHEN NOT {_is_complete(self._dataset)} THEN '{MISSING_VALUE}'
             ELSE '{REPEATED_KEY}'
         END AS reject_reason"""
-        with cached(self._arrivals.flag(batch)) as rows:
+        with materialized(self._spark, self._arrivals.flag(batch)) as rows:
             kept = rows.where("first_of_key").selectExpr(*columns, f"{self._dataset.key} AS delivered_key")
             side_by_side(
                 self._spark,
@@ -91,7 +91,7 @@ class RevenueMart(StreamJob):
         return self._arrivals.track(rows)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(to_silver(self._arrivals.firsts(batch))) as orders:
+        with materialized(self._spark, to_silver(self._arrivals.firsts(batch))) as orders:
             added = revenue_sums(sales_rows_of(orders, self._silver))
             both = self._sums.read_or_empty(added).unionByName(added).groupBy("customer_state")
             sums = named(
@@ -130,7 +130,7 @@ class ReviewMatcher(StreamJob):
         return self._arrivals.track(rows)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._arrivals.firsts(batch)) as rows:
+        with materialized(self._spark, self._arrivals.firsts(batch)) as rows:
             orders = rows.where("placed IS NOT NULL").selectExpr(f"{ROW_NO} AS order_row_no", "placed.*")
             orders = to_silver(orders).select("order_row_no", "order_id", _PLACED_AT)
             reviews = to_silver(rows.where("placed IS NULL").selectExpr(f"{ROW_NO} AS review_row_no", "reviewed.*"))

@@ -10,7 +10,7 @@ from martwright.incremental.feeds import usable_updates
 from martwright.incremental.merges import one_per_moment
 from martwright.operators import ROW_NO
 from martwright.operators.windows import previous, with_figures
-from martwright.storage.scratch import cached
+from martwright.storage.scratch import materialized
 from martwright.streaming.first_arrivals import FirstArrivals
 from martwright.streaming.job import StreamJob
 
@@ -53,7 +53,8 @@ class StatusTracker(StreamJob):
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         self._reports.add(batch, batch_id)
-        with cached(one_per_moment(self._reports.rows_for(batch, on=["order_id"]), "order_id")) as reports:
+        of_these_orders = one_per_moment(self._reports.rows_for(batch, on=["order_id"]), "order_id")
+        with materialized(self._spark, of_these_orders) as reports:
             steps = with_figures(reports, ["order_id"], ["changed_at"], before=previous("order_status"))
             statuses = steps.groupBy("order_id").agg(
                 *named(

@@ -23,12 +23,22 @@ TABLES = {**DATASETS, CUSTOMER_UPDATES.name: CUSTOMER_UPDATES, ORDER_UPDATES.nam
 # With nothing small enough to broadcast, every join takes the path it takes on large tables.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# The tests run thousands of tiny jobs, whose time goes into planning and compiling.
+SMALL_JOBS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def start_session() -> SparkSession:
-    spark = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.buffer.pageSize": "1m", "spark.ui.showConsoleProgress": "false"},
-    )
+    spark = build_session("local[*]", SMALL_JOBS)
     spark.sparkContext.setLogLevel("OFF")
     return spark
 

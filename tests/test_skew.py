@@ -42,6 +42,7 @@ def test_sliced_figures_equal_plain_windows(spark, group_by):
         f"last(value, true) OVER ({order})",
         f"lag(value) OVER ({order})",
         f"lead(value) OVER ({order})",
+        f"first(value, true) OVER ({order} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)",
     )
     figured = windows.with_figures(
         rows,
@@ -54,6 +55,7 @@ def test_sliced_figures_equal_plain_windows(spark, group_by):
         known=windows.latest_known("value"),
         before=windows.previous("value"),
         after=windows.following("value"),
+        coming=windows.next_known("value"),
     )
     assert "_slice" in plan_of(figured)
     assert_rows(figured, expected.collect())
