@@ -6,11 +6,6 @@ def total(amount: str) -> str:
     return f"cast(coalesce(sum({amount}), 0) AS decimal(38,2))"
 
 
-def mean(amount: str) -> str:
-    """The mean of an amount of money as a double; ``avg`` would cut it to six decimals."""
-    return f"try_divide(double(sum({amount})), count({amount}))"
-
-
 def share(condition: str) -> str:
     """How often the condition is true among the rows where it is known, null if it never is."""
     return f"try_divide(count_if({condition}), count({condition}))"

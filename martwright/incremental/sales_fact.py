@@ -6,7 +6,7 @@ from martwright.datasets import ORDER_UPDATES
 from martwright.incremental.feeds import usable_updates
 from martwright.incremental.merges import CurrentTable
 from martwright.plans.facts import sales_fact
-from martwright.plans.sales import sales_rows, sales_rows_of
+from martwright.plans.sales import for_orders, sales_rows
 from martwright.plans.silver import Silver
 from martwright.session import side_by_side
 from martwright.storage.scratch import materialized
@@ -42,7 +42,7 @@ class SalesFact:
         self._orders.merge(updates)
         winners = self._orders.stored.rows_for(usable_updates(updates, ORDER_UPDATES))
         with materialized(self._spark, winners.drop("changed_at")) as changed:
-            self._fact.add(sales_fact(sales_rows_of(changed, self._silver)))
+            self._fact.add(sales_fact(sales_rows(for_orders(self._silver, changed))))
 
     def read(self) -> DataFrame:
         return self._fact.read()

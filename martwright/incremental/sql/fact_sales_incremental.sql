@@ -1,4 +1,5 @@
--- uses: order_upsert, silver_customers, silver_order_items, silver_payments, silver_reviews, silver_products, silver_sellers, silver_translation
+-- uses: order_upsert, silver_customers, silver_order_items, silver_payments, silver_reviews
+-- uses: silver_products, silver_sellers, silver_translation
 SELECT o.order_id, o.customer_id, i.product_id, i.seller_id, payment_type, payment_value, price, freight_value,
     price::DECIMAL(19, 2) + freight_value AS total_sale, review_score, order_purchase_timestamp,
     floor((epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400e6)::BIGINT

@@ -13,7 +13,8 @@ WITH kept AS (
 )
 SELECT row_no, order_id, customer_id, order_status,
     try_cast(regexp_extract(
-        CASE WHEN COLUMNS('timestamp|approved|date') BETWEEN '1678' AND '2262' THEN COLUMNS('timestamp|approved|date') END,
+        CASE WHEN COLUMNS('timestamp|approved|date') BETWEEN '1678' AND '2262'
+            THEN COLUMNS('timestamp|approved|date') END,
         '^\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?$') AS TIMESTAMP),
     changed_at
 FROM trimmed

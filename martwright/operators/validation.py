@@ -1,6 +1,6 @@
 """Checks for repeated rows, missing required values and repeated keys.
 
-Values are judged as delivered, before any cleaning. The checks apply in that order and each sees only
+Values are checked as delivered, before any cleaning. The checks apply in that order and each sees only
 the survivors of the one before.
 """
 
@@ -49,17 +49,17 @@ def with_verdicts(rows: DataFrame, required: Sequence[str], key: str | None = No
     """
     complete = is_complete(rows, required)
     distinct = first_copies(without_lineage(rows))
-    judged = rows.join(distinct.selectExpr(ROW_NO, "true AS _first_copy"), ROW_NO, "left")
+    checked = rows.join(distinct.selectExpr(ROW_NO, "true AS _first_copy"), ROW_NO, "left")
     if key:
         # Leaving the incomplete rows out inside the aggregate, not by a filter that Spark would push down
         # to the scan, lets both uses of the distinct rows share one shuffle.
         key_owners = distinct.groupBy(quoted(key)).agg(
             *named(_owner=f"min({ROW_NO}) FILTER (WHERE {complete})", _key_rows=f"count_if({complete})")
         )
-        judged = judged.join(key_owners.selectExpr(f"_owner AS {ROW_NO}", "_key_rows"), ROW_NO, "left")
+        checked = checked.join(key_owners.selectExpr(f"_owner AS {ROW_NO}", "_key_rows"), ROW_NO, "left")
     else:
-        judged = judged.selectExpr("*", f"if(_first_copy AND {complete}, 1, NULL) AS _key_rows")
-    return judged.selectExpr(
+        checked = checked.selectExpr("*", f"if(_first_copy AND {complete}, 1, NULL) AS _key_rows")
+    return checked.selectExpr(
         *map(quoted, rows.columns),
         f"""CASE
             WHEN _first_copy IS NULL THEN '{REPEATED_ROW}'
@@ -70,9 +70,9 @@ def with_verdicts(rows: DataFrame, required: Sequence[str], key: str | None = No
     )
 
 
-def kept_rows(judged: DataFrame) -> DataFrame:
-    return judged.where("kept").drop(*VERDICT_COLUMNS)
+def kept_rows(checked: DataFrame) -> DataFrame:
+    return checked.where("kept").drop(*VERDICT_COLUMNS)
 
 
-def rejected_rows(judged: DataFrame) -> DataFrame:
-    return judged.where("reject_reason IS NOT NULL")
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    return checked.where("reject_reason IS NOT NULL")

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from martwright.functions.aggregates import mean, total
+from martwright.functions.aggregates import total
 from martwright.functions.expressions import named
 from martwright.plans.schemas import GOLD_TABLES
 from martwright.plans.silver import Silver
 
+# Aggregates over weighted sales rows.
+SALES_REVENUE = total("total_sale * copies")
+_PRICED_ROWS = "sum(if(total_sale IS NULL, 0, copies))"
+
 
 def sales_fact(sales: DataFrame) -> DataFrame:
     """Twelve columns of every sales row. Rows that become equal all stay."""
@@ -18,13 +22,10 @@ def review_fact(silver: Silver) -> DataFrame:
     return silver.distinct("reviews", *GOLD_TABLES["fact_reviews"].columns)
 
 
-def revenue_sums(sales: DataFrame) -> DataFrame:
+def revenue_sums(weighted: DataFrame) -> DataFrame:
     """Per known customer state, the sums behind the revenue mart. Those of two sets of orders add up."""
-    return (
-        sales.where("customer_state IS NOT NULL")
-        .groupBy("customer_state")
-        .agg(*named(total_orders="count(*)", total_revenue=total("total_sale"), priced_rows="count(total_sale)"))
-    )
+    sums = named(total_orders="sum(copies)", total_revenue=SALES_REVENUE, priced_rows=_PRICED_ROWS)
+    return weighted.where("customer_state IS NOT NULL").groupBy("customer_state").agg(*sums)
 
 
 def revenue_by_state(sums: DataFrame) -> DataFrame:
@@ -40,14 +41,14 @@ def revenue_by_state(sums: DataFrame) -> DataFrame:
     )
 
 
-def headline_figures(sales: DataFrame) -> DataFrame:
+def headline_figures(weighted: DataFrame) -> DataFrame:
     """One row for the whole business. Ids are counted once; amounts and scores once per sales row."""
-    return sales.selectExpr(
+    return weighted.selectExpr(
         "count(DISTINCT customer_id) AS total_customers",
         "count(DISTINCT order_id) AS total_orders",
         "count(DISTINCT product_id) AS total_products",
         "count(DISTINCT seller_id) AS total_sellers",
-        f"{total('total_sale')} AS total_revenue",
-        f"{mean('total_sale')} AS average_order_value",
-        "avg(review_score) AS average_review_score",
+        f"{SALES_REVENUE} AS total_revenue",
+        f"try_divide(double({SALES_REVENUE}), {_PRICED_ROWS}) AS average_order_value",
+        "try_divide(sum(score_sum), sum(score_count)) AS average_review_score",
     )

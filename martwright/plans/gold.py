@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.datasets import TRACKED_ATTRIBUTES
 from martwright.plans import dimensions, facts
-from martwright.plans.sales import stored_sales
+from martwright.plans.sales import singly_weighted, stored_sales
 from martwright.plans.schemas import GOLD_TABLES
 from martwright.plans.silver import Silver
 from martwright.session import concurrently, side_by_side
@@ -27,8 +27,8 @@ _FROM_SILVER = {
 _FROM_SALES = {
     "dim_customer_history": dimensions.customer_history,
     "fact_sales": facts.sales_fact,
-    "revenue_mart": lambda sales: facts.revenue_by_state(facts.revenue_sums(sales)),
-    "kpi_summary": facts.headline_figures,
+    "revenue_mart": lambda sales: facts.revenue_by_state(facts.revenue_sums(singly_weighted(sales))),
+    "kpi_summary": lambda sales: facts.headline_figures(singly_weighted(sales)),
 }
 
 

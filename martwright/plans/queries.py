@@ -12,9 +12,9 @@ from martwright.plans import dimensions, facts
 from martwright.plans.bronze import raw_with_lineage, store_extracted
 from martwright.plans.gold import star_schema, store_gold
 from martwright.plans.ledger import Ledger
-from martwright.plans.quality import judge, validate, verdict_counts
+from martwright.plans.quality import check_table, validate, verdict_counts
 from martwright.plans.refresh import Run, full_refresh, job_for_raw_tables
-from martwright.plans.sales import SALES_ORDER, sales_rows, stored_sales, with_running_figures
+from martwright.plans.sales import SALES_ORDER, sales_rows, stored_sales, weighted_sales, with_running_figures
 from martwright.plans.schemas import GOLD_TABLES
 from martwright.plans.silver import open_silver, store_silver
 from martwright.plans.warehouse import schema_violations
@@ -42,7 +42,9 @@ def staged_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome = recorded.selectExpr(
         "struct(count(*) AS ledger_rows, max(status) AS status, max(records_rejected) AS records_rejected)"
     )
-    loaded = table_counts({name: job.warehouse.read(spark, name) for name in GOLD_TABLES})
+    loaded = stack(
+        job.warehouse.row_count(spark, name).selectExpr(f"'{name}' AS table_name", "*") for name in GOLD_TABLES
+    )
     return loaded.withColumn("outcome", outcome.scalar()).select("table_name", "row_count", "outcome.*")
 
 
@@ -56,16 +58,18 @@ def bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the nine tables, quarantine their rejects, and count the verdicts."""
     folder = scratch_folder(spark, "validation")
-    judged = Layer(spark, f"{folder}/judged")
-    validate(raw_with_lineage(spark, data_dir), judged, Quarantine(spark, f"{folder}/rejects"))
-    return verdict_counts(judged.read())
+    checked = Layer(spark, f"{folder}/checked")
+    validate(raw_with_lineage(spark, data_dir), checked, Quarantine(spark, f"{folder}/rejects"))
+    return verdict_counts(checked.read())
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every rejected row to the quarantine, and list the rows that its files hold."""
     quarantine = Quarantine(spark, scratch_folder(spark, "rejects"))
     tables = raw_with_lineage(spark, data_dir)
-    quarantine.replace(concurrently(spark, lambda name: rejected_rows(judge(tables[name], DATASETS[name])), tables))
+    quarantine.replace(
+        concurrently(spark, lambda name: rejected_rows(check_table(tables[name], DATASETS[name])), tables)
+    )
     return stack(
         rows.selectExpr(f"{literal(name)} AS table_name", ROW_NO, "reject_reason", "kept")
         for name, rows in quarantine.read().items()
@@ -166,9 +170,9 @@ def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by customer state."""
-    return facts.revenue_by_state(facts.revenue_sums(sales_rows(open_silver(spark, data_dir))))
+    return facts.revenue_by_state(facts.revenue_sums(weighted_sales(open_silver(spark, data_dir))))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of headline figures for the whole business."""
-    return facts.headline_figures(sales_rows(open_silver(spark, data_dir)))
+    return facts.headline_figures(weighted_sales(open_silver(spark, data_dir)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from martwright.datasets import DATASETS
 from martwright.functions.dates import elapsed
-from martwright.functions.expressions import quoted
+from martwright.functions.expressions import named, quoted
 from martwright.operators import ROW_NO
 from martwright.operators.joins import Details, join_details, lookup
 from martwright.operators.windows import row_number, running_sum, with_figures
@@ -24,6 +24,7 @@ SALES_INPUTS = ("orders", "customers", "order_items", "payments", "reviews", "pr
 SALES_ORDER = tuple(f"{name}_{ROW_NO}" for name in SALES_INPUTS)
 
 _ORDER_PARTNERS = {"customers": "customer_id", "order_items": "order_id", "payments": "order_id", "reviews": "order_id"}
+_WEIGHTED_IDS = ("order_id", "customer_id", "customer_state", "product_id", "seller_id")
 
 TOTAL_SALE = "price + freight_value"
 PURCHASE_MONTH = ("year(order_purchase_timestamp) AS order_year", "month(order_purchase_timestamp) AS order_month")
@@ -37,23 +38,15 @@ def sales_rows(silver: Silver, orders: DataFrame | None = None) -> DataFrame:
     looked up before the joins on the order, so the multiplied rows are never shuffled. ``orders`` stands
     in for the silver orders.
     """
-    given = {} if orders is None else {"orders": orders}
-    tables = _with_distinct_names({name: given[name] if name in given else silver.rows(name) for name in SALES_INPUTS})
-    order_scan, item_scan = silver.scan("orders"), silver.scan("order_items")
-
-    orders = lookup(tables["orders"], tables["customers"], "customer_id", spread_by=["orders_row_no"], like=order_scan)
-    items = tables["order_items"]
-    for name, key in (("products", "product_id"), ("sellers", "seller_id")):
-        items = lookup(items, tables[name], key, spread_by=["order_items_row_no"], like=item_scan)
-    items = lookup(items, tables["translation"], "product_category_name", spread_by=["order_items_row_no"])
+    tables = _inputs(silver, orders)
     details = [
-        Details(items, "order_items_row_no", like=item_scan),
+        _described_items(tables, silver),
         Details(tables["payments"], "payments_row_no", like=silver.scan("payments")),
         Details(tables["reviews"], "reviews_row_no", like=silver.scan("reviews")),
     ]
 
     columns = dict.fromkeys(name for rows in tables.values() for name in rows.columns if name not in SALES_ORDER)
-    return join_details(orders, details, "order_id").selectExpr(
+    return join_details(_with_customers(tables, silver), details, "order_id").selectExpr(
         *map(quoted, columns),
         f"{TOTAL_SALE} AS total_sale",
         *PURCHASE_MONTH,
@@ -62,23 +55,46 @@ def sales_rows(silver: Silver, orders: DataFrame | None = None) -> DataFrame:
     )
 
 
+def weighted_sales(silver: Silver) -> DataFrame:
+    """The sales table for sums over it, without pairing each item with every payment and review.
+
+    A row stands for as many sales rows as its ``copies``, whose review scores number ``score_count`` and add
+    up to ``score_sum``. The work grows with items plus payments plus reviews, not with their product.
+    """
+    tables = _inputs(silver)
+    payments = tables["payments"].groupBy("order_id").agg(*named(payments="count(*)"))
+    review_sums = named(reviews="count(*)", scores="count(review_score)", points="sum(review_score)")
+    reviews = tables["reviews"].groupBy("order_id").agg(*review_sums)
+    orders = _with_customers(tables, silver).join(payments, "order_id", "left").join(reviews, "order_id", "left")
+    return join_details(orders, [_described_items(tables, silver)], "order_id").selectExpr(
+        *_WEIGHTED_IDS,
+        f"{TOTAL_SALE} AS total_sale",
+        "coalesce(payments, 1) * coalesce(reviews, 1) AS copies",
+        "coalesce(payments, 1) * scores AS score_count",
+        "coalesce(payments, 1) * points AS score_sum",
+    )
+
+
+def singly_weighted(sales: DataFrame) -> DataFrame:
+    """Sales rows that are at hand already, in the shape of :func:`weighted_sales`."""
+    weights = ("1L AS copies", "bigint(review_score IS NOT NULL) AS score_count", "review_score AS score_sum")
+    return sales.selectExpr(*_WEIGHTED_IDS, "total_sale", *weights)
+
+
 def stored_sales(silver: Silver, columns: Sequence[str] | None = None) -> DataFrame:
     """The sales rows, or some of their columns and their order, joined once for steps that read them again."""
     sales = sales_rows(silver)
     return materialize(sales.select(*columns, *SALES_ORDER) if columns else sales, "sales")
 
 
-def sales_rows_of(orders: DataFrame, silver: Silver) -> DataFrame:
-    """The sales rows of a stored batch of orders.
-
-    The large tables are first cut down to the rows of those orders, so a small batch shuffles little.
-    """
+def for_orders(silver: Silver, orders: DataFrame) -> Silver:
+    """The inputs of the sales table cut down to a stored batch of orders, so that a small batch shuffles little."""
     scans = {name: silver.scan(name) for name in SALES_INPUTS if name != "orders"}
     tables = {name: silver.rows(name) for name in scans}
     for name, key in _ORDER_PARTNERS.items():
         partners = lookup(tables[name], orders.select(key).distinct(), key, "semi", like=scans[name])
         tables[name] = partners.selectExpr(*map(quoted, tables[name].columns))
-    return sales_rows(Silver({"orders": orders, **tables}, scans))
+    return Silver({"orders": orders, **tables}, scans)
 
 
 def with_running_figures(sales: DataFrame) -> DataFrame:
@@ -86,21 +102,36 @@ def with_running_figures(sales: DataFrame) -> DataFrame:
 
     The running amount is null on a row without an amount, and carries on after it.
     """
-    figured = with_figures(sales, ["customer_id"], SALES_ORDER, rank=row_number(), so_far=running_sum("total_sale"))
+    figured = with_figures(sales, ["customer_id"], SALES_ORDER, _rank=row_number(), _sum=running_sum("total_sale"))
     return figured.selectExpr(
         *map(quoted, sales.columns),
-        "rank AS customer_order_rank",
-        "cast(if(total_sale IS NULL, NULL, so_far) AS decimal(38,2)) AS running_customer_sales",
+        "_rank AS customer_order_rank",
+        "cast(if(total_sale IS NULL, NULL, _sum) AS decimal(38,2)) AS running_customer_sales",
     )
 
 
-def _with_distinct_names(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Put the table's name before its row number and before any extra column whose name is taken."""
+def _inputs(silver: Silver, orders: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The eight tables, each with its name before its row number and before any extra column whose name is taken."""
     taken = {ROW_NO, "total_sale", "order_year", "order_month", "delivery_days"}
-    taken.update(column for name in tables for column in DATASETS[name].columns)
-    renamed = {}
-    for name, rows in tables.items():
+    taken.update(column for name in SALES_INPUTS for column in DATASETS[name].columns)
+    tables = {}
+    for name in SALES_INPUTS:
+        rows = orders if name == "orders" and orders is not None else silver.rows(name)
         extras = [column for column in rows.columns if column not in DATASETS[name].columns]
-        renamed[name] = rows.withColumnsRenamed({column: f"{name}_{column}" for column in extras if column in taken})
+        tables[name] = rows.withColumnsRenamed({column: f"{name}_{column}" for column in extras if column in taken})
         taken.update(extras)
-    return renamed
+    return tables
+
+
+def _with_customers(tables: dict[str, DataFrame], silver: Silver) -> DataFrame:
+    orders, customers = tables["orders"], tables["customers"]
+    return lookup(orders, customers, "customer_id", spread_by=["orders_row_no"], like=silver.scan("orders"))
+
+
+def _described_items(tables: dict[str, DataFrame], silver: Silver) -> Details:
+    """The order items with their products, sellers and English categories."""
+    items, scan, item_no = tables["order_items"], silver.scan("order_items"), "order_items_row_no"
+    items = lookup(items, tables["products"], "product_id", spread_by=[item_no], like=scan)
+    items = lookup(items, tables["sellers"], "seller_id", spread_by=[item_no], like=scan)
+    items = lookup(items, tables["translation"], "product_category_name", spread_by=[item_no])
+    return Details(items, item_no, like=scan)

@@ -1,4 +1,5 @@
--- uses: dim_customer, dim_customer_history, dim_product, dim_seller, dim_geolocation, dim_date, fact_sales, fact_reviews, revenue_mart, kpi_summary
+-- uses: dim_customer, dim_customer_history, dim_product, dim_seller, dim_geolocation, dim_date
+-- uses: fact_sales, fact_reviews, revenue_mart, kpi_summary
 SELECT 'dim_customer' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM dim_customer)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 UNION ALL

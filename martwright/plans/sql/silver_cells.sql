@@ -1,4 +1,5 @@
--- uses: silver_customers, silver_geolocation, silver_sellers, silver_orders, silver_order_items, silver_products, silver_translation, silver_payments, silver_reviews
+-- uses: silver_customers, silver_geolocation, silver_sellers, silver_orders, silver_order_items
+-- uses: silver_products, silver_translation, silver_payments, silver_reviews
 SELECT 'customers' AS table_name, * FROM (SELECT row_no, COLUMNS(* EXCLUDE (row_no))::VARCHAR FROM silver_customers)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (row_no))))
 UNION ALL

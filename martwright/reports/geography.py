@@ -28,8 +28,12 @@ def zip_locations(points: DataFrame) -> DataFrame:
 
     Spark's ``median`` would gather all values of a prefix in one task's memory, so they are ranked instead.
     """
-    coordinates = points.selectExpr("zip_code_prefix", "posexplode(array(lat, lng)) AS (axis, degrees)")
-    ranked = with_figures(coordinates, ["zip_code_prefix", "axis"], ["degrees"], place=row_number(), size=group_size())
+    # The hash lets many points with one and the same latitude be cut into slices.
+    coordinates = points.selectExpr(
+        "zip_code_prefix", "posexplode(array(lat, lng)) AS (axis, degrees)", "hash(lat, lng) AS tie"
+    )
+    group, order = ["zip_code_prefix", "axis"], ["degrees", "tie"]
+    ranked = with_figures(coordinates, group, order, place=row_number(), size=group_size())
     return (
         ranked.where("2 * place BETWEEN size AND size + 2")
         .groupBy("zip_code_prefix")

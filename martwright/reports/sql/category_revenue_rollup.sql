@@ -1,6 +1,7 @@
 -- uses: unique_orders, silver_order_items, dim_product
 WITH items AS (
-    SELECT year(order_purchase_timestamp)::INTEGER AS order_year, month(order_purchase_timestamp)::INTEGER AS order_month,
+    SELECT year(order_purchase_timestamp)::INTEGER AS order_year,
+        month(order_purchase_timestamp)::INTEGER AS order_month,
         coalesce(product_category_name_english, 'unknown') AS category,
         order_id, price::DECIMAL(19, 2) + freight_value AS amount
     FROM silver_order_items JOIN unique_orders USING (order_id) LEFT JOIN dim_product USING (product_id)

@@ -3,7 +3,8 @@ WITH spellings AS (
     SELECT customer_state, customer_city, count(*) AS customer_rows FROM silver_customers GROUP BY ALL
 ), letters AS (
     SELECT spellings.*, city,
-        string_split(lower(strip_accents(customer_city)), '') AS own, string_split(lower(strip_accents(city)), '') AS known
+        string_split(lower(strip_accents(customer_city)), '') AS own,
+        string_split(lower(strip_accents(city)), '') AS known
     FROM spellings
     LEFT JOIN (SELECT DISTINCT state, city FROM zip_centroids) ON state = customer_state AND customer_city != ''
 ), compared AS (

@@ -63,7 +63,7 @@ class Database:
         expected = rows.count() if row_count is None else row_count
         for _ in range(LOAD_ATTEMPTS):
             self._write(rows, table, "overwrite")
-            loaded = self.count(rows.sparkSession, table)
+            ((loaded,),) = self.row_count(rows.sparkSession, table).collect()
             if loaded == expected:
                 return
         raise RuntimeError(f"The database table {table} holds {loaded} rows instead of {expected}")
@@ -72,8 +72,11 @@ class Database:
         """Add rows to the table, creating it if it is absent."""
         self._write(rows, table, "append")
 
-    def count(self, spark: SparkSession, table: str) -> int:
-        return self._ask(spark, f"SELECT COUNT(*) AS n FROM {table}")[0][0]
+    def row_count(self, spark: SparkSession, table: str) -> DataFrame:
+        """The table's ``row_count``, counted by the database."""
+        return self._aggregate(spark, f"SELECT COUNT(*) AS n FROM {table}").toDF("n").selectExpr(
+            "bigint(n) AS row_count"
+        )
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         properties = {"batchsize": str(self.batch_size), "numPartitions": str(self.connections), **self._properties()}
@@ -100,7 +103,7 @@ class Database:
         """Key values that divide the table evenly, from histograms that the database computes."""
         key = self._quoted(column)
         extent = f"SELECT MIN({key}) AS lo, MAX({key}) AS hi, COUNT({key}) AS n FROM {table}"
-        whole = KeyRange(*self._ask(spark, extent)[0])
+        whole = KeyRange(*self._aggregate(spark, extent).first())
         part_size = whole.row_count / self.connections
         cuts, rows_before, pending = [], 0, [whole] if whole.row_count else []
         while pending:
@@ -119,11 +122,11 @@ class Database:
             f"SELECT {key} AS k, FLOOR(({key} - ({span.low})) / {width}) AS bin_no"
             f" FROM {table} WHERE {key} BETWEEN {span.low} AND {span.high}"
         )
-        bins = self._ask(spark, f"SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n FROM ({binned}) b GROUP BY bin_no")
-        return [KeyRange(*row) for row in bins]
+        bins = f"SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n FROM ({binned}) b GROUP BY bin_no"
+        return [KeyRange(*row) for row in self._aggregate(spark, bins).collect()]
 
-    def _ask(self, spark: SparkSession, aggregate: str) -> list:
-        return spark.read.jdbc(self.url, f"({aggregate}) answer", properties=self._properties()).collect()
+    def _aggregate(self, spark: SparkSession, query: str) -> DataFrame:
+        return spark.read.jdbc(self.url, f"({query}) answer", properties=self._properties())
 
     def _properties(self) -> dict[str, str]:
         # Derby keeps text as CLOB, which it cannot compare.

@@ -32,7 +32,7 @@ class Source:
     ``location`` is a path, or a table name in ``database``. ``columns`` are the source's own column names,
     for when they are not the dataset's; CSV, Parquet and database sources name theirs anyway. A source with
     a ``row_no`` column keeps it as its row order. Otherwise files are numbered as they stand, and a database
-    table by the unique integer column ``order_by``, which also lets it be read over several connections.
+    table by the unique integer column ``order_by``. Either column lets it be read over several connections.
     """
 
     dataset: str
@@ -77,10 +77,11 @@ class Source:
         return files.tokens_to_null(rows, self.null_tokens) if self.kind in ("csv", "xml") else rows
 
     def _read_table(self, spark: SparkSession) -> DataFrame:
-        rows = self.database.read(spark, self.location, split_by=self.order_by)
+        rows = self.database.read(spark, self.location)
         if ROW_NO in rows.columns:
-            return rows
+            return self.database.read(spark, self.location, split_by=ROW_NO)
         if self.order_by:
+            rows = self.database.read(spark, self.location, split_by=self.order_by)
             return rows.selectExpr(f"bigint({quoted(self.order_by)}) AS {ROW_NO}", "*")
         # A table has no order of its own; sorting a fixed copy by all columns at least gives the same each time.
         copy = materialize(rows, self.dataset)

@@ -1,13 +1,14 @@
 """Plain SQL (DuckDB dialect) that states what a query returns, over views named like the raw tables.
 
 Each statement is a file ``<package>/sql/<name>.sql`` next to the query's code, and the tests hold the query
-to it. A first line ``-- uses: a, b`` makes other statements available as tables.
+to it. A line ``-- uses: a, b`` makes other statements available as tables.
 """
 
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses:(.*)$", re.MULTILINE)
 
 
 def statement_files() -> dict[str, Path]:
@@ -24,8 +25,7 @@ def with_dependencies(text: str) -> str:
     files = statement_files()
 
     def used_by(body: str) -> Iterator[tuple[str, str]]:
-        first_line = body.lstrip().partition("\n")[0]
-        for name in first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else ():
+        for name in " ".join(_USES.findall(body)).replace(",", " ").split():
             dependency = files[name].read_text()
             yield from used_by(dependency)
             yield name, dependency

@@ -7,7 +7,7 @@ from martwright.operators import ROW_NO
 from martwright.operators.cleaning import ColumnTypes, clean
 from martwright.operators.dedup import first_copies, first_per_key, last_per_key
 from martwright.operators.validation import REPEATED_KEY, is_complete
-from martwright.plans.quality import judge
+from martwright.plans.quality import check_table
 
 
 def reject_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +35,8 @@ def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """All differing, complete rows of a repeated customer id, and which of them is kept."""
-    judged = judge(CUSTOMERS.read(spark, data_dir), CUSTOMERS)
-    return judged.where(f"reject_reason = '{REPEATED_KEY}'").drop("reject_reason")
+    checked = check_table(CUSTOMERS.read(spark, data_dir), CUSTOMERS)
+    return checked.where(f"reject_reason = '{REPEATED_KEY}'").drop("reject_reason")
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

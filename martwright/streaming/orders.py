@@ -14,7 +14,7 @@ from martwright.operators.joins import lookup
 from martwright.operators.profiling import stack
 from martwright.operators.validation import MISSING_VALUE, REPEATED_KEY, REPEATED_ROW
 from martwright.plans.facts import revenue_by_state, revenue_sums
-from martwright.plans.sales import sales_rows_of
+from martwright.plans.sales import for_orders, weighted_sales
 from martwright.plans.silver import Silver, to_silver
 from martwright.session import side_by_side
 from martwright.storage.scratch import materialized
@@ -92,7 +92,7 @@ class RevenueMart(StreamJob):
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(self._spark, to_silver(self._arrivals.firsts(batch))) as orders:
-            added = revenue_sums(sales_rows_of(orders, self._silver))
+            added = revenue_sums(weighted_sales(for_orders(self._silver, orders)))
             both = self._sums.read_or_empty(added).unionByName(added).groupBy("customer_state")
             sums = named(
                 total_orders="sum(total_orders)", total_revenue=total("total_revenue"), priced_rows="sum(priced_rows)"

@@ -6,7 +6,7 @@ import pytest
 
 from martwright.datasets import SELLERS
 from martwright.operators.validation import kept_rows, valid_rows, with_verdicts
-from martwright.plans.quality import judge
+from martwright.plans.quality import check_table
 from tests.support import assert_rows, frame, numbered, plan_of
 
 SCHEMA = "row_no bigint, id string, needed string, optional string"
@@ -15,19 +15,19 @@ SCHEMA = "row_no bigint, id string, needed string, optional string"
 def verdicts_one_by_one(rows: list[tuple], keyed: bool) -> list[tuple]:
     complete = {row[1:] for row in rows if None not in row[1:3]}
     key_uses = Counter(values[0] for values in complete)
-    seen_rows, seen_keys, judged = set(), set(), []
+    seen_rows, seen_keys, checked = set(), set(), []
     for row in rows:
         if row[1:] in seen_rows:
-            judged.append((*row, "duplicates", False))
+            checked.append((*row, "duplicates", False))
         elif row[1:] not in complete:
-            judged.append((*row, "nulls", False))
+            checked.append((*row, "nulls", False))
         elif keyed and key_uses[row[1]] > 1:
-            judged.append((*row, "duplicate_pk", row[1] not in seen_keys))
+            checked.append((*row, "duplicate_pk", row[1] not in seen_keys))
             seen_keys.add(row[1])
         else:
-            judged.append((*row, None, True))
+            checked.append((*row, None, True))
         seen_rows.add(row[1:])
-    return judged
+    return checked
 
 
 @pytest.mark.parametrize("key", ["id", None])
@@ -52,13 +52,20 @@ def test_not_a_number_counts_as_missing(spark):
 def test_absent_column_warns_and_extra_column_stays(spark, caplog):
     sellers = frame(spark, "row_no bigint, seller_id string, seller_city string, note string", [(1, "s", "c", "n")])
     with caplog.at_level(logging.WARNING):
-        assert_rows(kept_rows(judge(sellers, SELLERS)), [(1, "s", "c", "n")])
+        assert_rows(kept_rows(check_table(sellers, SELLERS)), [(1, "s", "c", "n")])
     assert "seller_zip_code_prefix, seller_state" in caplog.text
 
 
 def test_absent_key_column_fails(spark):
     with pytest.raises(ValueError, match="sellers lacks its key column seller_id"):
-        judge(frame(spark, "row_no bigint, seller_city string", []), SELLERS)
+        check_table(frame(spark, "row_no bigint, seller_city string", []), SELLERS)
+
+
+def test_whole_rows_are_compared_in_one_shuffle(spark):
+    rows = spark.range(100, numPartitions=4).selectExpr("id AS row_no", "nullif(id % 7, 0) AS id", "id % 2 AS other")
+    checked = with_verdicts(rows, ["id"], "id")
+    checked.collect()
+    assert "ReusedExchange" in plan_of(checked)
 
 
 def test_keys_are_reduced_before_the_shuffle(spark):
