@@ -1,11 +1,14 @@
-"""Audits of primary and foreign keys in the silver tables."""
+"""Audits of primary and foreign keys."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from martwright.datasets import DATASETS
+from martwright.datasets import DATASETS, Dataset
 from martwright.functions.expressions import named
 from martwright.operators import ROW_NO
 from martwright.operators.profiling import stack
+from martwright.operators.validation import is_complete
 from martwright.plans.silver import Silver
 
 # Referring table, its column, and the table that should have the same value in a column of that name.
@@ -34,6 +37,30 @@ def colliding_keys(silver: Silver) -> DataFrame:
     )
 
 
+def conflicting_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of each keyed table, how many keys came with differing values, of all that came in differing rows.
+
+    Validation keeps a key's first row, so this is where later corrections are being thrown away.
+    """
+    return stack(_conflicts(raw[name], dataset) for name, dataset in DATASETS.items() if dataset.key)
+
+
+def _conflicts(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    columns = [name for name in dataset.columns if name != dataset.key]
+    differs = {
+        name: f"count({name}) > 0 AND (count({name}) < count(*) OR min({name}) < max({name}))" for name in columns
+    }
+    return (
+        raw.where(is_complete(raw, dataset.required))
+        .groupBy(dataset.key)
+        .agg(*named(**differs))
+        .where(" OR ".join(columns))
+        .selectExpr("count(*) AS repeated_keys", *(f"count_if({name}) AS {name}" for name in columns))
+        .unpivot("repeated_keys", columns, "column_name", "conflicting_keys")
+        .selectExpr(f"'{dataset.name}' AS table_name", "column_name", "conflicting_keys", "repeated_keys")
+    )
+
+
 def keys_without_partner(silver: Silver) -> DataFrame:
     """Foreign key values that their table lacks, and how many rows get nulls or vanish in the sales table for each."""
     return stack(

@@ -35,6 +35,11 @@ def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.colliding_keys(open_silver(spark, data_dir))
 
 
+def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which the rows of a repeated key disagree, and so what keeping the first row discards."""
+    return keys.conflicting_keys({name: dataset.read(spark, data_dir) for name, dataset in DATASETS.items()})
+
+
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign key values that have no partner after cleaning."""
     return keys.keys_without_partner(open_silver(spark, data_dir))
@@ -45,6 +50,11 @@ def fan_out_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.multiplied_orders(open_silver(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The way from the item amounts that were delivered to the total revenue that is published, step by step."""
+    return orders.item_amounts_by_step(ORDER_ITEMS.read(spark, data_dir), open_silver(spark, data_dir))
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each order was billed, against what was paid."""
     return orders.billed_against_paid(open_silver(spark, data_dir))

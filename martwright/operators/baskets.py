@@ -1,7 +1,7 @@
 """Items that occur together, from a stored table of distinct ``(basket, item)`` memberships.
 
-A basket of a million items holds half a trillion pairs, so no result here is found by listing the pairs
-of every basket. All results are exact, for baskets of any size.
+A basket of a million items holds half a trillion pairs, so an item's largest baskets are counted without
+being paired, and PageRank needs no pairs at all. All results are exact, for baskets of any size.
 """
 
 from pyspark.sql import DataFrame

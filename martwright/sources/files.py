@@ -34,7 +34,10 @@ def _with_columns(names: Sequence[str], declared: StructType) -> StructType:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """CSV files that share a header, which says which columns they have and in what order."""
+    """CSV files that share a header, which says which columns they have and in what order.
+
+    A record with too many or too few fields fails the read; ``mode="PERMISSIVE"`` cuts or pads it instead.
+    """
     options = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST", **options}
     header = spark.read.options(**options).csv(path).columns
     if not header:
