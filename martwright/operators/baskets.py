@@ -65,18 +65,32 @@ def centrality(members: DataFrame, iterations: int, damping: float = 0.85) -> Da
 
 
 def _neighbour_counts(members: DataFrame) -> DataFrame:
-    """An item's largest large basket counts by its size; only partners from elsewhere are listed."""
-    marked = _with_held_back(members, 1).selectExpr("basket", "size", "item", "get(held, 0) AS held")
-    in_held = marked.where("basket = held").selectExpr("item", "size - 1 AS neighbours")
-    elsewhere = (
-        _meetings(marked.where("NOT basket <=> held"), members.selectExpr("basket", "size", "item AS partner"))
-        .where("item != partner")
-        .select("item", "partner", "held")
-        .distinct()
-        .join(_large(members).selectExpr("basket AS held", "item AS partner"), ["held", "partner"], "anti")
-        .selectExpr("item", "1 AS neighbours")
-    )
-    return in_held.unionByName(elsewhere).groupBy("item").agg(*named(neighbour_count="sum(neighbours)"))
+    """The items of an item's two largest large baskets are only counted; partners from elsewhere are listed."""
+    marked = materialize(_with_held_back(members, 2), "held-baskets")
+    in_held = marked.where("array_contains(held, basket)").groupBy("item", "held").agg(*named(places="sum(size)"))
+    in_held = lookup(in_held, _overlaps(marked), "held", spread_by=["item"], like=_large(marked))
+
+    partners = members.selectExpr("basket", "size", "item AS partner")
+    met = _meetings(marked.where("NOT array_contains(held, basket)"), partners).where("item != partner")
+    elsewhere = met.selectExpr("item", "partner", "get(held, 0) AS one", "get(held, 1) AS other").distinct()
+    for held in ("one", "other"):
+        counted = _large(members).selectExpr(f"basket AS {held}", "item AS partner")
+        elsewhere = elsewhere.join(counted, [held, "partner"], "anti")
+
+    counts = in_held.selectExpr("item", "places - coalesce(overlap, 0) - 1 AS neighbours")
+    counts = counts.unionByName(elsewhere.selectExpr("item", "1 AS neighbours"))
+    return counts.groupBy("item").agg(*named(neighbour_count="sum(neighbours)"))
+
+
+def _overlaps(marked: DataFrame) -> DataFrame:
+    """For each two baskets that are ``held`` together, the items in both: the smaller looked up in the larger."""
+    by_size = "sort_array(collect_set(struct(size, basket))).basket"
+    twos = marked.where("size(held) = 2 AND array_contains(held, basket)").groupBy("held").agg(*named(two=by_size))
+    large = _large(marked).select("basket", "item")
+    twos = twos.selectExpr("held", "two[0] AS basket", "two[1] AS larger")
+    in_smaller = lookup(large, twos, "basket", "inner", spread_by=["item"], like=large)
+    in_both = in_smaller.join(large.toDF("larger", "item"), ["larger", "item"], "semi")
+    return in_both.groupBy("held").agg(*named(overlap="count(*)"))
 
 
 def _page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:

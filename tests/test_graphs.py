@@ -48,6 +48,13 @@ def test_a_giant_basket_is_never_paired(spark):
     assert_rows(frequent_pairs(giant.union(small), 3).groupBy("shared").count(), [(3, 100_000)])
 
 
+def test_neighbours_in_two_overlapping_giant_baskets_are_counted_not_listed(spark):
+    one = spark.range(0, 100_000).selectExpr("-1L AS basket", "id AS item")
+    other = spark.range(40_000, 120_000).selectExpr("-2L AS basket", "id AS item")
+    counts = centrality(one.union(other), iterations=0).groupBy("neighbour_count").count()
+    assert_rows(counts, [(99_999, 40_000), (119_999, 60_000), (79_999, 20_000)])
+
+
 def test_centrality_equals_page_rank_over_explicit_links(spark, baskets):
     links = defaultdict(dict)
     for (a, b), weight in shared_baskets(baskets).items():
