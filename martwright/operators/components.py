@@ -1,8 +1,9 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised local contraction (Łącki, Mirrokni and Włodarczyk 2018).
 
-In each pass every node joins the neighbour with the lowest hash, and edges inside the merged nodes
-disappear. The graph shrinks by a constant factor per pass whatever its shape, so a chain of a million
-nodes takes a few dozen ever smaller passes where spreading labels would take a million full ones.
+In each pass every node joins the node with the lowest hash within two steps, and edges inside the merged
+nodes disappear. A star of any size takes one pass. The graph shrinks by a constant factor per pass whatever
+its shape, so a chain of a million nodes takes a dozen ever smaller passes where spreading labels would take
+a million full ones.
 """
 
 from itertools import count
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not remaining.row_count:
             break
         graph = remaining.read(spark)
-        merges.append(materialize(_lowest_neighbours(graph, seed), "merges"))
+        merges.append(materialize(_lowest_within_two_steps(graph, seed), "merges"))
         remaining = write_scratch(_contracted(graph, merges[-1]), "edges")
 
     # Later passes merged what earlier ones made, so the merges are followed from the last, the smallest.
@@ -48,6 +49,15 @@ def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
     return chosen.selectExpr("end AS node", "merged")
 
 
+def _lowest_within_two_steps(graph: DataFrame, seed: int) -> DataFrame:
+    arcs = graph.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
+    nearest = _lowest_neighbours(graph, seed)
+    # What is one step from a node is also one step from, or is, one of its neighbours.
+    offers = lookup(arcs, nearest, "node", "inner", spread_by=["other"], like=arcs)
+    chosen = offers.groupBy("other").agg(*named(merged=f"min_by(merged, xxhash64({seed}, merged))"))
+    return chosen.selectExpr("other AS node", "merged")
+
+
 def _contracted(graph: DataFrame, merges: DataFrame) -> DataFrame:
     moved = graph
     for end in ("node", "other"):
