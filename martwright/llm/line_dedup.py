@@ -13,22 +13,25 @@ Everything here is built from Spark's own functions.
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.expressions import named
-from martwright.llm.runtime import Store, Stored, keep, workspace
+from martwright.llm.runtime import Store, keep, workspace
 
 # Words are counted in this many hash buckets, so the table of rarities is one megabyte for any corpus.
 RARITY_BUCKETS = 1 << 20
 
-# A word that this many lines are indexed under is crowded, and they first try this many of its earliest lines.
-CROWD = 48
+# A word is crowded if this many lines of one size are indexed under it, as in a group of near copies. Its lines
+# first try this many of the earliest.
+CROWD = 32
 EARLIEST_TRIED = 4
 
 _POSITION = ["doc_id", "line_no"]
-_OTHER_POSITION = ["other_doc_id", "other_line_no"]
+_SHAPE = ["n_words", "low_bits", "high_bits"]
 _IS_LATER = "(doc_id > other_doc_id OR doc_id = other_doc_id AND line_no > other_line_no)"
+_IS_LONGER = "(n_words > other_n_words OR n_words = other_n_words AND line_id > other_line_id)"
 
 # The upper half of a line number tells apart different texts under one id; the lower half counts the lines.
 _FIRST_LINE_NO = "shiftleft(bigint(hash(text)), 32)"
@@ -54,22 +57,22 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, *, drop_em
 
     with workspace(documents.sparkSession, "line-dedup") as store:
         lines = _distinct_lines(texts, similarity, store)
-        probes = _entries(lines, "size(prefix)")
-        indexed = _entries(lines, _prefix_length(2 * similarity / (1 + similarity)))
+        probes = _entries(lines, "size(prefix)", similarity)
+        indexed = _entries(lines, _prefix_length(2 * similarity / (1 + similarity)), similarity)
         crowded_words = store(_crowded_words(indexed)).as_keys()
         crowds = store(probes.join(crowded_words, "word", "semi")).rows
 
         with_earliest = _candidates(crowds, _earliest(crowds), _IS_LATER, similarity)
-        matched_early = _verified(with_earliest, texts, similarity, store).as_keys()
+        matched_early = store(_matches(_with_texts(with_earliest, lines, texts, store), similarity)).as_keys()
 
-        is_longer = f"n_words > other_n_words OR n_words = other_n_words AND {_IS_LATER}"
         sparse = [entries.join(crowded_words, "word", "anti") for entries in (probes, indexed)]
-        remaining = _candidates(*sparse, is_longer, similarity).unionByName(
-            _candidates(crowds.join(matched_early, _POSITION, "anti"), crowds, _IS_LATER, similarity)
+        remaining = _candidates(*sparse, _IS_LONGER, similarity).union(
+            _candidates(crowds.join(matched_early, "line_id", "anti"), crowds, _IS_LATER, similarity)
         )
-        matched_late = _verified(remaining.join(matched_early, _POSITION, "anti"), texts, similarity, store).as_keys()
+        undecided = _with_texts(remaining, lines, texts, store).join(matched_early, "line_id", "anti")
+        matched_late = store(_matches(undecided, similarity)).as_keys()
 
-        originals = lines.join(matched_early, _POSITION, "anti").join(matched_late, _POSITION, "anti")
+        originals = lines.join(matched_early, "line_id", "anti").join(matched_late, "line_id", "anti")
         by_text = originals.groupBy("doc_id", F.expr("line_no & shiftleft(-1L, 32) AS first_line_no"))
         staying = keep(by_text.agg(*named(places="collect_list(int(line_no & 2147483647))")), "staying-lines")
     return _shortened(documents, staying.rows, drop_emptied)
@@ -79,8 +82,8 @@ def _words(line: str) -> str:
     spaced = f"lower({line})"
     for white_space in (r"\t", r"\u000B", r"\u000C", r"\r"):
         spaced = f"replace({spaced}, '{white_space}', ' ')"
-    # Splitting at one character takes half the time of a pattern. The set difference also drops repeats.
-    return f"array_except(split({spaced}, ' '), array(''))"
+    # Splitting at one character takes half the time of a pattern, but leaves empty words between two spaces.
+    return f"split({spaced}, ' ')"
 
 
 def _numbered_lines(texts: DataFrame) -> DataFrame:
@@ -90,34 +93,34 @@ def _numbered_lines(texts: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(texts: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
-    """The first line with each set of words: its position, size, rarest words and parity bitmap.
+    """The first copy of each line: a ``line_id``, its position, size, rarest words and parity bitmap.
 
-    A word is its 32-bit hash behind its rarity. Words whose hashes collide stay separate entries of a line, so
-    a collision can only add a candidate.
+    In a prefix, a word is its rarity followed by 32 bits of its hash. Words that agree in those stay separate
+    entries of a line, so that can only add a candidate.
     """
-    with workspace(texts.sparkSession, "line-words") as store_briefly:
-        hashed = f"transform({_words('line')}, word -> hash(word)) AS hashes"
-        lines = store_briefly(_numbered_lines(texts).where(r"line RLIKE r'\S'").selectExpr(*_POSITION, hashed)).rows
-
-        rarity = f"bigint(rarities[word & {RARITY_BUCKETS - 1}])"
+    hashes = f"array_distinct(array_remove(transform({_words('line')}, word -> xxhash64(word)), xxhash64('')))"
+    worded = _numbered_lines(texts).where(r"line RLIKE r'\S'")
+    lines = worded.selectExpr(*_POSITION, "xxhash64(line) AS fingerprint", f"{hashes} AS hashes")
+    # These arrays are read twice and cost more to encode as Parquet than a lost part of them costs to make again.
+    lines.persist(StorageLevel.DISK_ONLY)
+    try:
+        rarity = f"bigint(rarities[int(word & {RARITY_BUCKETS - 1})])"
         # Spark sorts an array much faster when it knows that no element is null.
-        ranked = f"coalesce(shiftleft({rarity}, 32) + word, 0L)"
+        ranked = f"coalesce(shiftleft({rarity}, 32) | shiftrightunsigned(word, 32), 0L)"
+        flipped = "bits ^ shiftleft(1L, int(word & 63))"
         described = lines.withColumn("rarities", _rarities(lines)).selectExpr(
             *_POSITION,
+            "fingerprint",
             "size(hashes) AS n_words",
             f"sort_array(transform(hashes, word -> {ranked})) AS words",
-            "aggregate(hashes, 0L, (bits, word) -> bits ^ shiftleft(1L, word)) AS all_bits",
-            "aggregate(hashes, 0L, (bits, word) -> if(word < 0, bits ^ shiftleft(1L, word), bits)) AS low_bits",
-        )
-        equal_sets = described.groupBy(
-            F.expr("xxhash64(words) AS fingerprint"),
-            F.expr(f"slice(words, 1, {_prefix_length(similarity)}) AS prefix"),
-            "n_words",
-            "low_bits",
-            F.expr("all_bits ^ low_bits AS high_bits"),
+            f"aggregate(hashes, 0L, (bits, word) -> if(word < 0, {flipped}, bits)) AS low_bits",
+            f"aggregate(hashes, 0L, (bits, word) -> if(word < 0, bits, {flipped})) AS high_bits",
         )
-        first = equal_sets.agg(*named(first="min(struct(doc_id, line_no))"))
-        return store(first.select("first.*", "n_words", "low_bits", "high_bits", "prefix")).rows
+        prefix = F.expr(f"slice(words, 1, {_prefix_length(similarity)}) AS prefix")
+        first = described.groupBy("fingerprint", *_SHAPE, prefix).agg(*named(first="min(struct(doc_id, line_no))"))
+        return store(first.selectExpr("monotonically_increasing_id() AS line_id", "first.*", *_SHAPE, "prefix")).rows
+    finally:
+        lines.unpersist(blocking=True)
 
 
 def _rarities(lines: DataFrame) -> Column:
@@ -138,16 +141,21 @@ def _prefix_length(shared: Fraction) -> str:
     return f"int(n_words + 1 - (n_words * {shared.numerator}L + {shared.denominator - 1}) DIV {shared.denominator})"
 
 
-def _entries(lines: DataFrame, prefix_length: str) -> DataFrame:
-    """A row for each of a line's first words, with the number of words from that one on."""
-    columns = (*_POSITION, "n_words", "low_bits", "high_bits")
+def _entries(lines: DataFrame, prefix_length: str, similarity: Fraction) -> DataFrame:
+    """A row for each of a line's first words, with the size of the longest line that could first meet it there.
+
+    At the first word that is the length filter, and further on the positional filter.
+    """
+    columns = (*_POSITION, "line_id", *_SHAPE)
     words = lines.selectExpr(*columns, f"posexplode(slice(prefix, 1, {prefix_length})) AS (place, word)")
-    return words.selectExpr("word", *columns, "n_words - place AS n_left")
+    low, high = similarity.numerator, similarity.denominator
+    return words.selectExpr("word", *columns, f"(n_words * {high}L - place * {high + low}L) DIV {low} AS longest_match")
 
 
 def _crowded_words(indexed: DataFrame) -> DataFrame:
-    common = indexed.where(f"word >= shiftleft(bigint({_rarity(str(CROWD))}), 32) - shiftleft(1L, 31)")
-    return common.groupBy("word").agg(*named(lines="count(*)")).where(f"lines >= {CROWD}").select("word")
+    common = indexed.where(f"shiftright(word, 32) >= {_rarity(str(CROWD))}")
+    sizes = common.groupBy("word", "n_words").agg(*named(lines="count(*)"))
+    return sizes.where(f"lines >= {CROWD}").select("word").distinct()
 
 
 def _earliest(entries: DataFrame) -> DataFrame:
@@ -158,39 +166,40 @@ def _earliest(entries: DataFrame) -> DataFrame:
 
 
 def _candidates(entries: DataFrame, others: DataFrame, direction: str, similarity: Fraction) -> DataFrame:
-    """The positions, later line first, of the lines that meet on a word and pass all filters."""
-    low, high = f"{similarity.numerator}L", f"{similarity.denominator}L"
-    both = "(bigint(n_words) + other_n_words)"
-    by_length = f"least(n_words, other_n_words) * {high} >= greatest(n_words, other_n_words) * {low}"
-    by_position = f"least(n_left, other_n_left) * ({high} + {low}) >= {both} * {low}"
+    """The ids of the lines that meet on a word and pass all filters."""
+    low, high = similarity.numerator, similarity.denominator
+    by_size = "n_words <= other_longest_match AND other_n_words <= longest_match"
     # Each word that only one of the lines has flips one bit.
     flipped = "(bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits))"
-    by_bitmap = f"{flipped} * ({high} + {low}) <= {both} * ({high} - {low})"
+    by_bitmap = f"{flipped} * {high + low}L <= (bigint(n_words) + other_n_words) * {high - low}L"
+    pairs = entries.join(_as_other(others), F.expr("word = other_word"))
+    return pairs.where(f"{by_size} AND {direction} AND {by_bitmap}").select("line_id", "other_line_id")
 
-    others = others.withColumnsRenamed({name: f"other_{name}" for name in others.drop("word").columns})
-    pairs = entries.join(others, "word").where(f"{by_length} AND {by_position} AND {by_bitmap} AND ({direction})")
-    return pairs.selectExpr(
-        *(f"if({_IS_LATER}, {name}, other_{name}) AS {name}" for name in _POSITION),
-        *(f"if({_IS_LATER}, other_{name}, {name}) AS other_{name}" for name in _POSITION),
-    )
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, similarity: Fraction, store: Store) -> Stored:
-    """The positions of the later lines whose words do reach the threshold with those of a candidate."""
+def _with_texts(candidates: DataFrame, lines: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """Each distinct pair as the ``line_id`` of its later line, and the text of both."""
     pairs = store(candidates.distinct())
-    if not pairs.count:
-        return Stored(pairs.rows.select(*_POSITION), 0)
-    wanted = store(pairs.rows.select(*_POSITION).union(pairs.rows.select(*_OTHER_POSITION)).distinct()).as_keys()
-    holders = texts.join(wanted.select("doc_id"), "doc_id", "semi")
-    lines = store(_numbered_lines(holders).join(wanted, _POSITION, "semi").distinct()).rows
-
-    compared = pairs.rows.join(lines.toDF(*_OTHER_POSITION, "other_line"), _OTHER_POSITION).join(lines, _POSITION)
-    words = compared.selectExpr(*_POSITION, f"{_words('line')} AS ours", f"{_words('other_line')} AS theirs")
+    ends = pairs.as_keys().selectExpr("explode(array(line_id, other_line_id)) AS line_id")
+    wanted = store(lines.select("line_id", *_POSITION).join(ends, "line_id", "semi")).as_keys()
+    holders = texts.join(wanted.select("doc_id"), "doc_id", "semi").where(F.lit(pairs.count > 0))
+    worded = store(_numbered_lines(holders).join(wanted, _POSITION).distinct()).rows
+    both = pairs.rows.join(_as_other(worded), "other_line_id").join(worded, "line_id")
+    return both.selectExpr(f"if({_IS_LATER}, line_id, other_line_id) AS line_id", "line", "other_line")
+
+
+def _matches(pairs: DataFrame, similarity: Fraction) -> DataFrame:
+    """The ids of the lines whose words do reach the threshold in one of their pairs."""
+    sets = (f"array_except({_words(line)}, array('')) AS {line}_words" for line in ("line", "other_line"))
     reaches = (
-        f"size(array_intersect(ours, theirs)) * {similarity.numerator + similarity.denominator}L"
-        f" >= (bigint(size(ours)) + size(theirs)) * {similarity.numerator}L"
+        f"size(array_intersect(line_words, other_line_words)) * {similarity.numerator + similarity.denominator}L"
+        f" >= (bigint(size(line_words)) + size(other_line_words)) * {similarity.numerator}L"
     )
-    return store(words.groupBy(*_POSITION).agg(*named(match=f"bool_or({reaches})")).where("match").drop("match"))
+    judged = pairs.selectExpr("line_id", *sets).groupBy("line_id").agg(*named(match=f"bool_or({reaches})"))
+    return judged.where("match").drop("match")
 
 
 def _shortened(documents: DataFrame, staying: DataFrame, drop_emptied: bool) -> DataFrame:
