@@ -1,7 +1,9 @@
 """Whole tables in and out of a relational database, over several JDBC connections."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Mapping, Sequence
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -11,7 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from martwright.functions.expressions import quoted
 from martwright.session import runs_on_one_machine
-from martwright.storage.scratch import scratch_folder, shared_folder
+from martwright.storage.scratch import materialized, scratch_folder, shared_folder
 
 LOAD_ATTEMPTS = 3
 HISTOGRAM_BINS = 1024
@@ -54,6 +56,29 @@ class Database:
         ]
         return spark.read.jdbc(self.url, table, predicates=parts, properties=self._properties())
 
+    def read_scattered(self, spark: SparkSession, table: str, split_by: Sequence[str]) -> DataFrame:
+        """The whole table over all connections, for tables without an integer key.
+
+        Rows are dealt out by the last character or digit of each of the columns ``split_by``, at most three.
+        """
+        whole = self.read(spark, table)
+        types = dict(whole.dtypes)
+        ends = [self._last_character(self._quoted(name), types[name]) for name in split_by[:3]]
+        tag = f"CONCAT({', '.join(ends)})" if self._is("mysql", "mariadb") else " || ".join(ends)
+        counts = self._aggregate(spark, f"SELECT t, COUNT(*) AS n FROM (SELECT {tag} AS t FROM {table}) x GROUP BY t")
+        # Only letters and digits are named in a condition. Rows with other ends are read together.
+        plain = counts.toDF("tag", "n").where(r"tag RLIKE r'\A[0-9A-Za-z]+\z'").collect()
+        shares = [[0, []] for _ in range(min(self.connections, len(plain)))]
+        for value, count in sorted(plain, key=lambda row: -row.n):
+            lightest = min(shares)
+            lightest[0] += count
+            lightest[1].append(f"'{value}'")
+        if len(shares) < 2:
+            return whole
+        _, *lists = (", ".join(values) for _, values in sorted(shares))
+        parts = [f"{tag} NOT IN ({', '.join(lists)})", *(f"{tag} IN ({values})" for values in lists)]
+        return spark.read.jdbc(self.url, table, predicates=parts, properties=self._properties())
+
     def replace(self, rows: DataFrame, table: str, row_count: int | None = None) -> None:
         """Create the table from these rows in place of any older one. Pass ``row_count`` if it is known.
 
@@ -72,6 +97,24 @@ class Database:
         """Add rows to the table, creating it if it is absent."""
         self._write(rows, table, "append")
 
+    def append_absent(self, rows: DataFrame, table: str, key: str) -> None:
+        """Add the rows whose integer ``key`` the table lacks, all or none, so that repeating it adds nothing.
+
+        They are loaded into a staging table of their own, counted, and copied by one statement. The table takes
+        one writer at a time.
+        """
+        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+        self.append(rows.where("false"), table)
+        known = self.read(spark, table, split_by=key).select(key)
+        columns = ", ".join(map(self._quoted, rows.columns))
+        with materialized(spark, rows.join(known, key, "anti")) as absent:
+            self.append(absent.where("false"), staging)
+            try:
+                self.replace(absent, staging)
+                self._execute(spark, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            finally:
+                self._execute(spark, f"DROP TABLE {staging}")
+
     def row_count(self, spark: SparkSession, table: str) -> DataFrame:
         """The table's ``row_count``, counted by the database."""
         return self._aggregate(spark, f"SELECT COUNT(*) AS n FROM {table}").toDF("n").selectExpr(
@@ -125,6 +168,22 @@ class Database:
         bins = f"SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n FROM ({binned}) b GROUP BY bin_no"
         return [KeyRange(*row) for row in self._aggregate(spark, bins).collect()]
 
+    def _last_character(self, column: str, kind: str) -> str:
+        if kind == "string":
+            last = f"CASE WHEN LENGTH({column}) > 0 THEN CAST(SUBSTR({column}, LENGTH({column})) AS CHAR(1)) END"
+        else:
+            last = f"CAST(ABS(MOD({column}, 10)) AS CHAR(1))"
+        return f"COALESCE({last}, '0')"
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        """Run a statement once. A Spark task might run it twice."""
+        java = spark._jvm.java
+        settings = java.util.Properties()
+        for name, value in self.options.items():
+            settings.setProperty(name, str(value))
+        with closing(java.sql.DriverManager.getConnection(self.url, settings)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def _aggregate(self, spark: SparkSession, query: str) -> DataFrame:
         return spark.read.jdbc(self.url, f"({query}) answer", properties=self._properties())
 
@@ -151,6 +210,7 @@ def embedded_database(spark: SparkSession) -> Database:
 
 
 def configured_database(spark: SparkSession, role: str) -> Database:
-    """The database named by the setting ``spark.martwright.<role>.url``, or else a new embedded one."""
-    url = spark.conf.get(f"spark.martwright.{role}.url", None)
-    return Database(url) if url else embedded_database(spark)
+    """The database of the settings ``spark.martwright.<role>.url`` and ``.connections``, or a new embedded one."""
+    url, connections = (spark.conf.get(f"spark.martwright.{role}.{name}", None) for name in ("url", "connections"))
+    database = Database(url) if url else embedded_database(spark)
+    return replace(database, connections=int(connections or database.connections))

@@ -42,7 +42,7 @@ def _standard_names(names: str) -> str:
     return f"transform({names}, name -> {to_standard_name('name')})"
 
 
-def _then(rows: DataFrame, expression: str, name: str) -> DataFrame:
+def computed_once(rows: DataFrame, expression: str, name: str) -> DataFrame:
     """Add a column that is computed once per row.
 
     Catalyst would copy a plain projection into the filters and lambdas that use it, and so parse the
@@ -51,16 +51,20 @@ def _then(rows: DataFrame, expression: str, name: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
+def without_byte_order_mark(text: str) -> str:
+    return f"if(startswith({text}, {_BYTE_ORDER_MARK}), substring({text}, 2), {text})"
+
+
 def _parse_csv(files: DataFrame, text: str, null_tokens: Sequence[str]) -> tuple[DataFrame, str]:
     """A header, then records. Malformed: no header, an unclosed quote or a record longer than the header."""
-    unmarked = f"if(startswith({text}, {_BYTE_ORDER_MARK}), substring({text}, 2), {text})"
     lines = f"array_remove(regexp_extract_all(_csv, {_NEXT_CSV_RECORD}), '')"
     unquoted = """if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
     fields = f"transform(regexp_extract_all(line || ',', {_NEXT_CSV_FIELD}), field -> {unquoted})"
 
-    files = _then(files, f"{unmarked} || '\\n'", "_csv")
-    files = _then(files, f"if(_csv RLIKE {_CSV_DOCUMENT}, transform({lines}, line -> {fields}), NULL)", "_lines")
-    files = _then(files, _standard_names("get(_lines, 0)"), "_header")
+    files = computed_once(files, f"{without_byte_order_mark(text)} || '\\n'", "_csv")
+    split_lines = f"transform({lines}, line -> {fields})"
+    files = computed_once(files, f"if(_csv RLIKE {_CSV_DOCUMENT}, {split_lines}, NULL)", "_lines")
+    files = computed_once(files, _standard_names("get(_lines, 0)"), "_header")
 
     values = f"transform(line, value -> {null_if_token('value', null_tokens)})"
     records = f"transform(slice(_lines, 2, size(_lines)), (line, i) -> {_record('i + 1', '_header', values)})"
@@ -72,7 +76,7 @@ def _whole_json(text: str, opening: str, shape: str, end_mark: str) -> str:
     """The document followed by an end mark, since ``from_json`` ignores whatever trails a value."""
     opens = literal(rf"\A\s*+\{opening}")
     marked = f"'[' || {text} || ',{end_mark}]'"
-    return f"from_json(if({text} RLIKE {opens}, {marked}, NULL), 'array<{shape}>', {_STRICT_JSON})"
+    return f"from_json(if(({text}) RLIKE {opens}, {marked}, NULL), 'array<{shape}>', {_STRICT_JSON})"
 
 
 def _parse_json(files: DataFrame, text: str, null_tokens: Sequence[str]) -> tuple[DataFrame, str]:
@@ -82,36 +86,50 @@ def _parse_json(files: DataFrame, text: str, null_tokens: Sequence[str]) -> tupl
     return files, f"coalesce({of_records}, {of_columns})"
 
 
-def _parse_json_records(files: DataFrame, text: str) -> tuple[DataFrame, str]:
-    files = _then(files, _whole_json(text, "[", "array<map<string,string>>", f'[{{"{_END_MARK}":""}}]'), "_array")
+def json_array(files: DataFrame, text: str) -> tuple[DataFrame, str]:
+    """The records of an array of them, as maps of text; null if the text is anything else."""
+    end_mark = f'[{{"{_END_MARK}":""}}]'
+    files = computed_once(files, _whole_json(text, "[", "array<map<string,string>>", end_mark), "_array")
     well_formed = (
         f"size(_array) = 2 AND get(_array[1], 0)['{_END_MARK}'] IS NOT NULL"
         " AND forall(_array[0], record -> record IS NOT NULL)"
     )
-    record = _record("i + 1", _standard_names("map_keys(record)"), "map_values(record)")
-    column_names = "array_distinct(flatten(transform(_array[0], record -> map_keys(record))))"
-    records = f"transform(_array[0], (record, i) -> {record})"
-    return files, f"if({well_formed}, {_document(column_names, records)}, NULL)"
+    return computed_once(files, f"if({well_formed}, _array[0], NULL)", "_records"), "_records"
 
 
-def _parse_json_columns(files: DataFrame, text: str) -> tuple[DataFrame, str]:
-    """Each column maps row labels to values. Sorting all cells by label makes each record one run of cells."""
-    files = _then(files, _whole_json(text, "{", "map<string,map<string,string>>", f'{{"{_END_MARK}":{{}}}}'), "_object")
+def json_columns(files: DataFrame, text: str) -> tuple[DataFrame, str]:
+    """An object of columns, each a map from row labels to text; null if the text is anything else."""
+    end_mark = f'{{"{_END_MARK}":{{}}}}'
+    files = computed_once(files, _whole_json(text, "{", "map<string,map<string,string>>", end_mark), "_object")
     well_formed = (
         f"size(_object) = 2 AND _object[1]['{_END_MARK}'] IS NOT NULL AND forall(map_values(_object[0]),"
         f" cells -> cells IS NOT NULL AND forall(map_keys(cells), label -> label RLIKE {_ROW_LABEL}))"
     )
+    return computed_once(files, f"if({well_formed}, _object[0], NULL)", "_columns"), "_columns"
+
+
+def _parse_json_records(files: DataFrame, text: str) -> tuple[DataFrame, str]:
+    files, maps = json_array(files, text)
+    record = _record("i + 1", _standard_names("map_keys(record)"), "map_values(record)")
+    column_names = f"array_distinct(flatten(transform({maps}, record -> map_keys(record))))"
+    records = f"transform({maps}, (record, i) -> {record})"
+    return files, f"if({maps} IS NOT NULL, {_document(column_names, records)}, NULL)"
+
+
+def _parse_json_columns(files: DataFrame, text: str) -> tuple[DataFrame, str]:
+    """Each column maps row labels to values. Sorting all cells by label makes each record one run of cells."""
+    files, columns = json_columns(files, text)
     cell = "named_struct('label', bigint(cell.key), 'column_no', i, 'name', entry.key, 'value', cell.value)"
-    cells = f"transform(map_entries(_object[0]), (entry, i) -> transform(map_entries(entry.value), cell -> {cell}))"
-    files = _then(files, f"if({well_formed}, sort_array(flatten({cells})), NULL)", "_cells")
+    cells = f"transform(map_entries({columns}), (entry, i) -> transform(map_entries(entry.value), cell -> {cell}))"
+    files = computed_once(files, f"sort_array(flatten({cells}))", "_cells")
     run_start = "if(cell.label <=> get(_cells, i - 1).label, NULL, i)"
-    files = _then(files, f"array_compact(transform(_cells, (cell, i) -> {run_start}))", "_starts")
+    files = computed_once(files, f"array_compact(transform(_cells, (cell, i) -> {run_start}))", "_starts")
 
     # Taken cell by cell, because slice copies the whole array for every run.
     run_end = "coalesce(get(_starts, i + 1), size(_cells)) - 1"
     runs = f"transform(_starts, (start, i) -> transform(sequence(start, {run_end}), at -> _cells[at]))"
     records = f"transform({runs}, run -> {_record('run[0].label + 1', _standard_names('run.name'), 'run.value')})"
-    return files, f"if(_cells IS NOT NULL, {_document('map_keys(_object[0])', records)}, NULL)"
+    return files, f"if(_cells IS NOT NULL, {_document(f'map_keys({columns})', records)}, NULL)"
 
 
 def _parse_xml(files: DataFrame, text: str, null_tokens: Sequence[str]) -> tuple[DataFrame, str]:
@@ -152,7 +170,7 @@ def parse_documents(
     for name in formats:
         parsed, document = _PARSERS[name](parsed, f"if(file_format = '{name}', content, NULL)", null_tokens)
         documents.append(document)
-    return _then(parsed, f"coalesce({', '.join(documents)})", "_document").selectExpr(
+    return computed_once(parsed, f"coalesce({', '.join(documents)})", "_document").selectExpr(
         *map(quoted, files.columns),
         f"""CASE
             WHEN _document IS NOT NULL THEN 'ok'

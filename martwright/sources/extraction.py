@@ -29,8 +29,8 @@ class SourceError(RuntimeError):
 class Source:
     """Where a dataset comes from.
 
-    ``location`` is a path, or a table name in ``database``. ``columns`` are the source's own column names,
-    for when they are not the dataset's; CSV, Parquet and database sources name theirs anyway. A source with
+    ``location`` is a path, or a table name in ``database``. Every source is read with the columns it has;
+    ``columns`` stand in for the dataset's as those to put first, and to give a source without records. A source with
     a ``row_no`` column keeps it as its row order. Otherwise files are numbered as they stand, and a database
     table by the unique integer column ``order_by``. Either column lets it be read over several connections.
     """

@@ -1,30 +1,78 @@
-"""Tables from CSV, JSON, XML and Parquet files, read with declared types and in their source order.
+"""Tables from CSV, JSON, XML and Parquet files, with the columns that they really have and in their source order.
 
-Text is returned exactly as it stands in the files. ``options`` go to Spark's reader and override the
-defaults. A file read with ``multiLine`` cannot be split, so deliver large sources as many files, or pass
-``multiLine=false`` for JSON Lines and for CSV without line breaks inside values.
+Text is returned exactly as it stands in the files. A file that is empty, cut off or of another shape than its
+format allows fails the read; it never yields fewer rows. JSON Lines, Parquet, and CSV read with
+``multiLine=false`` are split between tasks. Any other file is scanned by one task, and if it is large its rows
+are dealt out to many straight after.
 """
 
-from collections.abc import Sequence
+import json
+import math
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from io import BytesIO
+from itertools import batched
+from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from martwright.functions.expressions import quoted
-from martwright.functions.text import null_if_token, standard_name
+from martwright.functions.expressions import column_list, literal, named, quoted
+from martwright.functions.text import null_if_token
 from martwright.operators import ROW_NO
 from martwright.operators.joins import lookup
 from martwright.operators.windows import running_sum, with_figures
 from martwright.session import byte_setting
-from martwright.sources.documents import parse_documents, record_rows
+from martwright.sources.documents import json_array, json_columns, without_byte_order_mark
+from martwright.storage.folders import Folder
 from martwright.storage.scratch import materialize
 
+# More field names than this are not columns but data, and the read fails.
+MAX_COLUMNS = 10_000
+
 # Where a row stands in its source. Every reader returns these columns, and with_row_numbers uses them up.
-_PLACE = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _split_start")
+_PLACE = ("_file", "_split_start", "_place")
+_SPLIT = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _split_start")
 
 # monotonically_increasing_id counts the rows of one task in its lowest 33 bits.
 _ROWS_PER_TASK = 2**33
+_SCAN_PLACE = (*_SPLIT, f"pmod(monotonically_increasing_id(), {_ROWS_PER_TASK}) AS _place")
+
+_SNIFFED_BYTES = 1 << 20
+_XML_BATCH_RECORDS = 5000
+
+
+@dataclass(frozen=True)
+class _Files:
+    """What is known of a source's files from their listing."""
+
+    first: str
+    total_bytes: int
+    largest_bytes: int
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "_Files":
+        listing = spark.read.format("binaryFile").load(path)
+        summary = ("count(*)", "min(path)", "sum(length)", "max(length)")
+        count, *found = listing.where("length > 0").selectExpr(*summary).first()
+        # Spark's scans pass over empty files in silence, but its index lists them.
+        if not count or count < len(listing._jdf.inputFiles()):
+            raise ValueError(f"{path} holds an empty file, or none at all")
+        return cls(*found)
+
+    def start(self, spark: SparkSession) -> str:
+        """How the first file begins."""
+        folder, _, name = self.first.rpartition("/")
+        return Folder(spark, folder).read_start(name, _SNIFFED_BYTES).decode("utf-8-sig", errors="replace")
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Rows from files that cannot be split, in as many parts as if they could."""
+        split_bytes = byte_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
+        if self.largest_bytes <= split_bytes:
+            return rows
+        return rows.repartition(math.ceil(self.total_bytes / split_bytes), *_PLACE)
 
 
 def _with_columns(names: Sequence[str], declared: StructType) -> StructType:
@@ -34,60 +82,137 @@ def _with_columns(names: Sequence[str], declared: StructType) -> StructType:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """CSV files that share a header, which says which columns they have and in what order.
+    """CSV files that share a line end and a header, which says which columns they have and in what order.
 
-    A record with too many or too few fields fails the read; ``mode="PERMISSIVE"`` cuts or pads it instead.
+    A short record is padded with nulls. One with surplus fields fails the read, as does a short one that ends
+    inside quotes. ``options`` go to Spark's reader.
     """
-    options = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST", **options}
+    files = _Files.at(spark, path)
+    options = {"header": "true", "escape": '"', "multiLine": "true", **options}
+    is_whole = str(options["multiLine"]).lower() == "true"
+    if is_whole:
+        # Only if it is told the line end does the parser leave those inside quotes alone.
+        line_end = re.search(r"\r\n?|\n", files.start(spark))
+        options.setdefault("lineSep", line_end[0] if line_end else "\n")
     header = spark.read.options(**options).csv(path).columns
     if not header:
         raise ValueError(f"{path} has no header")
-    reader = spark.read.schema(_with_columns(header, schema)).options(enforceSchema="false", **options)
-    return reader.csv(path).selectExpr("*", *_PLACE)
+    reader = spark.read.schema(_with_columns(header, schema).add("_misfit", StringType()))
+    rows = reader.options(enforceSchema="false", columnNameOfCorruptRecord="_misfit", **options).csv(path)
 
+    separator = options.get("sep", options.get("delimiter", ","))
+    quoted_field = literal(rf'(?<=^|\Q{separator}\E)"(?:[^"]++|"")*+"')
+    fields = f"split(regexp_replace(_misfit, {quoted_field}, ''), {literal(rf'\Q{separator}\E')})"
+    is_short = f"""size({fields}) < {len(header)} AND NOT exists({fields}, field -> startswith(field, '"'))"""
+    # The message uses all columns, so every field is parsed whichever of them a later query needs.
+    failure = f"raise_error('Malformed CSV record in ' || _file || ': ' || to_json(struct({column_list(header)})))"
+    checked = rows.selectExpr("*", *_SCAN_PLACE).where(f"if(_misfit IS NULL OR {is_short}, true, {failure})")
+    return files.spread(checked.drop("_misfit")) if is_whole else checked.drop("_misfit")
 
-def read_json(
-    spark: SparkSession, path: str, schema: StructType, layout: str = "records", discover: bool = False, **options: str
-) -> DataFrame:
-    """JSON files that each hold an array of ``records``, or with ``layout="columns"`` an object of columns.
 
-    Only the declared columns are read, unless ``discover`` allows a first pass to find those the files have.
+def read_json(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """JSON Lines, or documents that are each an array of records or an object of columns.
+
+    The start of the first file tells lines from documents, unless the option ``multiLine`` does. A document must
+    fit into a task's memory, so deliver large sources as lines or as many files.
+    """
+    files = _Files.at(spark, path)
+    multi_line = options.pop("multiLine", None)
+    is_lines = _starts_with_record(files.start(spark)) if multi_line is None else str(multi_line).lower() == "false"
+    texts = spark.read.options(**options).text(path, wholetext=not is_lines)
+    texts = texts.selectExpr(f"{without_byte_order_mark('validate_utf8(value)')} AS text", *_SCAN_PLACE)
+    return _as_table(_json_lines(texts) if is_lines else _json_documents(texts, files), schema)
+
+
+def _starts_with_record(start: str) -> bool:
+    try:
+        value = json.loads(start.lstrip().partition("\n")[0])
+    except ValueError:
+        return False
+    return isinstance(value, dict) and not all(isinstance(column, dict) for column in value.values())
+
+
+def _json_lines(lines: DataFrame) -> DataFrame:
+    lines, records = json_array(lines.where(r"text RLIKE r'\S'"), "'[' || text || ']'")
+    is_columns = f"size({records}[0]) > 0 AND forall(map_values({records}[0]), value -> startswith(value, '{{'))"
+    record = f"CASE WHEN array_size({records}) = 1 THEN if({is_columns}, NULL, {records}[0]) END"
+    return lines.selectExpr(*_PLACE, f"coalesce({record}, raise_error('Malformed JSON line in ' || _file)) AS fields")
+
+
+def _json_documents(documents: DataFrame, files: _Files) -> DataFrame:
+    """Both layouts come apart into pieces of records; those of an object of columns are then put together."""
+    documents, records = json_array(documents, "text")
+    documents, columns = json_columns(documents, "text")
+    label = f"if(bigint(cell.key) < {_ROWS_PER_TASK}, bigint(cell.key), raise_error('Huge row label in ' || _file))"
+    of_column = f"transform(map_entries(column.value), cell -> struct({label}, map(column.key, cell.value), false))"
+    pieces = f"""cast(coalesce(
+        transform({records}, (record, place) -> struct(bigint(place) AS col1, record AS col2, true AS col3)),
+        flatten(transform(map_entries({columns}), column -> {of_column})),
+        raise_error('Malformed JSON in ' || _file)
+    ) AS array<struct<_place: bigint, fields: map<string, string>, is_whole: boolean>>)"""
+    stored = materialize(files.spread(documents.selectExpr("_file", "_split_start", f"inline({pieces})")), "json")
+    cells = stored.where("NOT is_whole").groupBy(*_PLACE)
+    assembled = cells.agg(*named(fields="map_from_entries(collect_list(map_entries(fields)[0]))"))
+    return stored.where("is_whole").drop("is_whole").unionByName(assembled)
+
+
+def read_xml(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """XML files in which each child of the root is a record, with its columns as attributes or child elements.
+
+    The option ``rowTag`` takes only the children of that name, and fails if a root has none but others. A file's
+    bytes must fit into a task's memory.
     """
-    if layout == "columns":
-        return _read_json_columns(spark.read.options(**options).text(path, wholetext=True), schema, discover)
-    if layout != "records":
-        raise ValueError(f"Unknown JSON layout {layout}")
-    reader = spark.read.options(**{"multiLine": "true", "mode": "FAILFAST", **options})
-    schema = _with_columns(reader.json(path).columns, schema) if discover else schema
-    return reader.schema(schema).json(path).selectExpr("*", *_PLACE)
-
-
-def _read_json_columns(texts: DataFrame, schema: StructType, discover: bool) -> DataFrame:
-    parsed = parse_documents(texts.selectExpr("'json' AS file_format", "value AS content", *_PLACE), ["json"])
-    if discover:
-        found = parsed.selectExpr("explode(column_names)").distinct().collect()
-        schema = _with_columns(sorted(name for (name,) in found), schema)
-    checked = parsed.withColumn("records", F.expr("coalesce(records, raise_error('Malformed JSON in ' || _file))"))
-    records = record_rows(checked, ["_file", "_split_start"], [standard_name(field.name) for field in schema])
-    typed = [F.col(quoted(standard_name(field.name))).cast(field.dataType).alias(field.name) for field in schema]
-    return records.select(*typed, "_file", "_split_start")
-
-
-def read_xml(spark: SparkSession, path: str, schema: StructType, discover: bool = False, **options: str) -> DataFrame:
-    """XML files whose ``rowTag`` elements hold their columns as attributes or children; ``discover`` as for JSON."""
-    defaults = {"rowTag": "row", "attributePrefix": "", "ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
-    options = {**defaults, **options}
-    if discover:
-        found = spark.read.options(**{**options, "ignoreSurroundingSpaces": "true", "inferSchema": "false"}).xml(path)
-        schema = _with_columns(found.columns, schema)
-    return spark.read.schema(schema).options(**options).xml(path).selectExpr("*", *_PLACE)
+    files, row_tag = _Files.at(spark, path), options.pop("rowTag", None)
+
+    # Defined in here, these functions travel with the tasks and the executors need not import this package.
+    def records_of(content: bytes) -> Iterator[list[tuple[str, str]]]:
+        open_elements, children, taken = [], 0, 0
+        for event, element in ElementTree.iterparse(BytesIO(content), ("start", "end")):
+            if event == "start":
+                open_elements.append(element)
+                continue
+            open_elements.pop()
+            if len(open_elements) == 1:
+                children += 1
+                if row_tag in (None, element.tag.rpartition("}")[2]):
+                    taken += 1
+                    fields = [*element.items(), *((child.tag, "".join(child.itertext())) for child in element)]
+                    yield list({name.rpartition("}")[2]: value for name, value in reversed(fields)}.items())
+                open_elements[0].remove(element)
+        if children and not taken:
+            raise ValueError(f"None of the {children} children of the root is a {row_tag}")
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            try:
+                for records in batched(enumerate(records_of(file["content"])), _XML_BATCH_RECORDS):
+                    places, fields = zip(*records)
+                    origin = [[file["_file"]] * len(places), [0] * len(places), places]
+                    yield pa.record_batch([*origin, pa.array(fields, pa.map_("string", "string"))], [*_PLACE, "fields"])
+            except (ElementTree.ParseError, ValueError) as error:
+                raise ValueError(f"Malformed XML in {file['_file']}: {error}") from None
+
+    contents = spark.read.format("binaryFile").options(**options).load(path).selectExpr("content", _SPLIT[0])
+    parsed = contents.mapInArrow(parse, "_file string, _split_start long, _place long, fields map<string, string>")
+    return _as_table(materialize(files.spread(parsed), "xml"), schema)
+
+
+def _as_table(records: DataFrame, declared: StructType) -> DataFrame:
+    """A column for every name among the records' ``fields``, declared ones first; without records, those."""
+    names = {name for (name,) in records.selectExpr("explode_outer(map_keys(fields))").distinct().take(MAX_COLUMNS + 1)}
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"The records have more than {MAX_COLUMNS} different field names")
+    known = [name for name in declared.names if name in names or not names]
+    schema = _with_columns([*known, *sorted(names - {None, *known})], declared)
+    values = (f"cast(fields[{literal(f.name)}] AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
+    return records.selectExpr(*values, *_PLACE)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Parquet files, which name their own columns. The declared ones among them get their declared types."""
     stored = spark.read.options(**options).parquet(path)
     types = {**dict(stored.dtypes), **{field.name: field.dataType.simpleString() for field in schema}}
-    return stored.selectExpr(*(f"cast({quoted(c)} AS {types[c]}) AS {quoted(c)}" for c in stored.columns), *_PLACE)
+    return stored.selectExpr(*(f"cast({quoted(c)} AS {types[c]}) AS {quoted(c)}" for c in stored.columns), *_SCAN_PLACE)
 
 
 def tokens_to_null(rows: DataFrame, tokens: Sequence[str]) -> DataFrame:
@@ -107,17 +232,16 @@ def with_row_numbers(rows: DataFrame, path: str) -> DataFrame:
     file sizes alone, without a sort or a second pass: every possible split gets a range of its own.
     """
     if ROW_NO in rows.columns:
-        return rows.drop("_file", "_split_start")
+        return rows.drop(*_PLACE)
     spark = rows.sparkSession
     split_sizes = [byte_setting(spark, f"spark.sql.files.{name}") for name in ("maxPartitionBytes", "openCostInBytes")]
     smallest_split = max(1, min(split_sizes))
     sizes = spark.read.format("binaryFile").load(path)
-    sizes = sizes.selectExpr("_metadata.file_path AS _file", f"length DIV {smallest_split} + 1 AS splits")
+    sizes = sizes.selectExpr(_SPLIT[0], f"length DIV {smallest_split} + 1 AS splits")
     starts = with_figures(sizes, [], ["_file"], so_far=running_sum("splits"))
     starts = materialize(starts.selectExpr("_file", "so_far - splits AS _first_split"), "file-starts")
-    placed = lookup(rows.selectExpr("*", "monotonically_increasing_id() AS _id"), starts, "_file", spread_by=["_id"])
     split_no = f"_first_split + _split_start DIV {smallest_split}"
-    return placed.selectExpr(
-        f"({split_no}) * {_ROWS_PER_TASK} + pmod(_id, {_ROWS_PER_TASK}) AS {ROW_NO}",
-        *(quoted(name) for name in rows.columns if name not in ("_file", "_split_start")),
+    return lookup(rows, starts, "_file", spread_by=["_place"]).selectExpr(
+        f"({split_no}) * {_ROWS_PER_TASK} + _place AS {ROW_NO}",
+        *(quoted(name) for name in rows.columns if name not in _PLACE),
     )

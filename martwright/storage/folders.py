@@ -19,6 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -35,6 +36,17 @@ class Folder:
         finally:
             stream.close()
 
+    def read_start(self, name: str, size: int) -> bytes:
+        """Up to ``size`` first bytes of a file, unpacked if its name says that it is compressed."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._files.getConf())
+        codec = codecs.getCodec(self._child(name))
+        stream = self._files.open(self._child(name))
+        stream = codec.createInputStream(stream) if codec else stream
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def create_text(self, name: str, text: str) -> None:
         self.create_bytes(name, text.encode())
 

@@ -1,5 +1,6 @@
 """File and database sources. The broken files are made up for the tests."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.plans.bronze import store_extracted
 from martwright.sources.database import Database, embedded_database
-from martwright.sources.extraction import Source, SourceError, extract
+from martwright.sources.extraction import Source, SourceError, extract, extraction_report
 from martwright.storage.layers import Layer
 from tests.support import assert_rows, frame, settings
 
@@ -42,6 +43,41 @@ def test_csv_keeps_text_and_takes_its_columns_from_the_header(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_keeps_quoted_line_ends_and_pads_short_records(spark, tmp_path, line_end):
+    content = line_end.join(["id,note", '1,"a\r\nb\nc"', '"2,2"', "3,plain", ""])
+    expected = [("1", "a\r\nb\nc"), ("2,2", None), ("3", "plain")]
+    assert in_source_order(spark, source_of(tmp_path, "csv", content)) == expected
+
+
+@pytest.mark.parametrize(("kind", "content"), [("json", "[]"), ("xml", "<all/>"), ("csv", "id,note\n")])
+def test_a_source_may_have_no_records_but_no_empty_file(spark, tmp_path, kind, content):
+    assert in_source_order(spark, source_of(tmp_path, kind, content)) == []
+    with pytest.raises(SourceError, match="dataset notes"):
+        source_of(tmp_path, kind, content, "").read(spark)
+
+
+@pytest.mark.parametrize(
+    ("kind", "start", "record", "end"),
+    [
+        ("csv", "id\n", "%d\n", "500"),
+        ("json", "[", '{"id": %d},', '{"id": 500}]'),
+        ("xml", "<a>", '<r id="%d"/>', '<r id="500"/></a>'),
+    ],
+)
+def test_rows_of_one_large_file_are_spread_and_keep_their_order(spark, tmp_path, kind, start, record, end):
+    source = source_of(tmp_path, kind, start + "".join(record % number for number in range(500)) + end)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "450"}):
+        rows = source.read(spark).select("row_no", "id", F.spark_partition_id().alias("task")).collect()
+    assert [row.id for row in sorted(rows)] == list(map(str, range(501)))
+    assert max(Counter(row.task for row in rows).values()) < 150
+
+
+def test_extraction_report_counts_what_was_read(spark, tmp_path):
+    report = extraction_report(spark, [source_of(tmp_path, "csv", "id,note\n1,né\n22,NA\n")])
+    assert_rows(report, [("notes", "id", "csv", 2, 0, 3), ("notes", "note", "csv", 2, 1, 2)])
+
+
 def test_order_of_a_split_file_is_kept(spark, tmp_path):
     ids = [str(number * 7919 % 1000) for number in range(1000)]
     source = source_of(tmp_path, "csv", "id,note\n" + "".join(f"{id_},n\n" for id_ in ids), multiLine="false")
@@ -54,7 +90,8 @@ def test_order_of_a_split_file_is_kept(spark, tmp_path):
     [
         ('[{"id": "2", "note": "NA"},\n {"note": "", "id": 1}, {"id": "3"}]', {}),
         ('{"id": "2", "note": "NA"}\n{"note": "", "id": 1}\n{"id": "3"}\n', {"multiLine": "false"}),
-        ('{"id": {"10": "3", "0": "2", "9": 1}, "note": {"0": "NA", "9": ""}}', {"layout": "columns"}),
+        ('\ufeff{"id": "2", "note": "NA"}\n{"note": "", "id": 1}\n\n{"id": "3"}', {}),
+        ('{"id": {"10": "3", "0": "2", "9": 1}, "note": {"0": "NA", "9": ""}}', {}),
     ],
 )
 def test_json_layouts_give_the_same_rows(spark, tmp_path, content, options):
@@ -68,9 +105,9 @@ def test_json_layouts_give_the_same_rows(spark, tmp_path, content, options):
 def test_xml_takes_attributes_and_elements(spark, tmp_path):
     content = (
         '<all><n id="01"><note> a &amp; <![CDATA[<b>]]></note></n>'
-        '<n><id>02</id><note/></n><n note="null" id="00"/><n id="03"></n></all>'
+        '<n><id>02</id><note/></n><n note="null" id="00"/><other id="03"></other></all>'
     )
-    source = source_of(tmp_path, "xml", content, rowTag="n")
+    source = source_of(tmp_path, "xml", content)
     assert in_source_order(spark, source) == [("01", " a & <b>"), ("02", None), ("00", None), ("03", None)]
 
 
@@ -78,13 +115,13 @@ def test_xml_takes_attributes_and_elements(spark, tmp_path):
     ("kind", "content", "options"),
     [
         ("json", '[{"id": 1}, {"Extra": "x"}]', {}),
-        ("json", '{"id": {"0": 1}, "Extra": {"1": "x"}}', {"layout": "columns"}),
+        ("json", '{"id": {"0": 1}, "Extra": {"1": "x"}}', {}),
         ("xml", '<all>\n<row>\n <id>1</id>\n</row>\n<row Extra="x"/>\n</all>', {}),
     ],
 )
-def test_undeclared_columns_can_be_discovered(spark, tmp_path, kind, content, options):
-    source = source_of(tmp_path, kind, content, discover=True, **options)
-    assert source.read(spark).columns == ["row_no", "Extra", "id"]
+def test_a_source_has_its_own_columns(spark, tmp_path, kind, content, options):
+    source = source_of(tmp_path, kind, content, **options)
+    assert source.read(spark).columns == ["row_no", "id", "Extra"]
     assert in_source_order(spark, source, ["id", "Extra"]) == [("1", None), (None, "x")]
 
 
@@ -92,9 +129,18 @@ def test_undeclared_columns_can_be_discovered(spark, tmp_path, kind, content, op
     ("kind", "content", "options"),
     [
         ("csv", "id,note\n1,2,3\n", {}),
+        ("csv", "id,note\n1,2,\n", {}),
+        ("csv", 'id,note\n1,2\n"cut off', {}),
         ("csv", "", {}),
+        ("json", "", {}),
+        ("json", " \n", {}),
+        ("json", '[{"id": "1"}] [{"id": "2"}]', {}),
+        ("json", '{"id": "1"}\n{"id": "2"} {"id": "3"}', {}),
+        ("xml", "", {}),
+        ("xml", "<all><row><id>1</id></row>", {}),
+        ("xml", "<all><product><id>1</id></product></all>", {"rowTag": "row"}),
         ("json", '[{"id": "1"}, {"id"', {}),
-        ("json", '{"id": {"0": ', {"layout": "columns"}),
+        ("json", '{"id": {"0": ', {}),
         ("xml", "<all><row><id>1</note></row></all>", {}),
         ("parquet", "not Parquet", {}),
     ],
@@ -135,6 +181,22 @@ def test_read_is_divided_evenly_whatever_the_gaps(spark, database):
     assert len(sizes) == 4 and max(sizes) < 0.4 * len(keys)
 
 
+def test_table_without_an_integer_key_is_read_over_all_connections(spark, database):
+    keys = [None, "", "😀", "o'", "é", *["hot"] * 300, *(f"{number:x}" for number in range(600))]
+    rows = [(key, None if number % 50 == 0 else number - 9) for number, key in enumerate(keys)]
+    database.replace(frame(spark, "id string, version int", rows), "scattered")
+    divided = database.read_scattered(spark, "scattered", ["id", "version"])
+    assert_rows(divided, rows)
+    sizes = [size for _, size in divided.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == database.connections and max(sizes) < 0.15 * len(rows)
+
+
+def test_appending_again_adds_only_what_is_absent(spark, database):
+    for last in (3, 3, 5):
+        database.append_absent(spark.range(last).selectExpr("'x' AS note", "id"), "appended", "id")
+    assert_rows(database.read(spark, "appended"), [("x", number) for number in range(5)])
+
+
 def test_table_without_an_order_is_numbered_the_same_each_time(spark, database):
     database.replace(frame(spark, "id string, note string", [("b", "x"), ("a", None), ("b", "x")]), "unordered")
     rows = Source("notes", "database", "unordered", database=database).read(spark)
