@@ -4,14 +4,19 @@ They return exactly the rows of the plain join. Adaptive execution alone is not
 split a partition that an aggregate or window next to the join shares, nor the right side of a left join.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.operators import ROW_NO
-from martwright.operators.skew import group_hash, hot_groups, is_small
+from martwright.operators.skew import group_hash, hot_groups, hot_groups_by_each, is_small, slice_count
+
+# Among tables small enough to broadcast, a key that makes fewer rows than this is not worth a shuffle.
+ROWS_WORTH_SPLITTING = 100_000
 
 _SALT = "_salt"
 
@@ -40,6 +45,17 @@ def lookup(
     return salted_join(facts, dimension, keys, how, spread_by, hot)
 
 
+def lookup_each(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], *, spread_by: Sequence[str], like: DataFrame
+) -> DataFrame:
+    """A left :func:`lookup` of several dimensions, each by its key column, with one look at ``like`` for all."""
+    large = [] if is_small(like) else [key for key, dimension in dimensions.items() if not is_small(dimension)]
+    hot = dict(zip(large, hot_groups_by_each(like, [[key] for key in large])))
+    for key, dimension in dimensions.items():
+        facts = salted_join(facts, dimension, [key], "left", spread_by, hot.get(key, {}))
+    return facts
+
+
 def salted_join(
     facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, spread_by: Sequence[str], hot: Mapping[int, int]
 ) -> DataFrame:
@@ -66,36 +82,67 @@ class Details:
 def join_details(parents: DataFrame, details: Sequence[Details], key: str) -> DataFrame:
     """Left-join several one-to-many tables on the same key, shuffling each table once.
 
-    A hot key is spread in the table where it is hottest and copied in all the others.
+    A key makes as many rows as the product of its counts in the tables. If that is more than one slice of the
+    result, each table's rows of the key are dealt into parts, and every combination of parts is a task of its own.
     """
-    parts_by_key, owner_by_key = {}, {}
-    for number, table in enumerate(details):
-        for value, parts in _hot_values(table, key).items():
-            if parts > parts_by_key.get(value, 0):
-                parts_by_key[value], owner_by_key[value] = parts, number
-    if not parts_by_key:
-        for table in details:
-            parents = parents.join(table.rows, key, "left")
-        return parents
-
-    parts = _value_for(F.col(key), parts_by_key, default=1)
-    owner = _value_for(F.col(key), owner_by_key, default=-1)
-    joined = parents.withColumn(_SALT, F.explode(_every_salt(parts)))
+    grids = _grids(details, key)
+    if not grids:
+        return reduce(lambda joined, table: joined.join(table.rows, key, "left"), details, parents)
+
+    def parts_of(tables: slice) -> Column:
+        return _value_for(F.col(key), {value: math.prod(grid[tables]) for value, grid in grids.items()}, default=1)
+
+    # With a stated count, the parts are neither merged for being small on the way in nor left in one scan task.
+    partitions = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = parents.withColumn(_SALT, F.explode(_every_salt(parts_of(slice(None))))).repartition(partitions, key, _SALT)
     for number, table in enumerate(details):
-        salts = F.when(owner == number, F.array(_one_salt([table.spread_by], parts))).otherwise(_every_salt(parts))
-        joined = joined.join(table.rows.withColumn(_SALT, F.explode(salts)), [key, _SALT], "left")
-        # A spread key has rows, so a copy of its parent that met none of them is not a parent without details.
-        joined = joined.where((owner != number) | F.col(table.spread_by).isNotNull())
+        # A salt has one digit per table. A row fixes its own table's digit and is copied for all values of the rest.
+        before, own, after = map(parts_of, (slice(number), slice(number, number + 1), slice(number + 1, None)))
+        rest = F.col(_SALT)
+        salt = (rest - rest % after) * own + _one_salt([table.spread_by], own) * after + rest % after
+        copied = table.rows.withColumn(_SALT, F.explode(_every_salt(before * after))).withColumn(_SALT, salt)
+        # A divided key has rows, so a copy of its parent that met none of them is not a parent without details.
+        joined = joined.join(copied, [key, _SALT], "left").where((own == 1) | F.col(table.spread_by).isNotNull())
     return joined.drop(_SALT)
 
 
-def _hot_values(table: Details, key: str) -> dict[object, int]:
-    """The hot keys that really occur in the table, at most one per slice, with the number of parts for each."""
-    hot = {} if is_small(table.like) else hot_groups(table.like, [key])
+def _grids(details: Sequence[Details], key: str) -> dict[object, list[int]]:
+    """The keys that make more than one slice of the result, each with its number of parts in every table."""
+    all_small = all(is_small(table.like) for table in details)
+    if all_small and len(details) == 1:
+        return {}
+    slices, observed = slice_count(details[0].rows.sparkSession), Observation()
+    made = F.aggregate("counts", F.lit(1.0), lambda product, count: product * F.greatest(count, F.lit(1)))
+    sized = _counts([table.like for table in details], key).select(key, made.alias("made"))
+    largest = sized.observe(observed, F.sum("made").alias("total")).orderBy(F.desc("made")).take(slices)
+    if not largest:
+        return {}
+    slice_rows = max(observed.get["total"] / slices, ROWS_WORTH_SPLITTING if all_small else 1)
+    hot = [value for value, rows in largest if rows > slice_rows]
     if not hot:
         return {}
-    keys = table.rows.where(F.col(key).isNotNull()).select(key, F.expr(group_hash([key])).alias("_group"))
-    return {value: hot[group] for value, group in keys.where(F.col("_group").isin(list(hot))).distinct().collect()}
+    # Only a table that really has rows of a key may be divided, so the few hot keys are counted there too.
+    real = _counts([table.rows.where(F.col(key).isin(hot)) for table in details], key).collect()
+    return {value: _grid(counts, slice_rows) for value, counts in real}
+
+
+def _counts(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """Every key with its ``counts`` of rows in each of the tables."""
+    tagged = (rows.select(key, F.lit(number).alias("_table")) for number, rows in enumerate(tables))
+    counts = F.array(*(F.count_if(F.col("_table") == number) for number in range(len(tables))))
+    return reduce(DataFrame.union, tagged).where(F.col(key).isNotNull()).groupBy(key).agg(counts.alias("counts"))
+
+
+def _grid(counts: Sequence[int], slice_rows: float) -> list[int]:
+    """Parts per table such that a combination makes about a quarter of a slice, with as few copies as may be."""
+    parts = [1] * len(counts)
+    wanted = 4 * math.prod(max(count, 1) for count in counts) / slice_rows
+    while math.prod(parts) < wanted:
+        fullest = max(range(len(counts)), key=lambda number: counts[number] / parts[number])
+        if counts[fullest] <= parts[fullest]:
+            break
+        parts[fullest] += 1
+    return parts
 
 
 def _value_for(key: Column, values: Mapping[object, int], default: int) -> Column:

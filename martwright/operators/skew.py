@@ -52,20 +52,34 @@ def cuts_in_hot_groups(rows: DataFrame, group_by: Sequence[str], order_by: Seque
     As in Spark's own range partitioning they are read off a random draw of fixed size. There are at most
     :func:`slice_count` of them, however large the table is.
     """
+    return _hot_cuts(rows, [position(group_by, order_by)])[0]
+
+
+def hot_groups(rows: DataFrame, group_by: Sequence[str]) -> dict[int, int]:
+    """The :func:`group_hash` of every group larger than one slice, with the number of slices it fills."""
+    return hot_groups_by_each(rows, [group_by])[0]
+
+
+def hot_groups_by_each(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """The :func:`hot_groups` of several groupings of one table, from a single draw."""
+    cuts = _hot_cuts(rows, [position(group_by) for group_by in groupings]) if groupings else []
+    return [dict(Counter(cut["group"] for cut in own)) for own in cuts]
+
+
+def _hot_cuts(rows: DataFrame, positions: Sequence[str]) -> list[list[dict]]:
     slices = slice_count(rows.sparkSession)
     row_count = rows.count()
     if not row_count:
-        return []
-    drawn = rows.selectExpr(f"{position(group_by, order_by)} AS position").sample(
+        return [[] for _ in positions]
+    drawn = rows.selectExpr(*(f"{place} AS position_{number}" for number, place in enumerate(positions))).sample(
         min(1.0, DRAWS_PER_SLICE * slices / row_count), seed=0
     )
-    evenly_spaced = f"filter(drawn, (_, i) -> pmod(i + 1, ceil(size(drawn) / {slices})) = 0)"
-    summary = drawn.selectExpr("sort_array(collect_list(position)) AS drawn").selectExpr(f"to_json({evenly_spaced})")
-    cuts = json.loads(summary.first()[0])
-    cuts_per_group = Counter(cut["group"] for cut in cuts)
-    return [cut for cut in cuts if cuts_per_group[cut["group"]] > 1]
+    in_order = drawn.selectExpr(*(f"sort_array(collect_list({name})) AS {name}" for name in drawn.columns))
+    evenly_spaced = "to_json(filter({0}, (_, i) -> pmod(i + 1, ceil(size({0}) / {1})) = 0))"
+    summary = in_order.selectExpr(*(evenly_spaced.format(name, slices) for name in drawn.columns)).first()
 
+    def in_hot_groups(cuts: list[dict]) -> list[dict]:
+        cuts_per_group = Counter(cut["group"] for cut in cuts)
+        return [cut for cut in cuts if cuts_per_group[cut["group"]] > 1]
 
-def hot_groups(rows: DataFrame, group_by: Sequence[str]) -> dict[int, int]:
-    """The :func:`group_hash` of every group larger than one slice, with the number of slices it fills."""
-    return dict(Counter(cut["group"] for cut in cuts_in_hot_groups(rows, group_by)))
+    return [in_hot_groups(json.loads(cuts)) for cuts in summary]

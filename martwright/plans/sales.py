@@ -13,7 +13,7 @@ from martwright.datasets import DATASETS
 from martwright.functions.dates import elapsed
 from martwright.functions.expressions import named, quoted
 from martwright.operators import ROW_NO
-from martwright.operators.joins import Details, join_details, lookup
+from martwright.operators.joins import Details, join_details, lookup, lookup_each
 from martwright.operators.windows import row_number, running_sum, with_figures
 from martwright.plans.silver import Silver
 from martwright.storage.scratch import materialize
@@ -130,8 +130,13 @@ def _with_customers(tables: dict[str, DataFrame], silver: Silver) -> DataFrame:
 
 def _described_items(tables: dict[str, DataFrame], silver: Silver) -> Details:
     """The order items with their products, sellers and English categories."""
-    items, scan, item_no = tables["order_items"], silver.scan("order_items"), "order_items_row_no"
-    items = lookup(items, tables["products"], "product_id", spread_by=[item_no], like=scan)
-    items = lookup(items, tables["sellers"], "seller_id", spread_by=[item_no], like=scan)
-    items = lookup(items, tables["translation"], "product_category_name", spread_by=[item_no])
-    return Details(items, item_no, like=scan)
+    products = lookup(
+        tables["products"],
+        tables["translation"],
+        "product_category_name",
+        spread_by=["products_row_no"],
+        like=silver.scan("products"),
+    )
+    scan, item_no = silver.scan("order_items"), "order_items_row_no"
+    dimensions = {"product_id": products, "seller_id": tables["sellers"]}
+    return Details(lookup_each(tables["order_items"], dimensions, spread_by=[item_no], like=scan), item_no, like=scan)

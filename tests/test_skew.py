@@ -107,6 +107,21 @@ def test_details_equal_plain_left_joins_even_with_a_misleading_hint(spark):
         assert_rows(joined, plain.collect())
 
 
+@pytest.mark.parametrize("sizes", [AS_IF_LARGE, {}], ids=["shuffled", "broadcast"])
+def test_key_that_multiplies_is_split_though_it_is_hot_in_no_table(spark, sizes):
+    def details(name: str) -> Details:
+        rows = spark.range(80_000).selectExpr("if(id % 100 = 0, 0, id) AS key", f"id AS {name}")
+        return Details(rows, name, rows)
+
+    with settings(spark, {**sizes, "spark.sql.shuffle.partitions": "16"}):
+        parents, items, payments = spark.range(90_000).toDF("key"), details("item_no"), details("payment_no")
+        joined = join_details(parents, [items, payments], "key")
+        plain = parents.join(items.rows, "key", "left").join(payments.rows, "key", "left")
+        assert largest_share(joined) < 0.15
+        checksum = ("count(*)", "sum(hash(*))")
+        assert joined.selectExpr(*checksum).first() == plain.selectExpr(*checksum).first()
+
+
 def test_only_large_inputs_are_examined(spark):
     assert is_small(spark.range(10)) and not is_small(spark.range(10**9))
     assert "_salt" not in plan_of(lookup(one_third_on_one_key(spark), spark.range(5).toDF("key"), "key"))
