@@ -7,6 +7,7 @@ from martwright.incremental.feeds import latest_versions, usable_updates
 from martwright.incremental.merges import CurrentTable, HistoryTable
 from martwright.incremental.sales_fact import SalesFact
 from martwright.incremental.snapshots import changed_values, customer_versions, orders_with_customer_at_purchase
+from martwright.plans.sales import SALES_INPUTS
 from martwright.plans.silver import open_silver
 from martwright.storage.scratch import scratch_folder
 
@@ -43,7 +44,7 @@ def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales fact after the rows of all changed orders have been replaced."""
-    silver = open_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir).stored(SALES_INPUTS)
     fact = SalesFact(spark, scratch_folder(spark, "sales-fact"), silver)
     fact.start(silver.unique("orders"))
     fact.merge(ORDER_UPDATES.read(spark, data_dir))

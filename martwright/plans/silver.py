@@ -1,16 +1,19 @@
 """The silver tables: validated rows, trimmed and typed. Everything downstream starts from these."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.datasets import DATASETS, SILVER_TYPES
 from martwright.operators.cleaning import ColumnTypes, clean
 from martwright.operators.dedup import first_per_key
 from martwright.operators.lineage import LINEAGE_COLUMNS, without_lineage
 from martwright.operators.validation import is_complete, valid_rows
+from martwright.session import concurrently
 from martwright.storage.commits import Written
 from martwright.storage.layers import Layer
+from martwright.storage.scratch import materialize
 
 
 def to_silver(rows: DataFrame, types: ColumnTypes = SILVER_TYPES, leave: tuple[str, ...] = ()) -> DataFrame:
@@ -31,7 +34,16 @@ class Silver:
         self._scans = scans or {}
 
     def rows(self, name: str) -> DataFrame:
-        return without_lineage(self._tables[name])
+        """A table, with nulls for any declared column that its source lacked."""
+        rows = without_lineage(self._tables[name])
+        if name not in DATASETS or set(DATASETS[name].columns) <= set(rows.columns):
+            return rows
+        declared = to_silver(rows.sparkSession.createDataFrame([], DATASETS[name].schema)).schema
+        return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in declared if f.name not in rows.columns})
+
+    def stored(self, names: Sequence[str]) -> "Silver":
+        """These tables ready to be read again and again, as by the batches of a stream."""
+        return self
 
     def unique(self, name: str) -> DataFrame:
         """A keyed table with only the first row of each key, so that joining it multiplies nothing."""
@@ -77,6 +89,10 @@ class SilverOnTheFly(Silver):
     def scan(self, name: str) -> DataFrame:
         return to_silver(self._raw(name))
 
+    def stored(self, names: Sequence[str]) -> Silver:
+        spark = self._raw(names[0]).sparkSession
+        return Silver(concurrently(spark, lambda name: materialize(self.rows(name), f"silver-{name}"), names))
+
     def _raw(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._read_raw(name)

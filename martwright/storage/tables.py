@@ -1,30 +1,52 @@
 """A Parquet table that takes batches of new or changed rows without being rewritten."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.functions.expressions import named, quoted
 from martwright.operators.joins import lookup
 from martwright.storage.commits import CommitLog, Written, write_parquet
 from martwright.storage.folders import fresh_name
 
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 65_536
+
+_BUCKET = "key_bucket"
+
+
+@dataclass(frozen=True)
+class Segment(Written):
+    """The rows of one batch, in as many subfolders as it has ``buckets`` if that is more than one."""
+
+    buckets: int = 1
+
 
 class StoredTable:
     """Each batch is one new folder, a *segment*, so a write costs as much as the batch and not the table.
 
     With a ``key``, the rows of a batch replace all earlier rows of their keys; a key may have many rows
     and may not be null. Without one, batches are appended. Beyond ``max_segments`` the newest segments
-    are folded into one, which keeps reads cheap.
+    are folded into one, which keeps reads cheap. A large segment is partitioned by a hash of ``found_by``,
+    by default the first key column, so that looking up a batch opens only the folders of its keys.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), max_segments: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        max_segments: int = 16,
+        found_by: str | None = None,
+    ):
         self._spark = spark
         self._folder = folder
         self._log = CommitLog(spark, folder)
         self._max_segments = max_segments
+        self._found_by = found_by or next(iter(key), None)
         self.key = list(key)
 
     def exists(self) -> bool:
@@ -38,12 +60,12 @@ class StoredTable:
         return self.read() if self.exists() else like.where("false")
 
     def rows_for(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows whose key, or whose columns ``on``, occur in ``wanted``."""
-        on = list(on or self.key)
+        """The stored rows whose key occurs in ``wanted``; in a table without one, whose columns ``on`` do."""
+        on = self.key or list(on)
         segments = self._segments()
-        stored = self._stacked(segments)
+        stored = self._stacked(segments, wanted if self._found_by in on else None)
         matching = lookup(stored, wanted.select(on).distinct(), on, "semi", spread_by=stored.columns)
-        return self._current_rows(segments, matching.select(stored.columns))
+        return self._newest(matching.select(stored.columns), stored, len(segments))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -55,7 +77,7 @@ class StoredTable:
         last_batch_id = state.get("batch_id", -1)
         if batch_id is not None and batch_id <= last_batch_id:
             return
-        written = [*(Written(**segment) for segment in state.get("segments", [])), self._write(rows)]
+        written = [*(Segment(**segment) for segment in state.get("segments", [])), self._write(rows)]
         segments = [segment for segment in written if segment.row_count] or written[-1:]
         if len(segments) > self._max_segments:
             segments = self._folded(segments)
@@ -64,31 +86,51 @@ class StoredTable:
             after=number,
         )
 
-    def _folded(self, segments: list[Written]) -> list[Written]:
+    def _folded(self, segments: list[Segment]) -> list[Segment]:
         """Fold from the oldest segment that the later ones outweigh, so a large one is seldom rewritten."""
         sizes = [segment.row_count for segment in segments]
         start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
         return [*segments[:start], self._write(self._current_rows(segments[start:]))]
 
-    def _current_rows(self, segments: list[Written], among: DataFrame | None = None) -> DataFrame:
-        """The rows of the segments, or those ``among`` them, that no later segment replaces."""
+    def _current_rows(self, segments: list[Segment]) -> DataFrame:
         stored = self._stacked(segments)
-        rows = stored if among is None else among
-        if self.key and len(segments) > 1:
+        return self._newest(stored, stored, len(segments))
+
+    def _newest(self, rows: DataFrame, stored: DataFrame, segment_count: int) -> DataFrame:
+        """Those ``rows`` of the ``stored`` ones that no later segment replaces."""
+        if self.key and segment_count > 1:
             replaced = stored.where("_segment > 0").groupBy(self.key).agg(*named(_newest="max(_segment)"))
             rows = lookup(rows, replaced, self.key, spread_by=stored.columns, like=stored)
             rows = rows.where("_segment = coalesce(_newest, 0)")
         return rows.selectExpr(*(quoted(name) for name in stored.columns if name != "_segment"))
 
-    def _stacked(self, segments: list[Written]) -> DataFrame:
-        parts = [part.read(self._spark).selectExpr("*", f"{age} AS _segment") for age, part in enumerate(segments)]
+    def _stacked(self, segments: list[Segment], wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of the segments with their age, from all buckets or from those of the ``wanted`` keys."""
+        parts = []
+        for age, segment in enumerate(segments):
+            rows = segment.read(self._spark)
+            if wanted is not None and segment.buckets > 1:
+                buckets = wanted.selectExpr(self._bucket(segment.buckets)).distinct().collect()
+                rows = rows.where(f"{_BUCKET} IN ({', '.join(str(bucket) for (bucket,) in buckets) or 'NULL'})")
+            parts.append(rows.drop(_BUCKET).selectExpr("*", f"{age} AS _segment"))
         return reduce(DataFrame.unionByName, parts)
 
-    def _segments(self) -> list[Written]:
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(xxhash64({quoted(self._found_by)}), {buckets})"
+
+    def _segments(self) -> list[Segment]:
         state = self._log.state()
         if "segments" not in state:
             raise FileNotFoundError(f"No table has been stored in {self._folder}")
-        return [Written(**segment) for segment in state["segments"]]
-
-    def _write(self, rows: DataFrame) -> Written:
-        return write_parquet(rows, f"{self._folder}/{fresh_name()}")
+        return [Segment(**segment) for segment in state["segments"]]
+
+    def _write(self, rows: DataFrame) -> Segment:
+        """Write a segment. Its size is known only afterwards, so a large one is then written again in buckets."""
+        written = write_parquet(rows, f"{self._folder}/{fresh_name()}")
+        buckets = min(written.row_count // ROWS_PER_BUCKET, MAX_BUCKETS)
+        if buckets < 2 or not self._found_by:
+            return Segment(**asdict(written))
+        path = f"{self._folder}/{fresh_name()}"
+        bucketed = written.read(self._spark).withColumn(_BUCKET, F.expr(self._bucket(buckets)))
+        bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+        return Segment(path, written.schema, written.row_count, buckets)

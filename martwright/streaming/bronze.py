@@ -64,8 +64,10 @@ class BronzeLoader(StreamJob):
         return self._arrivals.track(rows)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_documents(self._arrivals.flag(batch)).selectExpr(
-            "* EXCEPT (content, column_names)",
+        flagged = self._arrivals.flag(batch).withColumn("content", F.expr("if(is_new, content, NULL)"))
+        parsed = parse_documents(flagged).selectExpr(
+            "* EXCEPT (content, column_names, status)",
+            "if(is_new, status, NULL) AS status",
             "CASE WHEN NOT is_new THEN 'skipped' WHEN status = 'ok' THEN 'loaded' ELSE 'set_aside' END AS outcome",
             "if(status = 'ok', NULL, content) AS content",
             f"{_BRONZE_TABLE} AS bronze_table",

@@ -12,18 +12,19 @@ from martwright.session import runs_on_one_machine
 from martwright.storage.scratch import materialized
 from martwright.storage.tables import StoredTable
 
+# A backlog is taken in batches of this many files, so that a stop loses the work on one of them only.
+FILES_PER_BATCH = 1000
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def arriving_rows(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, oldest file first, or those of a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only when it is named by a pattern.
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
@@ -64,8 +65,8 @@ class StreamJob(ABC):
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         """Store what one micro-batch of the prepared stream changes."""
 
-    def _table(self, name: str, *key: str) -> StoredTable:
-        return StoredTable(self._spark, f"{self._folder}/{name}", key)
+    def _table(self, name: str, *key: str, found_by: str | None = None) -> StoredTable:
+        return StoredTable(self._spark, f"{self._folder}/{name}", key, found_by=found_by)
 
     def _take_once(self, batch: DataFrame, batch_id: int) -> None:
         # Every further action on the batch itself would update the state store again.

@@ -14,7 +14,7 @@ from martwright.operators.joins import lookup
 from martwright.operators.profiling import stack
 from martwright.operators.validation import MISSING_VALUE, REPEATED_KEY, REPEATED_ROW
 from martwright.plans.facts import revenue_by_state, revenue_sums
-from martwright.plans.sales import for_orders, weighted_sales
+from martwright.plans.sales import SALES_INPUTS, for_orders, weighted_sales
 from martwright.plans.silver import Silver, to_silver
 from martwright.session import side_by_side
 from martwright.storage.scratch import materialized
@@ -80,7 +80,7 @@ class RevenueMart(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, silver: Silver):
         super().__init__(spark, folder)
-        self._silver = silver
+        self._silver = silver.stored([name for name in SALES_INPUTS if name != ORDERS.name])
         self._arrivals = FirstArrivals(is_new=_claimed_key(ORDERS))
         self._sums = self._table("revenue_sums", "customer_state")
 

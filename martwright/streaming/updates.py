@@ -45,7 +45,7 @@ class StatusTracker(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._reports = self._table("reports")
+        self._reports = self._table("reports", found_by="order_id")
         self.statuses = self._table("statuses", "order_id")
 
     def _prepare(self, rows: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from datetime import datetime
 
 from martwright.plans import queries as plans
 from martwright.plans.facts import headline_figures
 from martwright.plans.sales import SALES_INPUTS, weighted_sales
 from martwright.plans.silver import Silver, open_silver
 from martwright.reports import queries as reports
+from martwright.steps import deriving
 from tests.support import AS_IF_LARGE, assert_rows, data_dir, plan_of, settings, write_raw
 
 WHOLE_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
@@ -39,6 +41,31 @@ def test_large_sales_join_is_salted_and_broadcasts_nothing(spark):
     assert all(re.search(rf"hashpartitioning\({key}#\d+, _salt", plan) for key in ("customer_id", "seller_id"))
 
 
+def test_planning_the_sales_join_looks_at_each_table_once(spark):
+    context = spark.sparkContext
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        context.setJobGroup("planning", "Building the plan of the sales fact")
+        plans.fact_sales(spark, data_dir("sf0.01"))
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # A count and a draw for each of orders, products and items, and one count of the rows that each order makes.
+    assert len(context.statusTracker().getJobIdsForGroup("planning")) == 7
+
+
+def test_sorted_orders_come_in_order(spark, awkward_dir):
+    def by_time(row) -> tuple:
+        return row.order_purchase_timestamp or datetime.max, row.row_no
+
+    rows = deriving.sort_single_key(spark, awkward_dir).collect()
+    assert rows == sorted(rows, key=by_time) and rows[-1].order_purchase_timestamp is None
+    rows = deriving.sort_multi_key(spark, awkward_dir).collect()
+    assert rows == sorted(rows, key=lambda row: (row.customer_id, *by_time(row)))
+
+
+def test_stored_silver_reads_no_raw_table(spark, awkward_dir):
+    files = open_silver(spark, awkward_dir).stored(["payments"]).rows("payments").inputFiles()
+    assert files and not any(awkward_dir in file for file in files)
+
+
 def test_figures_over_a_trillion_sales_rows_need_none_of_them(spark, tmp_path):
     one_of_each = {
         "orders": [("o", "c", "delivered", "2024-01-01")],

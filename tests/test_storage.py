@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from martwright.operators.export import write_sorted
-from martwright.storage import scratch
+from martwright.storage import scratch, tables
 from martwright.storage.commits import CommitLog, superseded_folders
 from martwright.storage.layers import Layer
 from martwright.storage.quarantine import Quarantine
@@ -56,6 +56,21 @@ def test_batches_replace_all_rows_of_their_keys_also_when_folded(spark, tmp_path
     assert_rows(table.rows_for(pairs(spark, ("z", 0), ("h", 0), ("?", 0))), [("h", 0), ("h", 0), ("z", 4)])
 
 
+def test_small_batch_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 25)
+    table = StoredTable(spark, str(tmp_path), ["key"])
+    table.replace(pairs(spark, *((f"k{number}", 0) for number in range(200))))
+    table.add(pairs(spark, ("k7", 1)))
+    assert_rows(table.read(), [(f"k{number}", int(number == 7)) for number in range(200)])
+
+    files = tmp_path.glob("*/key_bucket=*/*.parquet")
+    others = [file for file in files if not {"k7", "k8"} & set(pq.read_table(file)["key"].to_pylist())]
+    assert len(others) >= 6
+    for file in others:
+        file.write_text("spoiled for the test: reading this would fail")
+    assert_rows(table.rows_for(pairs(spark, ("k7", 9), ("k8", 9))), [("k7", 1), ("k8", 0)])
+
+
 def test_stopped_or_replayed_batch_adds_nothing(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.add(pairs(spark, ("a", 1)), batch_id=0)
