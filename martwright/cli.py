@@ -22,8 +22,10 @@ from martwright.sources.documents import FORMATS
 from martwright.sources.extraction import SOURCE_KINDS
 from martwright.storage.commits import superseded_folders
 from martwright.storage.folders import fresh_name
+from martwright.storage.layers import Layer
+from martwright.storage.quarantine import Quarantine
 from martwright.streaming.bronze import BronzeLoader
-from martwright.streaming.job import arriving_rows
+from martwright.streaming.job import FILES_PER_BATCH, arriving_rows
 from martwright.streaming.orders import RevenueMart, ReviewMatcher, Validator, orders_and_reviews
 from martwright.streaming.updates import HourlyChanges, StatusTracker
 
@@ -80,6 +82,18 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Run {run.run_id} has finished: {', '.join(run.finished_stages()) or 'no stage yet'}")
     if STAGES[-1] in run.finished_stages():
         Ledger(spark, job.warehouse).rows_of(run.run_id).show(vertical=True, truncate=False)
+        _paths(spark, options)
+
+
+def _paths(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the folder of every current table and of its rejects, for other tools to read."""
+    locations = load_job(options.config).locations
+    for name in ("bronze", "silver", "gold"):
+        layer = Layer(spark, getattr(locations, name))
+        for table, written in (layer.tables() if layer.exists() else {}).items():
+            print(name, table, written.path, sep="\t")
+    for table, rejects in Quarantine(spark, locations.rejects).contents().items():
+        print("rejects", table, rejects["path"], sep="\t")
 
 
 def _ledger(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -168,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     part.add_argument("--extract", choices=SOURCE_KINDS, help="only extract the sources of this kind")
 
     command("ledger", _ledger).add_argument("config", help="the job's TOML file")
+    command("paths", _paths).add_argument("config", help="the job's TOML file")
     command("superseded", _superseded).add_argument("folder")
 
     ingestion, seed = command("ingest", _ingest), command("seed", _seed)
@@ -194,5 +209,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--folder", required=True, help="where the job's tables and checkpoint are kept")
     stream.add_argument("--silver", help="a stored silver layer, or a folder of raw tables")
     stream.add_argument("--every", help="the interval between batches, such as '1 minute'")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     return parser

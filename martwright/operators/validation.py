@@ -49,7 +49,9 @@ def with_verdicts(rows: DataFrame, required: Sequence[str], key: str | None = No
     """
     complete = is_complete(rows, required)
     distinct = first_copies(without_lineage(rows))
-    checked = rows.join(distinct.selectExpr(ROW_NO, "true AS _first_copy"), ROW_NO, "left")
+    # Judged ahead of the join, completeness keeps the values out of the shuffle when only verdicts are wanted.
+    checked = rows.selectExpr("*", f"{complete} AS _complete")
+    checked = checked.join(distinct.selectExpr(ROW_NO, "true AS _first_copy"), ROW_NO, "left")
     if key:
         # Leaving the incomplete rows out inside the aggregate, not by a filter that Spark would push down
         # to the scan, lets both uses of the distinct rows share one shuffle.
@@ -58,12 +60,12 @@ def with_verdicts(rows: DataFrame, required: Sequence[str], key: str | None = No
         )
         checked = checked.join(key_owners.selectExpr(f"_owner AS {ROW_NO}", "_key_rows"), ROW_NO, "left")
     else:
-        checked = checked.selectExpr("*", f"if(_first_copy AND {complete}, 1, NULL) AS _key_rows")
+        checked = checked.selectExpr("*", "if(_first_copy AND _complete, 1, NULL) AS _key_rows")
     return checked.selectExpr(
         *map(quoted, rows.columns),
         f"""CASE
             WHEN _first_copy IS NULL THEN '{REPEATED_ROW}'
-            WHEN NOT {complete} THEN '{MISSING_VALUE}'
+            WHEN NOT _complete THEN '{MISSING_VALUE}'
             WHEN _key_rows IS DISTINCT FROM 1 THEN '{REPEATED_KEY}'
         END AS reject_reason""",
         "_key_rows IS NOT NULL AS kept",
@@ -76,3 +78,16 @@ def kept_rows(checked: DataFrame) -> DataFrame:
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
     return checked.where("reject_reason IS NOT NULL")
+
+
+def rejections(checked: DataFrame) -> DataFrame:
+    """Only the row numbers and verdicts of the rejected rows: all that need be stored beside the table itself."""
+    return rejected_rows(checked).select(ROW_NO, *VERDICT_COLUMNS)
+
+
+def rows_rejected_by(rows: DataFrame, rejections: DataFrame) -> DataFrame:
+    return rows.join(rejections, ROW_NO)
+
+
+def rows_kept_despite(rows: DataFrame, rejections: DataFrame) -> DataFrame:
+    return rows.join(rejections.where("NOT kept"), ROW_NO, "anti")

@@ -112,9 +112,9 @@ def bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the nine tables, quarantine their rejects, and count the verdicts."""
     folder = scratch_folder(spark, "validation")
-    checked = Layer(spark, f"{folder}/checked")
-    validate(raw_with_lineage(spark, data_dir), checked, Quarantine(spark, f"{folder}/rejects"))
-    return verdict_counts(checked.read())
+    tables, verdicts = raw_with_lineage(spark, data_dir), Layer(spark, f"{folder}/verdicts")
+    validate(tables, verdicts, Quarantine(spark, f"{folder}/rejects"))
+    return verdict_counts(tables, verdicts.read())
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

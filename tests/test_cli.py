@@ -32,6 +32,9 @@ def test_report_runs_on_the_silver_layer_of_a_refresh(spark, awkward_dir, tmp_pa
     (tmp_path / "job.toml").write_text(f'root = "{tmp_path}"\ndatabases.warehouse.url = "jdbc:unused:"\n{sources}')
     main(["refresh", str(tmp_path / "job.toml"), "--run-id", "night-1", "--until", "silver"])
     assert "night-1 has finished: extract, bronze, validation, silver" in capsys.readouterr().out
+    main(["paths", str(tmp_path / "job.toml")])
+    paths = {(layer, table): path for layer, table, path in map(str.split, capsys.readouterr().out.splitlines())}
+    assert len(paths) == 6 and "payment_value" in spark.read.parquet(paths["silver", "payments"]).columns
 
     main(["query", "payment_mix", "--data", f"{tmp_path}/silver", "--output", f"{tmp_path}/mix"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/mix"), duckdb_over(awkward_dir), statement("payment_mix"))
