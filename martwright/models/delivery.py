@@ -22,7 +22,12 @@ from martwright.storage.scratch import materialize
 # An average delay is drawn towards zero as if this many deliveries without one had been seen as well.
 PRIOR_DELIVERIES = 5
 RIDGE_PENALTY = 1e-5
-LONGEST_PREDICTION_DAYS = 3650
+# The exponential of anything larger is not a finite double.
+_LARGEST_EXPONENT = 709
+
+# Which past orders each model learns from.
+KNOWN_DAYS = "delivery_days >= 0"
+KNOWN_LATENESS = "is_late IS NOT NULL"
 
 # Aggregates over an order's shipments; all are known when it is placed.
 FEATURES = {
@@ -38,19 +43,19 @@ FEATURES = {
 }
 
 
-def order_features(silver: Silver, cutoff: date) -> DataFrame:
+def order_features(silver: Silver, cutoff: date, outcome_known: str) -> DataFrame:
     """One stored row per order with its ``FEATURES``, its outcomes, and whether it is history or to be scored.
 
-    History is what was both purchased and delivered before ``cutoff``.
+    History is what was both purchased and delivered before ``cutoff``, and meets ``outcome_known``.
     """
     orders = dated_orders(silver).selectExpr(
         "order_id",
         "customer_id",
         "datediff(date(order_estimated_delivery_date), date(order_purchase_timestamp)) AS promised_days",
         f"date(order_purchase_timestamp) >= DATE '{cutoff}' AS is_scored",
-        f"NOT is_scored AND date(order_delivered_customer_date) < DATE '{cutoff}' AS is_history",
         f"{DELIVERY_DAYS} AS delivery_days",
         f"{IS_LATE} AS is_late",
+        f"NOT is_scored AND date(order_delivered_customer_date) < DATE '{cutoff}' AND {outcome_known} AS is_history",
     )
     stored = materialize(shipments_of(orders, silver), "shipments")
     delayed = shipments = _with_delay(stored)
@@ -68,7 +73,7 @@ def order_features(silver: Silver, cutoff: date) -> DataFrame:
 def predict_days(features: DataFrame) -> DataFrame:
     """The days that each scored order will take. Fitting their logarithm aims at the median, not the mean."""
     scored = _fit_and_score(features, "log1p(if(delivery_days >= 0, delivery_days, NULL))", "gaussian", 0.0)
-    days = f"least(greatest(expm1(prediction), 0), {LONGEST_PREDICTION_DAYS})"
+    days = f"expm1(least(greatest(prediction, 0), {_LARGEST_EXPONENT}))"
     return scored.selectExpr("order_id", "delivery_days", f"{days} AS predicted_days")
 
 

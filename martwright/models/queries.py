@@ -15,12 +15,13 @@ CUTOFF = date(2024, 10, 1)
 
 def late_delivery_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """For each order from the cutoff on, the probability that it misses its promised day."""
-    return delivery.predict_lateness(delivery.order_features(open_silver(spark, data_dir), cutoff))
+    features = delivery.order_features(open_silver(spark, data_dir), cutoff, delivery.KNOWN_LATENESS)
+    return delivery.predict_lateness(features)
 
 
 def delivery_days_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """For each order from the cutoff on, the days it will take to arrive."""
-    return delivery.predict_days(delivery.order_features(open_silver(spark, data_dir), cutoff))
+    return delivery.predict_days(delivery.order_features(open_silver(spark, data_dir), cutoff, delivery.KNOWN_DAYS))
 
 
 def review_text_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

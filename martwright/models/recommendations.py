@@ -23,6 +23,8 @@ from martwright.storage.scratch import materialize, write_scratch
 # Everybody's taste counts for as much as this many of the customer's own purchases.
 PRIOR_PURCHASES = 3
 
+PLACES_PER_BLOCK = 1000
+
 # A product stands on the catalogue's shelf, named by empty text, and on that of its category.
 _SHELVES = "explode(array('', '/' || coalesce(product_category_name, ''))) AS shelf"
 
@@ -52,7 +54,13 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     offers = materialize(lookup(ranked, shelf_sizes, "shelf", spread_by=["product_id"], like=shelved), "offers")
 
     owned = purchases.selectExpr("customer_id", _SHELVES).groupBy("customer_id", "shelf").agg(*named(owned="count(*)"))
-    wanted = owned.selectExpr("*", f"explode(sequence(1, {count} + owned)) AS place")
+    # A reseller may own much of the catalogue, so the places to read are dealt out in blocks before they are listed.
+    blocks = owned.selectExpr("*", f"explode(sequence(1, {count} + owned, {PLACES_PER_BLOCK})) AS first_place")
+    last_place = f"least(first_place + {PLACES_PER_BLOCK - 1}, {count} + owned)"
+    partitions = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = blocks.repartition(partitions, "customer_id", "shelf", "first_place").selectExpr(
+        "*", f"explode(sequence(first_place, {last_place})) AS place"
+    )
     taste = f"if(shelf = '', 0, owned / shelf_buyers) + {PRIOR_PURCHASES / max(written.row_count, 1)!r}d"
     candidates = lookup(wanted, offers, ["shelf", "place"], "inner", spread_by=["customer_id"]).selectExpr(
         "customer_id", "product_id", f"buyers * ({taste}) AS score", "false AS is_owned"

@@ -1,22 +1,28 @@
 """What the words of a review say: whether the customer is unhappy, and about what."""
 
+import math
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, RegexTokenizer
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, RegexTokenizer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from martwright.functions.expressions import literal, named
+from martwright.operators.joins import lookup
 from martwright.storage.scratch import materialize
 
 # A run of letters and digits in any script, or one symbol such as an emoji.
 WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
-COMPLAINT_VOCABULARY_SIZE = 20_000
 WORDS_PER_TOPIC = 6
-OTHER_TOPIC = "(other)"
+NO_WORDS = "(no words)"
+
+# All words are hashed into this many buckets, so the topic model has one size for any vocabulary.
+WORD_BUCKETS = 1 << 16
+# The weight of a word that is no commoner in complaints than in other reviews.
+ORDINARY_WORD_WEIGHT = 0.02
 
 
 def worded_reviews(reviews: DataFrame) -> DataFrame:
@@ -36,68 +42,84 @@ def worded_reviews(reviews: DataFrame) -> DataFrame:
 def predict_negative(worded: DataFrame, cutoff: date) -> DataFrame:
     """The probability that each review created from ``cutoff`` on scores 2 or less, from its words alone.
 
-    Naive Bayes learns from the earlier reviews in one pass. Words it has not seen are passed over.
+    Naive Bayes learns from the earlier reviews. The model is a table with a row for each of their words, however
+    many those are. Words it has not seen are passed over.
     """
-    training = worded.where(f"date(review_creation_date) < DATE '{cutoff}'").selectExpr(
-        "words", "double(is_negative) AS label"
-    )
+    training = worded.where(f"date(review_creation_date) < DATE '{cutoff}'")
     scored = worded.where(f"date(review_creation_date) >= DATE '{cutoff}'")
-    negative_share, most_words = training.selectExpr("coalesce(avg(label), 0.5d)", "max(size(words))").first()
+    negative_share, most_words = training.selectExpr("coalesce(avg(int(is_negative)), 0.5d)", "max(size(words))").first()
     if not most_words or negative_share in (0, 1):
         return scored.selectExpr("review_id", "is_negative", f"{negative_share!r}d AS negative_probability")
 
-    counter = CountVectorizer(inputCol="words", outputCol="features").fit(training)
-    model = NaiveBayes().fit(counter.transform(training))
-    return model.transform(counter.transform(scored)).select(
-        "review_id", "is_negative", vector_to_array("probability")[1].alias("negative_probability")
-    )
+    uses = materialize(_word_uses(training, "words"), "word-uses")
+    negative_words, other_words = uses.selectExpr("sum(in_complaints + 1)", "sum(in_others + 1)").first()
+    odds = f"(in_complaints + 1) / (in_others + 1) * {other_words / negative_words!r}d"
+    words = scored.selectExpr("review_id", "is_negative", "explode_outer(words) AS word")
+    weighed = lookup(words, uses.selectExpr("word", f"ln({odds}) AS evidence"), "word", spread_by=["review_id"])
+    log_odds = f"{math.log(negative_share / (1 - negative_share))!r}d + coalesce(sum(evidence), 0)"
+    return weighed.groupBy("review_id", "is_negative").agg(*named(negative_probability=f"1 / (1 + exp(-({log_odds})))"))
 
 
 def complaint_topics(worded: DataFrame, topics: int = 6, iterations: int = 12) -> DataFrame:
     """Find recurring themes in the reviews that score 2 or less, and give each such review its main one.
 
-    The themes come from latent Dirichlet allocation. ``topic_words`` name a theme and ``topic_share`` is how
-    much of the review it accounts for. A review without any complaint word gets topic 0.
+    The themes come from latent Dirichlet allocation over all words, each weighed by how typical of complaints it
+    is. ``topic_words`` name a theme and ``topic_share`` is how much of the review it accounts for. Only a review
+    without any word gets topic 0.
     """
     complaints = worded.where("is_negative")
     about = ["review_id", "order_id", "review_score"]
-    vocabulary = _complaint_words(worded)
-    if not vocabulary:
-        return complaints.selectExpr(
-            *about, "0 AS topic_no", f"'{OTHER_TOPIC}' AS topic_words", "double(NULL) AS topic_share"
-        )
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
+    # HashingTF hashes an integer as the SQL function does, but not a string, so it is given the hashes of the words.
+    uses = _word_uses(worded, "array_distinct(words)").selectExpr("*", f"pmod(hash(hash(word)), {WORD_BUCKETS}) bucket")
+    uses = materialize(uses.where("in_complaints > 0"), "word-uses")
+    weights = _bucket_weights(worded, uses)
+    if not weights.any():
+        return complaints.selectExpr(*about, "0 AS topic_no", f"'{NO_WORDS}' AS topic_words", "double(NULL) topic_share")
+
+    terms = complaints.selectExpr(*about, "transform(words, word -> hash(word)) AS terms")
+    hashed = HashingTF(inputCol="terms", outputCol="present", numFeatures=WORD_BUCKETS, binary=True).transform(terms)
+    # Empty buckets would only add to the prior, and so blur the topics of a small vocabulary.
+    used = np.flatnonzero(weights).tolist()
+    compact = VectorSlicer(inputCol="present", outputCol="used", indices=used).transform(hashed)
+    weighed = ElementwiseProduct(scalingVec=weights[used], inputCol="used", outputCol="features").transform(compact)
     learner = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=0)
-    model = learner.fit(counter.transform(complaints))
-    names = [
-        literal(", ".join(vocabulary[index] for index in topic.termIndices))
-        for topic in sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
-    ]
+    model = learner.fit(weighed)
+    names = [NO_WORDS, *_topic_names(model, used, uses)]
     return (
-        model.transform(counter.transform(complaints))
+        model.transform(weighed)
         .select(*about, vector_to_array("topicDistribution").alias("shares"))
         .selectExpr("*", "nullif(array_max(shares), 0) AS topic_share")
         .selectExpr(
             *about,
             "coalesce(int(array_position(shares, topic_share)), 0) AS topic_no",
-            f"array('{OTHER_TOPIC}', {', '.join(names)})[topic_no] AS topic_words",
+            f"array({', '.join(map(literal, names))})[topic_no] AS topic_words",
             "topic_share",
         )
     )
 
 
-def _complaint_words(worded: DataFrame) -> list[str]:
-    """The commonest words that recur in complaints and are clearly rarer in other reviews.
+def _word_uses(worded: DataFrame, words: str) -> DataFrame:
+    by_word = worded.selectExpr("is_negative", f"explode({words}) AS word").groupBy("word")
+    return by_word.agg(*named(in_complaints="count_if(is_negative)", in_others="count_if(NOT is_negative)"))
+
 
-    The comparison does the work of a stop-word list, in any language.
+def _bucket_weights(worded: DataFrame, uses: DataFrame) -> np.ndarray:
+    """For each bucket, the share of its uses in complaints that goes beyond its rate in other reviews.
+
+    The comparison does the work of a stop-word list, in any language, and leaves every word some weight.
     """
     complaints, others = worded.selectExpr("count_if(is_negative)", "count_if(NOT is_negative)").first()
-    uses = (
-        worded.selectExpr("is_negative", "explode(array_distinct(words)) AS word")
-        .groupBy("word")
-        .agg(*named(in_complaints="count_if(is_negative)", in_others="count_if(NOT is_negative)"))
-        .where(f"in_complaints >= 3 AND in_complaints * {others}d >= 1.5 * in_others * {complaints}d")
-    )
-    commonest = uses.orderBy(["in_complaints", "word"], ascending=[False, True]).limit(COMPLAINT_VOCABULARY_SIZE)
-    return [row.word for row in commonest.collect()]
+    surplus = f"1 - sum(in_others) * {complaints / max(others, 1)!r}d / sum(in_complaints)"
+    weights = np.zeros(WORD_BUCKETS)
+    for bucket, weight in uses.groupBy("bucket").agg(*named(weight=surplus)).collect():
+        weights[bucket] = max(weight, ORDINARY_WORD_WEIGHT)
+    return weights
+
+
+def _topic_names(model: LDAModel, used: list[int], uses: DataFrame) -> list[str]:
+    """Each topic's leading buckets, each under the word that complaints use most in it."""
+    topics = sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
+    leading = [[used[index] for index in topic.termIndices] for topic in topics]
+    wanted = uses.where(uses.bucket.isin([bucket for buckets in leading for bucket in buckets]))
+    words = dict(wanted.groupBy("bucket").agg(*named(word="max(struct(in_complaints, word)).word")).collect())
+    return [", ".join(words[bucket] for bucket in buckets if bucket in words) for buckets in leading]

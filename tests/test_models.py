@@ -80,14 +80,24 @@ def test_review_model_ignores_case_and_reads_to_the_end(spark):
     assert scores[0] == scores[1] == scores[2] > 0.8 and scores[3] == pytest.approx(0.5)
 
 
+def test_rarest_word_of_a_large_vocabulary_still_counts(spark):
+    common = [" ".join(f"w{number}" for number in range(start, start + 30_000)) for start in range(0, 270_000, 30_000)]
+    history = [(score, text, "2024-01-01") for score in "15" for text in common] + [("1", "rare", "2024-01-01")]
+    new = [("3", text, "2024-11-01") for text in ("rare", "unseen")]
+    rare, unseen = (row[2] for row in rows_of(predict_negative(reviews_of(spark, history + new), date(2024, 10, 1))))
+    assert rare > unseen + 0.1
+
+
 def test_complaints_are_grouped_by_theme(spark):
     chance = random.Random(2)
     themes = [["late", "waiting", "weeks", "courier", "delayed"], ["broken", "cracked", "dented", "torn", "faulty"]]
     complaints = [("1", "the " + " ".join(chance.sample(themes[n % 2], 4)), None) for n in range(60)]
-    reviews = reviews_of(spark, [*complaints, ("2", "the", None), *[("5", "the best", None)] * 30])
+    complaints += [("2", "the", None), ("1", "rare", None), ("1", "?", None)]
+    reviews = reviews_of(spark, [*complaints, *[("5", "the best", None)] * 30])
     found = rows_of(complaint_topics(reviews, topics=2))
     topics = [row[3] for row in found]
-    assert {tuple(set(topics[:60:2])), tuple(set(topics[1:60:2]))} == {(1,), (2,)} and topics[60:] == [0]
+    assert {tuple(set(topics[:60:2])), tuple(set(topics[1:60:2]))} == {(1,), (2,)}
+    assert all(topics[60:62]) and topics[62:] == [0]
     assert set(found[0][4].split(", ")[:5]) == set(themes[0])
 
 
@@ -141,7 +151,8 @@ def test_recommendations_beat_popularity(spark):
     assert sum(bool(later[customer] & products) for customer, products in recommended.items()) > popular_hits
 
 
-def test_recommendations_equal_scoring_every_product(spark):
+def test_recommendations_equal_scoring_every_product(spark, monkeypatch):
+    monkeypatch.setattr("martwright.models.recommendations.PLACES_PER_BLOCK", 3)
     chance = random.Random(8)
     category = {f"p{n:02}": chance.choice(["a", "b", "c", None]) for n in range(25)}
     owned = {f"c{n}": set(chance.sample(sorted(category), size)) for n, size in enumerate([25, 23, 12, *[1, 2, 3] * 8])}
