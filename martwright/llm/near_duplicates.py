@@ -113,10 +113,11 @@ def _components(documents: DataFrame, sets: DataFrame, resemblance: Resemblance,
 
 
 def _inverted_lists(sets: DataFrame, threshold: float, sketch_size: int, store: Store) -> DataFrame:
-    """Rows ``(value, set_id, oddity)`` for the rarest values of each sketch that some other sketch holds too.
+    """A row for each of the rarest values of a sketch that some other sketch holds too.
 
     If two sketches share ``n`` values, the rarest of those is not among the ``n - 1`` commonest of either.
-    ``oddity`` is the share of a sketch that no other has.
+    ``oddity`` is the share of a sketch that no other has, and ``largest_match`` the size of the largest set that
+    could be linked to this one with that ``value`` as the rarest they share.
     """
     values = sets.selectExpr("set_id", "n_shingles", "explode(sketch) AS value")
     shared = store(values.groupBy("value").agg(*named(holders="count(*)")).where("holders > 1")).rows
@@ -125,9 +126,15 @@ def _inverted_lists(sets: DataFrame, threshold: float, sketch_size: int, store:
 
     of_large_union = f"{threshold}D * {sketch_size} - {_allowance(threshold, sketch_size)}"
     least_shared = f"greatest(1, ceil(least({threshold}D * n_shingles, {of_large_union}) - 1e-9))"
-    listed = f"slice(shared.value, 1, int(greatest(0, size(shared) - {least_shared} + 1)))"
+    listed = f"slice(shared, 1, int(greatest(0, size(shared) - {least_shared} + 1)))"
     oddity = f"1 - size(shared) / least(n_shingles, {sketch_size})"
-    return store(by_set.selectExpr(f"explode({listed}) AS value", "set_id", f"{oddity} AS oddity")).rows
+    entries = by_set.selectExpr(
+        "set_id", "n_shingles", f"{oddity} AS oddity", "size(shared) AS n_shared", f"posexplode({listed}) (place, entry)"
+    )
+    # How many shingles are left to share is known only where a set and all its partners are sketched in full.
+    left = f"if(n_shingles <= {threshold * sketch_size}D, n_shared - place, n_shingles)"
+    largest_match = f"floor({left} * {(1 + threshold) / threshold}D + 1e-6) - n_shingles AS largest_match"
+    return store(entries.selectExpr("entry.*", "set_id", "n_shingles", "oddity", largest_match)).rows
 
 
 def _allowance(threshold: float, sketch_size: int) -> str:
@@ -154,12 +161,13 @@ def _with_typical_members(lists: DataFrame) -> DataFrame:
 
 
 def _in_mixed_lists(lists: DataFrame, labels: DataFrame) -> DataFrame:
-    """The entries, with their labels, of the lists that span several components; of equal lists only one."""
+    """The entries, with their labels, of the lists that span several components; of equal lists the rarest."""
     entries = lists.join(labels, "set_id")
-    summaries = entries.groupBy("value").agg(
+    summaries = entries.groupBy("holders", "value").agg(
         *named(mixed="min(component) != max(component)", members="bit_xor(xxhash64(set_id))", first="min(set_id)")
     )
-    mixed = summaries.where("mixed").groupBy("members", "first").agg(*named(value="min(value)")).select("value")
+    equal_lists = summaries.where("mixed").groupBy("members", "first")
+    mixed = equal_lists.agg(*named(value="min(struct(holders, value)).value")).select("value")
     return lookup(entries, mixed, "value", "semi", spread_by=["set_id"], like=lists)
 
 
@@ -180,8 +188,11 @@ def _links_between_components(sets: DataFrame, resemblance: Resemblance, store:
 
     heaviest = entries.groupBy("value").agg(*named(heaviest="max(weight)"))
     lighter = lookup(entries, heaviest, "value", spread_by=["set_id"]).where("weight < heaviest").drop("cell")
-    listed_cells = entries.selectExpr("value", "cell", "weight AS cell_weight").distinct()
-    requests = lighter.join(listed_cells, "value").where("weight < cell_weight")
+    listed_cells = entries.groupBy("value", "cell", F.col("weight").alias("cell_weight")).agg(
+        *named(smallest_member="min(n_shingles)", cell_match="max(largest_match)")
+    )
+    sizes_allow = "smallest_member <= largest_match AND n_shingles <= cell_match"
+    requests = lighter.join(listed_cells, "value").where(f"weight < cell_weight AND {sizes_allow}")
     requests = store(requests.selectExpr("set_id", "component AS node", "cell").distinct()).rows
 
     members = sets.join(entries.select("set_id", "cell").distinct(), "set_id")
