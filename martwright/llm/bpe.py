@@ -9,6 +9,8 @@ Token ids are packed as little-endian unsigned 32-bit integers, the form in whic
 """
 
 import re
+import string
+import struct
 from collections.abc import Callable, Iterable
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -30,7 +32,7 @@ from martwright.operators.joins import lookup
 
 TOKEN_TYPE = np.dtype("<u4")
 MIN_CHUNK_BYTES = 64
-MAX_REMEMBERED_WORDS = 400_000
+MAX_REMEMBERED_WORDS = 170_000
 
 # The random value of each byte in the gear hash, whose window is the last 32 bytes.
 _GEAR = mixed(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
@@ -88,7 +90,8 @@ def _shared_definition(spark: SparkSession, tokenizer_file: str) -> Broadcast:
 def _shared_chunks(texts: DataFrame, definition: Broadcast, chunk_bytes: int, store: Store) -> Stored:
     """For each ``holder`` of chunks that occur more than once, those ``chunks`` in order, with their ids."""
     spark = texts.sparkSession
-    cut = text_function(spark, partial(_chunks, chunk_bytes), "array<struct<start: int, end: int, fingerprint: binary>>")
+    chunk = "struct<start: int, end: int, fingerprint: binary>"
+    cut = text_function(spark, partial(_chunks, chunk_bytes), f"array<{chunk}>")
     chunks = store(texts.select("holder", cut("text").alias("chunks")).selectExpr("holder", "inline(chunks)")).rows
     repeated = chunks.groupBy("fingerprint").agg(*named(uses="count(*)", owner="min(holder)")).where("uses > 1")
     uses = store(lookup(chunks, store(repeated).rows, "fingerprint", "inner", spread_by=["holder"])).rows
@@ -211,9 +214,10 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         # A tokenizer that marks word ends and drops white space encodes every word by itself.
-        by_word = getattr(self._tokenizer.model, "end_of_word_suffix", None) and not self._whole(b" \t\n\v\f\r")
-        self._words = _WordMemory(self._whole) if by_word else None
+        by_word = getattr(self._model, "end_of_word_suffix", None) and not self._whole(b" \t\n\v\f\r")
+        self._words = _WordMemory(self._word if self._leaves_letters_alone() else self._whole) if by_word else None
         last_id = max(self._tokenizer.get_vocab().values())
         self._tokens = pa.array([*map(self._tokenizer.id_to_token, range(last_id + 1)), None], pa.string())
 
@@ -233,8 +237,24 @@ class Codec:
         lists = (ids[start:end].tolist() for start, end in pairwise(offsets))
         return pa.array([self._tokenizer.decode(row, skip_special_tokens=False) for row in lists], pa.string())
 
+    def _leaves_letters_alone(self) -> bool:
+        """Whether a word of the letters a to z reaches the model as it is."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        alphabet = string.ascii_lowercase.encode() * 3
+        return not any(token.content.isalpha() for token in added) and self._word(alphabet) == self._whole(alphabet)
+
+    def _word(self, word: bytes) -> bytes:
+        """Normalising and splitting take most of the library's time, and a plain word needs neither."""
+        if not (word.isalpha() and word.islower()):
+            return self._whole(word)
+        return _packed([token.id for token in self._model.tokenize(word.decode())])
+
     def _whole(self, text: bytes) -> bytes:
-        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, TOKEN_TYPE).tobytes()
+        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

@@ -20,7 +20,7 @@ from martwright.storage.commits import write_parquet
 from martwright.storage.folders import Folder
 from martwright.storage.scratch import scratch_folder, shared_folder
 
-MAX_BROADCAST_KEYS = 4_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -105,7 +105,7 @@ def _store(rows: DataFrame, path: str) -> Stored:
 def _prepare(spark: SparkSession) -> None:
     # Spark's default batch is sized for numbers. Of text it would hold tens of megabytes, several times over.
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+        spark.conf.set(_BATCH_BYTES, "1m")
     _ship_library(spark.sparkContext)
 
 
