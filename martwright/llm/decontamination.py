@@ -141,7 +141,8 @@ class _PassageIndex:
             return
 
         entries = ranges(first, hits)
-        passages, diagonals = self._full_bands(self.passage_of[entries], np.repeat(places, hits) - self.place_of[entries])
+        hit_diagonals = np.repeat(places, hits) - self.place_of[entries]
+        passages, diagonals = self._full_bands(self.passage_of[entries], hit_diagonals)
         for at in range(0, len(passages), MAX_ALIGNMENTS):
             part = slice(at, at + MAX_ALIGNMENTS)
             start, end, edits = self._align(text, passages[part], diagonals[part])

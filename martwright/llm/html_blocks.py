@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 import xxhash
@@ -55,6 +56,8 @@ _CHROME_WORDS = frozenset(
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# After these, as in "has-comments" or "tag-social", such a word says what an element has and not what it is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
 
 
 @dataclass(eq=False, slots=True)
@@ -203,7 +206,8 @@ def _described(attributes: str) -> tuple[str, bool, bool]:
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = [word.lower() for word in _NAME_PART.findall(named)]
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
-    return " ".join(words), not _CHROME_WORDS.isdisjoint(words), hidden
+    claimed = (word for before, word in pairwise(["", *words]) if before not in _QUALIFIERS)
+    return " ".join(words), not _CHROME_WORDS.isdisjoint(claimed), hidden
 
 
 def _token(text: str, parent: int) -> int:

@@ -113,7 +113,7 @@ def _own_slots(page: Page) -> dict[int, _Slot]:
 def _declared_chrome(page: Page) -> set[Element]:
     """The elements that say they are no part of the article, and all inside them.
 
-    Two kinds are not believed: wrappers of the whole content, such as ``<div class="with-sidebar">``, and the
+    Two kinds are not believed: wrappers of the whole content, such as ``<div class="sidebar-left">``, and the
     header that holds an article's headline, of which only the headings stay.
     """
     prose = offsets_of([len(block.text) - block.link_chars for block in page.blocks]).tolist()
@@ -123,7 +123,8 @@ def _declared_chrome(page: Page) -> set[Element]:
 
     def wraps_content(element: Element) -> bool:
         holds_most = 2 * (prose[element.end] - prose[element.start]) > prose[-1] and element.tag != "header"
-        return "main" in landmarks[element] or "h1" in landmarks[element] and (holds_most or len(landmarks[element]) > 1)
+        held = landmarks[element]
+        return "main" in held or "h1" in held and (holds_most or "article" in held)
 
     chrome, in_article, article_headers = set(), set(), set()
     for element in page.elements[1:]:

@@ -32,6 +32,8 @@ from martwright.operators.joins import lookup
 ENTRY = np.dtype([("token", "<i8"), ("chrome", "?"), ("repeats", "?"), ("prose", "<f4")])
 
 CHROME_SHARE = 0.8
+# A slot with more prose than this on its average page is not chrome, even if some long article recurs in it.
+MAX_CHROME_PROSE = 50
 
 # One token of one page. The text of an element counts under the tokens of its blocks.
 _OCCURRENCES = pa.list_(
@@ -76,12 +78,14 @@ def deduce_templates(pages: DataFrame, support: Support = Support()) -> DataFram
         frequent = store(frequent).rows
 
         # The paths of elements make them nest even where their order varies, so only texts need a valid class.
-        members = frequent.join(_judged_classes(occurrences, frequent), ["host", "vector"]).where("valid OR NOT is_text")
+        classes = _judged_classes(occurrences, frequent)
+        members = frequent.join(classes, ["host", "vector"]).where("valid OR NOT is_text")
+        lacks_prose = f"prose_chars <= least({1 - CHROME_SHARE} * slot_chars, {MAX_CHROME_PROSE} * pages)"
         described = members.join(_slot_contents(tokens), ["host", "token"], "left").selectExpr(
             "host",
             f"""struct(
                 vector, parent, token,
-                is_text OR coalesce(prose_chars <= {1 - CHROME_SHARE} * slot_chars, false) AS chrome,
+                is_text OR coalesce({lacks_prose}, false) AS chrome,
                 most_times > 1 AS repeats,
                 coalesce(prose_chars / pages, 0) AS prose
             ) AS member""",

@@ -192,7 +192,8 @@ def _count_features(batches: Batches) -> Batches:
                 counts[_BUCKETS:] += np.bincount(words.distinct_scripts, uses * words.distinct_lengths, len(_SCRIPTS))
     for language, counts in totals.items():
         used = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(language, len(used)), "feature": used, "uses": counts[used].astype(int)})
+        uses = counts[used].astype(np.int64)
+        yield pa.record_batch({"lang": pa.repeat(language, len(used)), "feature": used, "uses": uses})
 
 
 def _identify(shared_model: Broadcast, penalty: int, texts: pa.Array) -> pa.Array:

@@ -128,9 +128,8 @@ def _inverted_lists(sets: DataFrame, threshold: float, sketch_size: int, store:
     least_shared = f"greatest(1, ceil(least({threshold}D * n_shingles, {of_large_union}) - 1e-9))"
     listed = f"slice(shared, 1, int(greatest(0, size(shared) - {least_shared} + 1)))"
     oddity = f"1 - size(shared) / least(n_shingles, {sketch_size})"
-    entries = by_set.selectExpr(
-        "set_id", "n_shingles", f"{oddity} AS oddity", "size(shared) AS n_shared", f"posexplode({listed}) (place, entry)"
-    )
+    described = by_set.selectExpr("*", f"{oddity} AS oddity", "size(shared) AS n_shared")
+    entries = described.selectExpr("* EXCEPT (shared)", f"posexplode({listed}) AS (place, entry)")
     # How many shingles are left to share is known only where a set and all its partners are sketched in full.
     left = f"if(n_shingles <= {threshold * sketch_size}D, n_shared - place, n_shingles)"
     largest_match = f"floor({left} * {(1 + threshold) / threshold}D + 1e-6) - n_shingles AS largest_match"

@@ -22,7 +22,8 @@ def unlabelled_page(chance: random.Random, paragraphs: list[str], title: str) ->
     return (
         f'<div class="a"><h1>The Daily Test</h1><ul>{links}</ul></div><div class="b"><h1>{title}</h1>'
         f'<div class="c"><div class="o">{offer}</div>{body}<p>Thanks for reading.</p><ul>{links}</ul></div>'
-        f'<div class="d">{comments}</div></div><div class="e"><p>{prose(chance, 50)}</p></div><div class="f">Legal</div>'
+        f'<div class="d">{comments}</div></div><div class="e"><p>{prose(chance, 50)}</p></div>'
+        '<div class="f">Legal</div>'
     )
 
 
@@ -46,12 +47,15 @@ def test_pages_without_a_template_and_odd_rows(spark):
         "<form><p>Sign up</p></form><footer>Legal</footer>"
     )
     article = '<article><header><h1>Title</h1><p>Share</p></header><p>Body</p><div class="ad-slot">Buy</div></article>'
+    texts = ["x" * 9000, "x" * 9000, "y" * 200, "z" * 200]
     cases = [
         (None, None, ""),
         ("no host", "", ""),
         ("https://a.test/", "plain 😀 text", "plain 😀 text"),
         ("https://b.test/", chrome.format(article), "Title\nBody"),
-        ("https://c.test/", f'<div class="with-sidebar">{chrome.format(article)}</div>', "Title\nBody"),
+        ("https://c.test/", f'<div class="sidebar-left">{chrome.format(article)}</div>', "Title\nBody"),
+        ("https://h.test/", chrome.format('<div class="post has-comments"><h2>Title<p>Body</div>'), "Title\nBody"),
+        *[("https://i.test/", f"<h1>{number}</h1><p>{text}", f"{number}\n{text}") for number, text in enumerate(texts)],
         ("https://d.test/", chrome.format(""), ""),
         ("https://e.test/", "<div>" * 20_000 + "<p>word</p>" * 20_000, "\n".join(["word"] * 20_000)),
         *[("https://f.test/", chrome.format(article), "Title\nBody")] * 6,
@@ -71,7 +75,7 @@ def test_no_pages_give_no_texts(spark):
         ("<P>a<B>b</b> \n c&nbsp;&amp;lt; &#233;<br>d<p>e", ["ab c &lt; é", "d", "e"]),
         ('<script>x = "</p>"</script><style>p{}</style><!-- <p>x --><title>x</title>a', ["a"]),
         ('<p title="x > y">1 < 2</p></div></i><p>cut <a href="x', ["1 < 2", "cut"]),
-        ("<p hidden>x</p><p>a<button>x</button><svg><text>x</text></svg>b<span style='display: none'>x</p>c", ["ab", "c"]),
+        ("<p hidden>x</p><p>a<button>x</button><svg><text>x</text></svg>b<i style='display:none'>x</p>c", ["ab", "c"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul>", ["a", "b", "c", "d", "e"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
     ],
