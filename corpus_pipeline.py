@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of co
 return the documents that they keep, with the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from martwright.llm.line_dedup import drop_repeated_lines
 from martwright.llm.near_duplicates import drop_near_duplicates
 from martwright.llm.queries import read_table, token_digests, tokenizer_path
 from martwright.llm.runtime import keep
+from martwright.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -83,3 +86,11 @@ def _unpacked(docs: DataFrame, **changed: Column) -> list[Column]:
     """The columns of ``docs`` from their packed form, apart from those that have ``changed``."""
     changed = {"text": F.col("text"), **changed}
     return [changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns]
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokens as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
