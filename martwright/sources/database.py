@@ -76,7 +76,9 @@ class Database:
         if len(shares) < 2:
             return whole
         _, *lists = (", ".join(values) for _, values in sorted(shares))
-        parts = [f"{tag} NOT IN ({', '.join(lists)})", *(f"{tag} IN ({values})" for values in lists)]
+        # Derby would expand NOT IN into one copy of the expression for each value.
+        rest = f"CASE WHEN {tag} IN ({', '.join(lists)}) THEN 1 ELSE 0 END = 0"
+        parts = [rest, *(f"{tag} IN ({values})" for values in lists)]
         return spark.read.jdbc(self.url, table, predicates=parts, properties=self._properties())
 
     def replace(self, rows: DataFrame, table: str, row_count: int | None = None) -> None:

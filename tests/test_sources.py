@@ -1,5 +1,6 @@
 """File and database sources. The broken files are made up for the tests."""
 
+import string
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
@@ -182,7 +183,7 @@ def test_read_is_divided_evenly_whatever_the_gaps(spark, database):
 
 
 def test_table_without_an_integer_key_is_read_over_all_connections(spark, database):
-    keys = [None, "", "😀", "o'", "é", *["hot"] * 300, *(f"{number:x}" for number in range(600))]
+    keys = [None, "", "😀", "o'", "é", *["hot"] * 300, *(string.ascii_letters + "7") * 12]
     rows = [(key, None if number % 50 == 0 else number - 9) for number, key in enumerate(keys)]
     database.replace(frame(spark, "id string, version int", rows), "scattered")
     divided = database.read_scattered(spark, "scattered", ["id", "version"])
