@@ -47,7 +47,8 @@ def predict_negative(worded: DataFrame, cutoff: date) -> DataFrame:
     """
     training = worded.where(f"date(review_creation_date) < DATE '{cutoff}'")
     scored = worded.where(f"date(review_creation_date) >= DATE '{cutoff}'")
-    negative_share, most_words = training.selectExpr("coalesce(avg(int(is_negative)), 0.5d)", "max(size(words))").first()
+    summary = training.selectExpr("coalesce(avg(int(is_negative)), 0.5d)", "max(size(words))")
+    negative_share, most_words = summary.first()
     if not most_words or negative_share in (0, 1):
         return scored.selectExpr("review_id", "is_negative", f"{negative_share!r}d AS negative_probability")
 
@@ -74,7 +75,9 @@ def complaint_topics(worded: DataFrame, topics: int = 6, iterations: int = 12) -
     uses = materialize(uses.where("in_complaints > 0"), "word-uses")
     weights = _bucket_weights(worded, uses)
     if not weights.any():
-        return complaints.selectExpr(*about, "0 AS topic_no", f"'{NO_WORDS}' AS topic_words", "double(NULL) topic_share")
+        return complaints.selectExpr(
+            *about, "0 AS topic_no", f"'{NO_WORDS}' AS topic_words", "double(NULL) AS topic_share"
+        )
 
     terms = complaints.selectExpr(*about, "transform(words, word -> hash(word)) AS terms")
     hashed = HashingTF(inputCol="terms", outputCol="present", numFeatures=WORD_BUCKETS, binary=True).transform(terms)

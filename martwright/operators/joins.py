@@ -94,7 +94,8 @@ def join_details(parents: DataFrame, details: Sequence[Details], key: str) -> Da
 
     # With a stated count, the parts are neither merged for being small on the way in nor left in one scan task.
     partitions = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    joined = parents.withColumn(_SALT, F.explode(_every_salt(parts_of(slice(None))))).repartition(partitions, key, _SALT)
+    all_parts = parts_of(slice(None))
+    joined = parents.withColumn(_SALT, F.explode(_every_salt(all_parts))).repartition(partitions, key, _SALT)
     for number, table in enumerate(details):
         # A salt has one digit per table. A row fixes its own table's digit and is copied for all values of the rest.
         before, own, after = map(parts_of, (slice(number), slice(number, number + 1), slice(number + 1, None)))
