@@ -32,7 +32,7 @@ from martwright.operators.joins import lookup
 
 TOKEN_TYPE = np.dtype("<u4")
 MIN_CHUNK_BYTES = 64
-MAX_REMEMBERED_WORDS = 170_000
+MAX_REMEMBERED_WORDS = 340_000
 
 # The random value of each byte in the gear hash, whose window is the last 32 bytes.
 _GEAR = mixed(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
