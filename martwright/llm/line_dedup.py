@@ -28,6 +28,7 @@ RARITY_BUCKETS = 1 << 20
 CROWD = 32
 EARLIEST_TRIED = 4
 
+_OTHER_WHITE_SPACE = (r"\t", r"\u000B", r"\u000C", r"\r")
 _POSITION = ["doc_id", "line_no"]
 _SHAPE = ["n_words", "low_bits", "high_bits"]
 _IS_LATER = "(doc_id > other_doc_id OR doc_id = other_doc_id AND line_no > other_line_no)"
@@ -73,17 +74,19 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, *, drop_em
         matched_late = store(_matches(undecided, similarity)).as_keys()
 
         originals = lines.join(matched_early, "line_id", "anti").join(matched_late, "line_id", "anti")
-        by_text = originals.groupBy("doc_id", F.expr("line_no & shiftleft(-1L, 32) AS first_line_no"))
+        # The lines of a text are scattered, so lists begun before the shuffle would cost more than they save.
+        by_text = originals.withColumn("first_line_no", F.expr("line_no & shiftleft(-1L, 32)"))
+        by_text = by_text.repartition("doc_id", "first_line_no").groupBy("doc_id", "first_line_no")
         staying = keep(by_text.agg(*named(places="collect_list(int(line_no & 2147483647))")), "staying-lines")
     return _shortened(documents, staying.rows, drop_emptied)
 
 
 def _words(line: str) -> str:
-    spaced = f"lower({line})"
-    for white_space in (r"\t", r"\u000B", r"\u000C", r"\r"):
-        spaced = f"replace({spaced}, '{white_space}', ' ')"
+    # Few lines hold any of these, and looking for them costs a fraction of replacing them.
+    unusual = " OR ".join(f"contains({line}, '{white_space}')" for white_space in _OTHER_WHITE_SPACE)
+    spaced = f"if({unusual}, regexp_replace({line}, '[{''.join(_OTHER_WHITE_SPACE)}]', ' '), {line})"
     # Splitting at one character takes half the time of a pattern, but leaves empty words between two spaces.
-    return f"split({spaced}, ' ')"
+    return f"split(lower({spaced}), ' ')"
 
 
 def _numbered_lines(texts: DataFrame) -> DataFrame:
@@ -95,34 +98,45 @@ def _numbered_lines(texts: DataFrame) -> DataFrame:
 def _distinct_lines(texts: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
     """The first copy of each line: a ``line_id``, its position, size, rarest words and parity bitmap.
 
-    In a prefix, a word is its rarity followed by 32 bits of its hash. Words that agree in those stay separate
+    In a prefix, a word is its rarity times 2^32 plus its hash. Different words that share a hash stay separate
     entries of a line, so that can only add a candidate.
     """
-    hashes = f"array_distinct(array_remove(transform({_words('line')}, word -> xxhash64(word)), xxhash64('')))"
-    worded = _numbered_lines(texts).where(r"line RLIKE r'\S'")
-    lines = worded.selectExpr(*_POSITION, "xxhash64(line) AS fingerprint", f"{hashes} AS hashes")
+    hashes = f"transform(array_except({_words('line')}, array('')), word -> hash(word))"
+    lines = _numbered_lines(texts).selectExpr(*_POSITION, "xxhash64(line) AS fingerprint", f"{hashes} AS hashes")
     # These arrays are read twice and cost more to encode as Parquet than a lost part of them costs to make again.
     lines.persist(StorageLevel.DISK_ONLY)
     try:
-        rarity = f"bigint(rarities[int(word & {RARITY_BUCKETS - 1})])"
         # Spark sorts an array much faster when it knows that no element is null.
-        ranked = f"coalesce(shiftleft({rarity}, 32) | shiftrightunsigned(word, 32), 0L)"
-        flipped = "bits ^ shiftleft(1L, int(word & 63))"
-        described = lines.withColumn("rarities", _rarities(lines)).selectExpr(
+        ranked = f"coalesce(shiftleft(bigint(rarities[word & {RARITY_BUCKETS - 1}]), 32) + word, 0L)"
+        worded = lines.where("size(hashes) > 0").withColumn("rarities", _rarities(lines))
+        in_order = worded.selectExpr(
             *_POSITION,
             "fingerprint",
             "size(hashes) AS n_words",
             f"sort_array(transform(hashes, word -> {ranked})) AS words",
-            f"aggregate(hashes, 0L, (bits, word) -> if(word < 0, {flipped}, bits)) AS low_bits",
-            f"aggregate(hashes, 0L, (bits, word) -> if(word < 0, bits, {flipped})) AS high_bits",
+            "sort_array(concat(hashes, array(0))) AS around_zero",
         )
-        prefix = F.expr(f"slice(words, 1, {_prefix_length(similarity)}) AS prefix")
-        first = described.groupBy("fingerprint", *_SHAPE, prefix).agg(*named(first="min(struct(doc_id, line_no))"))
+        # The sign of a hash chooses the half of the bitmap, so cutting the sorted hashes at zero visits each once.
+        zero = "int(array_position(around_zero, 0))"
+        described = in_order.selectExpr(
+            *_POSITION,
+            "fingerprint",
+            "n_words",
+            f"{_parity(f'slice(around_zero, 1, {zero} - 1)')} AS low_bits",
+            f"{_parity(f'slice(around_zero, {zero} + 1, n_words)')} AS high_bits",
+            f"slice(words, 1, {_prefix_length(similarity)}) AS prefix",
+        )
+        first = described.groupBy("fingerprint", *_SHAPE, "prefix").agg(*named(first="min(struct(doc_id, line_no))"))
         return store(first.selectExpr("monotonically_increasing_id() AS line_id", "first.*", *_SHAPE, "prefix")).rows
     finally:
         lines.unpersist(blocking=True)
 
 
+def _parity(hashes: str) -> str:
+    """64 bits, of which each hash flips the one that its lowest six bits name."""
+    return f"aggregate({hashes}, 0L, (bits, word) -> bits ^ shiftleft(1L, word))"
+
+
 def _rarities(lines: DataFrame) -> Column:
     """An array with the logarithm of the number of lines that use the words of each hash bucket."""
     buckets = lines.selectExpr("explode(hashes) AS word").groupBy(F.expr(f"word & {RARITY_BUCKETS - 1} AS bucket"))
@@ -153,7 +167,7 @@ def _entries(lines: DataFrame, prefix_length: str, similarity: Fraction) -> Data
 
 
 def _crowded_words(indexed: DataFrame) -> DataFrame:
-    common = indexed.where(f"shiftright(word, 32) >= {_rarity(str(CROWD))}")
+    common = indexed.where(f"shiftright(word + {1 << 31}, 32) >= {_rarity(str(CROWD))}")
     sizes = common.groupBy("word", "n_words").agg(*named(lines="count(*)"))
     return sizes.where(f"lines >= {CROWD}").select("word").distinct()
 
@@ -173,7 +187,8 @@ def _candidates(entries: DataFrame, others: DataFrame, direction: str, similarit
     flipped = "(bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits))"
     by_bitmap = f"{flipped} * {high + low}L <= (bigint(n_words) + other_n_words) * {high - low}L"
     pairs = entries.join(_as_other(others), F.expr("word = other_word"))
-    return pairs.where(f"{by_size} AND {direction} AND {by_bitmap}").select("line_id", "other_line_id")
+    # The bitmap goes first: it fails for nearly every pair, which the processor predicts far better than a size test.
+    return pairs.where(f"{by_bitmap} AND {by_size} AND {direction}").select("line_id", "other_line_id")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
@@ -181,24 +196,22 @@ def _as_other(rows: DataFrame) -> DataFrame:
 
 
 def _with_texts(candidates: DataFrame, lines: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
-    """Each distinct pair as the ``line_id`` of its later line, and the text of both."""
+    """Each distinct pair as the ``line_id`` of its later line, the text of both, and the sum of their ``sizes``."""
     pairs = store(candidates.distinct())
     ends = pairs.as_keys().selectExpr("explode(array(line_id, other_line_id)) AS line_id")
-    wanted = store(lines.select("line_id", *_POSITION).join(ends, "line_id", "semi")).as_keys()
+    wanted = store(lines.select("line_id", *_POSITION, "n_words").join(ends, "line_id", "semi")).as_keys()
     holders = texts.join(wanted.select("doc_id"), "doc_id", "semi").where(F.lit(pairs.count > 0))
     worded = store(_numbered_lines(holders).join(wanted, _POSITION).distinct()).rows
     both = pairs.rows.join(_as_other(worded), "other_line_id").join(worded, "line_id")
-    return both.selectExpr(f"if({_IS_LATER}, line_id, other_line_id) AS line_id", "line", "other_line")
+    later = f"if({_IS_LATER}, line_id, other_line_id)"
+    return both.selectExpr(f"{later} AS line_id", "line", "other_line", "bigint(n_words) + other_n_words AS sizes")
 
 
 def _matches(pairs: DataFrame, similarity: Fraction) -> DataFrame:
     """The ids of the lines whose words do reach the threshold in one of their pairs."""
-    sets = (f"array_except({_words(line)}, array('')) AS {line}_words" for line in ("line", "other_line"))
-    reaches = (
-        f"size(array_intersect(line_words, other_line_words)) * {similarity.numerator + similarity.denominator}L"
-        f" >= (bigint(size(line_words)) + size(other_line_words)) * {similarity.numerator}L"
-    )
-    judged = pairs.selectExpr("line_id", *sets).groupBy("line_id").agg(*named(match=f"bool_or({reaches})"))
+    low, high = similarity.numerator, similarity.denominator
+    shared = f"size(array_remove(array_intersect({_words('line')}, {_words('other_line')}), ''))"
+    judged = pairs.groupBy("line_id").agg(*named(match=f"bool_or({shared} * {high + low}L >= sizes * {low}L)"))
     return judged.where("match").drop("match")
 
 
@@ -209,8 +222,9 @@ def _shortened(documents: DataFrame, staying: DataFrame, drop_emptied: bool) ->
     if drop_emptied:
         joined = joined.where(r"places IS NOT NULL OR doc_id IS NULL OR (row.text RLIKE r'\S') IS NOT TRUE")
     split = joined.selectExpr("row", "coalesce(places, array()) AS places", r"split(row.text, '\n') AS lines")
-    untouched = r"transform(lines, (line, place) -> if(row.doc_id IS NULL OR line NOT RLIKE r'\S', place, NULL))"
-    chosen = split.selectExpr("row", "lines", f"sort_array(concat(places, array_compact({untouched}))) AS places")
+    others = "array_except(sequence(0, array_size(lines) - 1), places)"
+    untouched = rf"filter({others}, place -> row.doc_id IS NULL OR lines[place] NOT RLIKE r'\S')"
+    chosen = split.selectExpr("row", "lines", f"sort_array(concat(places, {untouched})) AS places")
     added = {
         "text": F.expr(r"array_join(transform(places, place -> lines[place]), '\n')"),
         "n_lines": F.expr("bigint(coalesce(array_size(lines), 0))"),

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from martwright.llm.line_dedup import CROWD, drop_repeated_lines
 from tests.llm.corpus import DOCUMENTS, edited, prose
 from tests.support import AS_IF_LARGE, assert_rows, frame, plan_of, settings
@@ -32,6 +34,16 @@ def test_removed_lines_are_those_of_all_pairs(spark):
         assert_rows(drop_repeated_lines(frame(spark, DOCUMENTS, rows)), brute_force(rows))
 
 
+def test_words_that_share_a_hash_still_count_as_two(spark):
+    words = spark.range(300_000).selectExpr("md5(string(id)) AS word").selectExpr("word", "hash(word) AS hash")
+    one, twin = words.groupBy("hash").agg(F.collect_list("word").alias("words")).where("size(words) = 2").first().words
+    # The first two lines reach the threshold only with both words, the last two only if the words were one.
+    lines = [f"{one} {twin} a b", f"{one} {twin} a b c", f"{one} d e", f"{twin} d e"]
+    rows = list(enumerate(lines))
+    assert [removed for *_, removed in brute_force(rows)] == [0, 1, 0, 0]
+    assert_rows(drop_repeated_lines(frame(spark, DOCUMENTS, rows)), brute_force(rows))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "a b\nb a", "p"), (1, "a b\nb a", "p"), (2, None, None), (3, "", "q"), (None, "a b", "r")]
     rows += [(4, "A B\n\nc", "s"), (4, "d\na b", "t"), (5, "c\n", "u")]
