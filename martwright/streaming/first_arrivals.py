@@ -26,14 +26,19 @@ class FirstArrivals:
         tallies = self._sightings(rows).groupBy("_kind", "_identity").agg(*named(_seen="count(*)"))
         return rows.unionByName(tallies, allowMissingColumns=True)
 
+    @staticmethod
+    def rows(batch: DataFrame) -> DataFrame:
+        """The rows of a tracked batch with their digests, without the counts."""
+        return batch.where("_seen IS NULL").drop(*_TALLY)
+
     def firsts(self, batch: DataFrame) -> DataFrame:
         """The rows of a tracked batch that are the first of an identity, once for each such identity."""
-        rows = self._rows(batch)
+        rows = self.rows(batch)
         return self._new(batch, rows, f"struct({column_list(self._own_columns(rows))})").select("_first.*")
 
     def flag(self, batch: DataFrame) -> DataFrame:
         """All rows of a tracked batch, each with a column per identity that says whether it is the first."""
-        rows = self._rows(batch)
+        rows = self.rows(batch)
         firsts = self._new(batch, rows, self._order_by).withColumnRenamed("_first", self._order_by)
         kinds = firsts.groupBy(self._order_by).agg(*named(_first_of="bit_or(shiftleft(1, _kind))"))
         flags = (f"getbit(coalesce(_first_of, 0), {kind}) = 1 AS {name}" for kind, name in enumerate(self._identities))
@@ -56,7 +61,3 @@ class FirstArrivals:
 
     def _own_columns(self, rows: DataFrame) -> list[str]:
         return rows.columns[: -len(self._identities)]
-
-    @staticmethod
-    def _rows(batch: DataFrame) -> DataFrame:
-        return batch.where("_seen IS NULL").drop(*_TALLY)

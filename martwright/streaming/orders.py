@@ -66,12 +66,15 @@ class Validator(StreamJob):
             WHEN NOT {_is_complete(self._dataset)} THEN '{MISSING_VALUE}'
             ELSE '{REPEATED_KEY}'
         END AS reject_reason"""
-        with materialized(self._spark, self._arrivals.flag(batch)) as rows:
-            kept = rows.where("first_of_key").selectExpr(*columns, f"{self._dataset.key} AS delivered_key")
+        # Only the verdicts of rejected rows are stored on the way, and Spark broadcasts them if they are few.
+        turned_away = self._arrivals.flag(batch).where("NOT first_of_key").selectExpr(ROW_NO, reason)
+        with materialized(self._spark, turned_away) as verdicts:
+            rows = self._arrivals.rows(batch).selectExpr(*columns)
+            kept = rows.join(verdicts, ROW_NO, "anti").selectExpr("*", f"{self._dataset.key} AS delivered_key")
             side_by_side(
                 self._spark,
                 lambda: self.silver.add(to_silver(kept, leave=("delivered_key",)), batch_id),
-                lambda: self.quarantine.add(rows.where("NOT first_of_key").selectExpr(*columns, reason), batch_id),
+                lambda: self.quarantine.add(rows.join(verdicts, ROW_NO), batch_id),
             )
 
 
