@@ -7,29 +7,32 @@ from all other products, so a known category can be questioned by a prediction i
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData, Row
 
 from martwright.datasets import PRODUCT_MEASURES
 from martwright.functions.expressions import named
 from martwright.operators.joins import lookup
 from martwright.storage.scratch import materialize, write_scratch
 
-# The means of about this many categories travel with each task. More categories take more passes.
-CATEGORIES_PER_PASS = 2_000
+# Products meet categories in tiles of about this many of each, which bounds a task's memory for any catalogue.
+TILE_SIDE = 2_000
 
 # Every measure starts from one observation with this variance, so that none is ever zero.
 PRIOR_VARIANCE = 0.1
 
+_PRODUCT = ["product_id", "known_category"]
 
-def suggest_categories(products: DataFrame, categories_per_pass: int = CATEGORIES_PER_PASS) -> DataFrame:
+
+def suggest_categories(products: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     """Each product with its ``known_category``, if any, and the most probable one among those of the others."""
     logs = f"{_per_measure('if({name} > 0, ln({name}), NULL)')} AS logs"
     measured = products.selectExpr("product_id", "nullif(product_category_name, '') AS known_category", logs)
-    measured = materialize(measured, "product-measures")
+    measures = write_scratch(measured, "product-measures")
+    measured = measures.read(products.sparkSession)
     sums = named(
         products="count(*)",
         counts=_per_measure("count(logs[{i}])"),
@@ -48,15 +51,16 @@ def suggest_categories(products: DataFrame, categories_per_pass: int = CATEGORIE
     ).first()
 
     scored = _against_own_category(lookup(measured, categories, "known_category", spread_by=["product_id"]), overall)
-    passes = math.ceil(written.row_count / categories_per_pass)
-    for number in range(passes):
-        in_this_pass = f"known_category IS NOT NULL AND pmod(hash(known_category), {passes}) = {number}"
-        rivals = sorted(categories.where(in_this_pass).collect(), reverse=True)
-        if rivals:
-            best_rival = _most_probable(rivals, overall.means)("known_category", "logs", "precision")
-            scored = materialize(scored, "suggestions") if number else scored
-            scored = scored.withColumn("best", F.greatest("best", best_rival))
-    return scored.selectExpr("product_id", "known_category", "best.category AS predicted_category")
+    scored = materialize(scored, "own-categories")
+    parts, blocks = (max(1, math.ceil(table.row_count / tile_side)) for table in (measures, written))
+    rivals = categories.where("known_category IS NOT NULL").select("known_category", "products", "counts", "sums")
+    asking = scored.select(*_PRODUCT, "logs", "precision")
+    tiles = _dealt(asking, "product_id", into=("part", parts), copied_to=("block", blocks)).cogroup(
+        _dealt(rivals, "known_category", into=("block", blocks), copied_to=("part", parts))
+    )
+    own = scored.select(*_PRODUCT, "best.*")
+    offers = own.union(tiles.applyInPandas(_most_probable(overall.means), own.schema))
+    return offers.groupBy(*_PRODUCT).agg(*named(predicted_category="max(struct(score, category)).category"))
 
 
 def _per_measure(template: str) -> str:
@@ -84,18 +88,29 @@ def _against_own_category(products: DataFrame, overall: Row) -> DataFrame:
     )
 
 
-def _most_probable(categories: list[Row], usual_means: list[float]):
-    """A function that finds, with two matrix products, each product's best of these categories besides its own."""
-    names = pd.Index([category.known_category for category in categories])
-    products, counts, sums = (np.array([c[part] for c in categories], float) for part in ("products", "counts", "sums"))
-    means = np.where(counts > 0, sums / np.maximum(counts, 1), usual_means)
+def _dealt(rows: DataFrame, key: str, *, into: tuple[str, int], copied_to: tuple[str, int]) -> GroupedData:
+    """The rows by tile. Of two axes ``(name, length)``, a row has one place on the first and all on the second."""
+    (own, own_count), (other, other_count) = into, copied_to
+    places = (f"pmod(hash({key}), {own_count}) AS {own}", f"explode(sequence(0, {other_count - 1})) AS {other}")
+    return rows.selectExpr("*", *places).groupBy(*sorted([own, other]))
+
+
+def _most_probable(usual_means: list[float]) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function that finds, with two matrix products, each product's best of a tile's categories besides its own."""
+
+    # Defined in here, it travels with the tasks and the executors need not import this package.
+    def most_probable(products: pd.DataFrame, categories: pd.DataFrame) -> pd.DataFrame:
+        if products.empty or categories.empty:
+            return pd.DataFrame()
+        categories = categories.sort_values("known_category", ascending=False)
+        names = pd.Index(categories.known_category)
+        counts, sums = (np.stack(categories[part]).astype(float) for part in ("counts", "sums"))
+        means = np.where(counts > 0, sums / np.maximum(counts, 1), usual_means)
 
-    @F.pandas_udf("score double, category string")
-    def most_probable(own: pd.Series, logs: pd.Series, precision: pd.Series) -> pd.DataFrame:
-        values, weights = np.nan_to_num(np.stack(logs).astype(float)), np.stack(precision)
-        scores = (weights * values) @ means.T - weights @ (means**2).T / 2 + np.log(products)
-        scores[names.get_indexer(own)[:, None] == np.arange(len(names))] = -np.inf
-        best, winners = scores.max(axis=1), names[scores.argmax(axis=1)]
-        return pd.DataFrame({"score": best, "category": np.where(np.isfinite(best), winners, None)})
+        values, weights = np.nan_to_num(np.stack(products.logs).astype(float)), np.stack(products.precision)
+        scores = (weights * values) @ means.T - weights @ (means**2).T / 2 + np.log(categories.products.to_numpy())
+        scores[names.get_indexer(products.known_category)[:, None] == np.arange(len(names))] = -np.inf
+        best = products[_PRODUCT].assign(score=scores.max(axis=1), category=names[scores.argmax(axis=1)])
+        return best[np.isfinite(best.score)]
 
     return most_probable

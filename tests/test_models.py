@@ -127,7 +127,7 @@ def test_a_products_own_category_has_no_part_in_its_suggestion(spark):
         variance = (((others - groups.transform("mean")) ** 2).sum() + 0.1) / (others.count() + 1)
         misfit = ((groups.mean().fillna(logs.mean()) - logs.loc[product]) ** 2 / variance / 2).sum(axis=1)
         expected.append((product, category, (np.log(groups.size()) - misfit).idxmax()))
-    assert_rows(suggest_categories(frame(spark, schema, products), categories_per_pass=4), expected)
+    assert_rows(suggest_categories(frame(spark, schema, products), tile_side=4), expected)
     assert_rows(suggest_categories(frame(spark, schema, [(1, "a", 1.0), (2, "")])), [(1, "a", None), (2, None, "a")])
 
 
