@@ -2,8 +2,9 @@
 
 A line is the set of its words. With the words of every line in one order, rarest first, two similar lines must
 share one of their first few words (prefix filter), have enough words left from there on (positional filter)
-and be of similar size (length filter). A parity bitmap of each line rules out most chance meetings that remain
-(Sandes et al. 2020), and the Jaccard similarity of the words themselves decides. No filter can lose a match.
+and be of similar size (length filter). Sizes fall into classes that are part of the join key, so lines of very
+different size never meet. A parity bitmap of each line rules out most chance meetings that remain (Sandes et al.
+2020), and the Jaccard similarity of the words themselves decides. No filter can lose a match.
 
 A line needs only one earlier match. So where many lines meet on a word, they first try a few of the earliest,
 and only those that find no match there try the rest.
@@ -59,16 +60,19 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, *, drop_em
     with workspace(documents.sparkSession, "line-dedup") as store:
         lines = _distinct_lines(texts, similarity, store)
         probes = _entries(lines, "size(prefix)", similarity)
-        indexed = _entries(lines, _prefix_length(2 * similarity / (1 + similarity)), similarity)
-        crowded_words = store(_crowded_words(indexed)).as_keys()
+        index_length = _prefix_length(2 * similarity / (1 + similarity))
+        crowded_words = store(_crowded_words(_entries(lines, index_length, similarity))).as_keys()
         crowds = store(probes.join(crowded_words, "word", "semi")).rows
 
-        with_earliest = _candidates(crowds, _earliest(crowds), _IS_LATER, similarity)
+        with_earliest = _candidates(crowds, _among_sizes(_earliest(crowds), similarity), _IS_LATER, similarity)
         matched_early = store(_matches(_with_texts(with_earliest, lines, texts, store), similarity)).as_keys()
 
+        indexed = _entries(_among_sizes(lines, similarity, longer_only=True), index_length, similarity)
+        indexed = indexed.where("longest_match >= shiftleft(1L, size_class - 1)")
         sparse = [entries.join(crowded_words, "word", "anti") for entries in (probes, indexed)]
+        unmatched = crowds.join(matched_early, "line_id", "anti")
         remaining = _candidates(*sparse, _IS_LONGER, similarity).union(
-            _candidates(crowds.join(matched_early, "line_id", "anti"), crowds, _IS_LATER, similarity)
+            _candidates(unmatched, _among_sizes(crowds, similarity), _IS_LATER, similarity)
         )
         undecided = _with_texts(remaining, lines, texts, store).join(matched_early, "line_id", "anti")
         matched_late = store(_matches(undecided, similarity)).as_keys()
@@ -127,7 +131,8 @@ def _distinct_lines(texts: DataFrame, similarity: Fraction, store: Store) -> Dat
             f"slice(words, 1, {_prefix_length(similarity)}) AS prefix",
         )
         first = described.groupBy("fingerprint", *_SHAPE, "prefix").agg(*named(first="min(struct(doc_id, line_no))"))
-        return store(first.selectExpr("monotonically_increasing_id() AS line_id", "first.*", *_SHAPE, "prefix")).rows
+        numbered = first.selectExpr("monotonically_increasing_id() AS line_id", "first.*", *_SHAPE, "prefix")
+        return store(numbered.selectExpr("*", f"{_size_class('n_words')} AS size_class")).rows
     finally:
         lines.unpersist(blocking=True)
 
@@ -155,12 +160,25 @@ def _prefix_length(shared: Fraction) -> str:
     return f"int(n_words + 1 - (n_words * {shared.numerator}L + {shared.denominator - 1}) DIV {shared.denominator})"
 
 
+def _size_class(n_words: str) -> str:
+    """Class c holds the sizes from 2^(c - 1) to just under 2^c."""
+    return f"length(bin({n_words}))"
+
+
+def _among_sizes(lines: DataFrame, similarity: Fraction, *, longer_only: bool = False) -> DataFrame:
+    """Each row once for every ``size_class`` in which a match of its line could lie."""
+    low, high = similarity.numerator, similarity.denominator
+    shortest = "n_words" if longer_only else f"(n_words * {low}L + {high - 1}) DIV {high}"
+    classes = f"sequence({_size_class(shortest)}, {_size_class(f'n_words * {high}L DIV {low}')})"
+    return lines.withColumn("size_class", F.explode(F.expr(classes)))
+
+
 def _entries(lines: DataFrame, prefix_length: str, similarity: Fraction) -> DataFrame:
     """A row for each of a line's first words, with the size of the longest line that could first meet it there.
 
     At the first word that is the length filter, and further on the positional filter.
     """
-    columns = (*_POSITION, "line_id", *_SHAPE)
+    columns = (*_POSITION, "line_id", "size_class", *_SHAPE)
     words = lines.selectExpr(*columns, f"posexplode(slice(prefix, 1, {prefix_length})) AS (place, word)")
     low, high = similarity.numerator, similarity.denominator
     return words.selectExpr("word", *columns, f"(n_words * {high}L - place * {high + low}L) DIV {low} AS longest_match")
@@ -186,7 +204,9 @@ def _candidates(entries: DataFrame, others: DataFrame, direction: str, similarit
     # Each word that only one of the lines has flips one bit.
     flipped = "(bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits))"
     by_bitmap = f"{flipped} * {high + low}L <= (bigint(n_words) + other_n_words) * {high - low}L"
-    pairs = entries.join(_as_other(others), F.expr("word = other_word"))
+    # Spark sorts by one number much faster than by two.
+    key = F.expr("word + shiftleft(bigint(size_class), 40)")
+    pairs = entries.withColumn("key", key).join(_as_other(others.withColumn("key", key)), F.expr("key = other_key"))
     # The bitmap goes first: it fails for nearly every pair, which the processor predicts far better than a size test.
     return pairs.where(f"{by_bitmap} AND {by_size} AND {direction}").select("line_id", "other_line_id")
 
