@@ -19,10 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.expressions import named
-from martwright.llm.runtime import Store, keep, workspace
+from martwright.llm.runtime import Store, keep, settings, workspace
 
 # Words are counted in this many hash buckets, so the table of rarities is one megabyte for any corpus.
-RARITY_BUCKETS = 1 << 20
+RARITY_BITS = 20
+RARITY_BUCKETS = 1 << RARITY_BITS
+
+# With room for every bucket in its flat hash map, about 20 MB a task, Spark never turns to its slower general one.
+_COUNT_IN_FLAT_MAP = {
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(RARITY_BITS),
+}
 
 # A word is crowded if this many lines of one size are indexed under it, as in a group of near copies. Its lines
 # first try this many of the earliest.
@@ -58,7 +65,8 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, *, drop_em
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
 
     with workspace(documents.sparkSession, "line-dedup") as store:
-        lines = _distinct_lines(texts, similarity, store)
+        with settings(documents.sparkSession, _COUNT_IN_FLAT_MAP):
+            lines = _distinct_lines(texts, similarity, store)
         probes = _entries(lines, "size(prefix)", similarity)
         index_length = _prefix_length(2 * similarity / (1 + similarity))
         crowded_words = store(_crowded_words(_entries(lines, index_length, similarity))).as_keys()

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
@@ -61,6 +61,19 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
         yield lambda rows: _store(rows, f"{folder}/{next(numbers)}")
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that hold until the block ends."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow``, on executors that can import this library."""
     _prepare(rows.sparkSession)
@@ -93,12 +106,8 @@ def array_function(spark: SparkSession, compute: Callable[..., pa.Array], return
 def _store(rows: DataFrame, path: str) -> Stored:
     """Write a table, and let Spark drop the shuffle files behind it, which nothing will read again."""
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with settings(spark, {_SHUFFLE_CLEANUP: "true"}):
         written = write_parquet(rows, path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return Stored(written.read(spark), written.row_count)
 
 
