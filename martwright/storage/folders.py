@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.dates import clock_time
 
@@ -14,6 +14,14 @@ def fresh_name() -> str:
     return f"{clock_time():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``url`` of every file behind a scan, empty ones included, straight from the index that Spark holds."""
+    spark = scan.sparkSession
+    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(urls, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("url")
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk, through Hadoop's ``FileSystem``."""
 
