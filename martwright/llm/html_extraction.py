@@ -63,11 +63,27 @@ class _Setting(NamedTuple):
 
 def _main_texts(htmls: pa.Array, templates: pa.Array) -> pa.Array:
     pages = zip(map(read_page, decoded(htmls)), map(_unpacked, encoded(templates)))
-    # If a host only ever repeats its articles, they look like its template, and nothing would be left.
-    articles = (_main_blocks(page, template) or _main_blocks(page, _layout(page, template)) for page, template in pages)
+    articles = (_article(page, template) for page, template in pages)
     return pa.array(["\n".join(block.text for block in blocks) for blocks in articles], pa.string())
 
 
+def _article(page: Page, template: dict[int, _Slot]) -> list[Block]:
+    """The main blocks by the template, or by the page's own slots if the template took their body for chrome."""
+    # If a host only ever repeats its articles, they look like its template, and nothing would be left.
+    blocks = _main_blocks(page, template) or _main_blocks(page, _layout(page, template))
+    if _body_chars(blocks):
+        return blocks
+    fixed_texts = {block.token: template[block.token] for block in page.blocks if block.token in template}
+    own = _main_blocks(page, fixed_texts)
+    restored = [block for block in own if (slot := template.get(block.element.token)) and slot.chrome]
+    # A page that really has no more than a headline must not gain a sidebar for its body.
+    return own if 2 * _body_chars(restored) > _body_chars(own) else blocks
+
+
+def _body_chars(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks if block.element.tag not in HEADINGS)
+
+
 @lru_cache(maxsize=64)
 def _unpacked(template: bytes) -> dict[int, _Slot]:
     return {token: _Slot(*slot) for token, *slot in np.frombuffer(template, ENTRY).tolist()}

@@ -6,12 +6,17 @@ A class of such tokens is valid if it is frequent, includes markup, and keeps on
 classes that nest into each other are the template. Its texts are fixed, and what varies inside its elements
 fills its slots.
 
+Copies of an article are distinct pages when their menus or adverts differ. What tells their text from the
+template's is that it recurs under one headline only, so it stays prose however many copies there are.
+
 Vectors are compared by a hash that is summed inside the tasks, so a host's pages never meet in one place. Only
 its frequent tokens do, and those are at most 1 / ``min_share`` times the tokens of its average page.
 """
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from functools import reduce
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +33,14 @@ from martwright.operators.joins import lookup
 # A template is stored as an array of these entries, one for each fixed text and each element.
 #   chrome:  a fixed text, or an element whose own text is nearly all links or recurs from page to page
 #   repeats: an element that some page has more than once
-#   prose:   the characters of unlinked text, found on no other page, that the element holds on average
+#   prose:   the characters of unlinked article text that the element holds on average
 ENTRY = np.dtype([("token", "<i8"), ("chrome", "?"), ("repeats", "?"), ("prose", "<f4")])
 
 CHROME_SHARE = 0.8
 # A slot with more prose than this on its average page is not chrome, even if some long article recurs in it.
 MAX_CHROME_PROSE = 50
+# A longer text that recurs under several headlines may be a retitled article, and counts as prose once.
+MAX_LABEL_CHARS = 50
 
 # One token of one page. The text of an element counts under the tokens of its blocks.
 _OCCURRENCES = pa.list_(
@@ -48,6 +55,7 @@ _OCCURRENCES = pa.list_(
         }
     )
 )
+_READING = pa.struct({"headline": pa.int64(), "tokens": _OCCURRENCES})
 
 
 @dataclass(frozen=True)
@@ -63,25 +71,29 @@ def deduce_templates(pages: DataFrame, support: Support = Support()) -> DataFram
     """From rows of ``host`` and ``html``: each ``host`` that has enough pages, with its packed ``template``."""
     spark = pages.sparkSession
     with workspace(spark, "templates") as store:
-        read = text_function(spark, _read_occurrences, from_arrow_type(_OCCURRENCES).simpleString())
-        distinct_pages = pages.select("host", read("html").alias("tokens")).distinct()
-        numbered = store(distinct_pages.selectExpr("host", "xxhash64(tokens) AS page", "tokens")).rows
-        occurrences = numbered.selectExpr("host", "page", "posexplode(tokens) AS (place, occurrence)")
-        occurrences = occurrences.select("host", "page", "place", "occurrence.*")
+        read = text_function(spark, _read_occurrences, from_arrow_type(_READING).simpleString())
+        distinct_pages = pages.select("host", read("html").alias("reading")).select("host", "reading.*").distinct()
+        numbered = store(distinct_pages.selectExpr("host", "xxhash64(tokens) AS page", "headline", "tokens")).rows
+        occurrences = numbered.selectExpr("host", "page", "headline", "posexplode(tokens) AS (place, occurrence)")
+        occurrences = occurrences.select("host", "page", "headline", "place", "occurrence.*")
 
         tokens = store(_summaries(occurrences)).rows
-        host_sizes = numbered.groupBy("host").agg(*named(host_pages="count(*)"))
+        host_sizes = numbered.groupBy("host").agg(
+            *named(host_pages="count(*)", headlines_vary="min(headline) < max(headline)")
+        )
         recurring = tokens.where(f"pages >= {support.min_pages}")
         frequent = lookup(recurring, host_sizes, "host", spread_by=["token"]).where(
             f"pages >= host_pages * if(is_text, {support.min_text_share}, {support.min_share})"
         )
-        frequent = store(frequent).rows
+        frequent = store(frequent.where("NOT (is_text AND one_headline AND headlines_vary)")).rows
 
         # The paths of elements make them nest even where their order varies, so only texts need a valid class.
         classes = _judged_classes(occurrences, frequent)
         members = frequent.join(classes, ["host", "vector"]).where("valid OR NOT is_text")
         lacks_prose = f"prose_chars <= least({1 - CHROME_SHARE} * slot_chars, {MAX_CHROME_PROSE} * pages)"
-        described = members.join(_slot_contents(tokens), ["host", "token"], "left").selectExpr(
+        filled = members.join(_slot_contents(tokens, frequent), ["host", "token"], "left")
+        # A headline that all pages share may be the site's name, and says nothing about copies.
+        described = filled.selectExpr("*", "if(headlines_vary, article_chars, once_chars) AS prose_chars").selectExpr(
             "host",
             f"""struct(
                 vector, parent, token,
@@ -101,6 +113,7 @@ def _summaries(occurrences: DataFrame) -> DataFrame:
         *named(
             vector="bit_xor(xxhash64(page, times))",
             pages="count(*)",
+            one_headline="min(headline) = max(headline)",
             most_times="max(times)",
             chars="sum(chars)",
             link_chars="sum(link_chars)",
@@ -120,14 +133,36 @@ def _judged_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     )
 
 
-def _slot_contents(tokens: DataFrame) -> DataFrame:
-    """For each element, the characters of its own text on all pages, and how many of them are prose."""
-    by_element = tokens.where("is_text").groupBy("host", F.col("parent").alias("token"))
-    return by_element.agg(*named(slot_chars="sum(chars)", prose_chars="sum(if(pages = 1, chars - link_chars, 0))"))
+def _slot_contents(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
+    """For each element, the characters of its own text on all pages, and two counts of how many are prose.
+
+    ``once_chars`` takes each unique or long text once, unless it is frequent. ``article_chars`` does the same,
+    but takes a text that has one headline on every page that holds it, so that copies do not dilute it.
+    """
+    common = frequent.where("is_text").selectExpr("host", "token", "true AS common")
+    texts = tokens.where("is_text").join(common, ["host", "token"], "left")
+    unlinked = "(chars - link_chars)"
+    once = f"if(common IS NULL AND (pages = 1 OR {unlinked} > {MAX_LABEL_CHARS} * pages), {unlinked} DIV pages, 0)"
+    article = f"if(one_headline, {unlinked}, {once})"
+    by_element = texts.groupBy("host", F.col("parent").alias("token"))
+    return by_element.agg(*named(slot_chars="sum(chars)", once_chars=f"sum({once})", article_chars=f"sum({article})"))
 
 
 def _read_occurrences(column: pa.Array) -> pa.Array:
-    return pa.array([_occurrences(read_page(html)) for html in decoded(column)], _OCCURRENCES)
+    return pa.array([(_headline(page), _occurrences(page)) for page in map(read_page, decoded(column))], _READING)
+
+
+def _headline(page: Page) -> int:
+    """A hash of the page's top headings or, if it has none, of its longest text."""
+    blocks = [block for block in page.blocks if not block.element.says_chrome]
+    headings = {
+        block.token
+        for block in blocks
+        if block.element.tag == "h1" or block.element.tag == "h2" and not block.element.parent.says_chrome
+    }
+    if blocks and not headings:
+        return max(blocks, key=lambda block: len(block.text) - block.link_chars).token
+    return reduce(xor, headings, 0)
 
 
 def _occurrences(page: Page) -> list[tuple]:

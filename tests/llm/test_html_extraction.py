@@ -40,6 +40,35 @@ def test_template_separates_articles_from_unlabelled_surroundings(spark):
         assert_rows(extract_main_text(frame(spark, PAGES, rows)).select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize("copies", [[2] * 6, [9] * 6, [400, 1, 1, 1]], ids=["twice", "many times", "dominant"])
+def test_copies_under_different_adverts_keep_their_articles(spark, copies):
+    """The pages are made up for the test. Only the first article has markup of its own, a list."""
+    chance, cases = random.Random(5), []
+    for number, count in enumerate(copies):
+        title, paragraphs = prose(chance, 5), [prose(chance, 60), prose(chance, 4), prose(chance, 60)]
+        points = [] if number else [prose(chance, 3), prose(chance, 3)]
+        body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        listed = "".join(f"<ul><li>{point}</ul>" for point in points)
+        for copy in range(count):
+            page = f'<div class="ad">{prose(chance, 8)}</div><article><h1>{{}}</h1>{{}}</article>'
+            cases += [
+                ("https://marked.test/", page.format(title, body + listed), [title, *paragraphs, *points]),
+                ("https://retitled.test/", page.format(f"{title} {copy}", body), [f"{title} {copy}", *paragraphs]),
+                ("https://unlabelled.test/", unlabelled_page(chance, paragraphs, title), [title, *paragraphs]),
+            ]
+    pages = frame(spark, PAGES, [(page_id, url, html) for page_id, (url, html, _) in enumerate(cases)])
+    expected = enumerate("\n".join(blocks) for *_, blocks in cases)
+    assert_rows(extract_main_text(pages).select("page_id", "text"), expected)
+
+
+def test_a_bare_headline_gains_no_sidebar(spark):
+    chance = random.Random(8)
+    articles = [[prose(chance, 5), *(prose(chance, 60) for _ in range(3 if number else 0))] for number in range(12)]
+    htmls = [unlabelled_page(chance, paragraphs, title) for title, *paragraphs in articles]
+    pages = frame(spark, PAGES, [(page_id, "https://daily.test/", html) for page_id, html in enumerate(htmls)])
+    assert_rows(extract_main_text(pages).select("page_id", "text"), enumerate(map("\n".join, articles)))
+
+
 def test_pages_without_a_template_and_odd_rows(spark):
     chrome = (
         '<header><h1>Site</h1></header><nav>Home</nav><div id="cookieNotice">We use cookies</div>{}'
