@@ -2,7 +2,8 @@
 
 By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least
 m + 1 - q(k + 1) of its q-grams with that place, all within k + 1 neighbouring diagonals. So shared q-grams are
-counted in overlapping bands of diagonals, and only the bands that reach the bound are aligned.
+counted in overlapping bands of diagonals, in a window that slides along the item one character at a time, and
+only the passages that reach the bound in a band are aligned.
 
 The benchmark is indexed in blocks of bounded size, each of which is broadcast and held against all documents.
 Documents are never shuffled.
@@ -21,15 +22,18 @@ from pyspark.sql import functions as F
 
 from martwright.functions.expressions import named
 from martwright.llm.runtime import Batches, keep, map_batches, text_function, workspace
-from martwright.llm.texts import code_points, every_character, lower_case_table, offsets_of, ranges, slices, tally
+from martwright.llm.texts import code_points, every_character, lower_case_table, offsets_of, ranges, run_numbers, slices
 
 # Bounds on the working arrays of a task. A stretch of text that would exceed one is searched in parts.
 MAX_HITS = 2_000_000
 MAX_ALIGNMENTS = 10_000
+# A long item is indexed in sections of this many passages. They overlap, so that each passage lies whole in one.
+SECTION_PASSAGES = 1024
 
+_ROWS_BETWEEN_CHECKS = 12
 _SPACE = ord(" ")
-# Symbols that no text is folded to: one separates documents, and the other fills up short passages.
-_BETWEEN_TEXTS, _AFTER_PASSAGE = 0, 1
+# A symbol that no text is folded to, which separates documents.
+_BETWEEN_TEXTS = 0
 # The 32-bit multiplier of Fibonacci hashing.
 _ODD_32 = np.uint32(0x9E3779B1)
 
@@ -39,18 +43,18 @@ class Leak:
     """What counts as a leak: a passage of a benchmark item with at most ``error_rate`` edits per character.
 
     Texts are compared in lower case, with every run of other characters than letters and digits as one space.
-    An item is cut into passages of ``passage_chars`` that start ``stride`` apart. A shorter item is one passage,
-    unless it has fewer than ``min_chars`` and so would be found by chance.
+    Every run of ``passage_chars`` in an item is a passage, wherever it starts. A shorter item is one passage,
+    unless it has fewer than ``min_chars`` and so would be found by chance. A block of the index holds about as
+    much text as ``passages_per_block`` passages laid end to end.
     """
 
     passage_chars: int = 64
-    stride: int = 16
     min_chars: int = 32
     error_rate: float = 0.1
     passages_per_block: int = 50_000
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_chars <= self.passage_chars and self.stride > 0 and 0 <= self.error_rate < 0.5):
+        if not (0 < self.min_chars <= self.passage_chars and 0 <= self.error_rate < 0.5):
             raise ValueError(f"{self} needs positive lengths and an error rate in [0, 0.5)")
 
     def edit_budget(self, length):
@@ -72,15 +76,16 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, leak: Leak = L
     included, count as one document or item. Other columns are ignored.
     """
     spark = documents.sparkSession
-    cut = text_function(spark, partial(_passages, leak), "array<string>")
+    cut = text_function(spark, partial(_sections, leak), "array<string>")
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     found = []
     with workspace(spark, "benchmark") as store:
-        items = benchmark.select(F.col("item_id").cast("long"), cut("text").alias("passages"))
-        passages = store(items.selectExpr("item_id", "explode(passages) AS passage").distinct())
-        blocks = max(1, math.ceil(passages.count / leak.passages_per_block))
+        items = benchmark.select(F.col("item_id").cast("long"), cut("text").alias("sections"))
+        sections = store(items.selectExpr("item_id", "explode(sections) AS section").distinct()).rows
+        (chars,) = sections.selectExpr("coalesce(sum(length(section)), 0)").first()
+        blocks = max(1, math.ceil(chars / (leak.passages_per_block * leak.passage_chars)))
         for block in range(blocks):
-            own = passages.rows.where(f"pmod(xxhash64(item_id, passage), {blocks}) = {block}").toArrow()
+            own = sections.where(f"pmod(xxhash64(item_id, section), {blocks}) = {block}").toArrow()
             index = spark.sparkContext.broadcast(_PassageIndex(own, leak))
             schema = "doc_id long, item_id long, start long, end long, edits long"
             found.append(keep(map_batches(texts, partial(_search, index), schema), "benchmark-matches").rows)
@@ -104,31 +109,38 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, leak: Leak = L
 
 
 class _PassageIndex:
-    """A block of passages, with a hash table from each q-gram to the passages and places that have it."""
+    """A block of sections of items, with a hash table from each q-gram to the sections and places that have it."""
 
-    def __init__(self, passages: pa.Table, leak: Leak):
-        self.item_ids = passages["item_id"].combine_chunks()
+    def __init__(self, sections: pa.Table, leak: Leak):
+        self.item_ids = sections["item_id"].combine_chunks()
         self.gram_chars = leak.gram_chars
         self.width = leak.passage_chars
         # Diagonals are counted in bins of this size. Any k + 1 neighbouring diagonals lie in two adjacent bins.
         self.bin_size = max(1, int(leak.edit_budget(np.int64(self.width))))
 
-        texts = passages["passage"].to_pylist()
-        self.lengths = np.array([len(text) for text in texts], np.int64)
+        texts = sections["section"].to_pylist()
+        self.sizes = np.array([len(text) for text in texts], np.int64)
+        self.offsets = offsets_of(self.sizes)
+        self.place_bits = int(self.sizes.max(initial=0)).bit_length()
+        self.symbols = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        # For each section: the length of its passages, their edit budget, and the hits that the lemma asks for.
+        self.lengths = np.minimum(self.sizes, self.width)
         self.budgets = leak.edit_budget(self.lengths)
-        filled = "".join(text.ljust(self.width, chr(_AFTER_PASSAGE)) for text in texts)
-        self.symbols = np.frombuffer(filled.encode("utf-32-le"), np.uint32).reshape(len(texts), self.width)
+        self.needed = self.lengths + 1 - self.gram_chars * (self.budgets + 1)
 
-        places = ranges(np.arange(len(texts)) * self.width, self.lengths - self.gram_chars + 1)
-        self.slot_bits = min(23, (8 * len(places) + 1).bit_length())
-        slots = self._slots(self.symbols.ravel())[places]
+        grams = self.sizes - self.gram_chars + 1
+        places = ranges(self.offsets[:-1], grams)
+        self.slot_bits = min(23, (32 * len(places) + 1).bit_length())
+        slots = self._slots(self.symbols)[places]
         per_slot = np.bincount(slots, minlength=1 << self.slot_bits)
         self.occupied = per_slot > 0
         self.slot_offsets = offsets_of(per_slot).astype(np.int32)
-        self.passage_of, self.place_of = np.divmod(places[np.argsort(slots)].astype(np.int32), np.int32(self.width))
+        by_slot = np.argsort(slots)
+        self.section_of = run_numbers(offsets_of(grams))[by_slot].astype(np.int32)
+        self.place_of = (places[by_slot] - self.offsets[self.section_of]).astype(np.int32)
 
     def search(self, text: np.ndarray, base: int = 0) -> Iterator[tuple[np.ndarray, ...]]:
-        """Arrays of passage, start, end and edits for the occurrences in ``text``, which starts at ``base``."""
+        """Arrays of section, start, end and edits for the passages in ``text``, which starts at ``base``."""
         slots = self._slots(text)
         places = np.flatnonzero(self.occupied[slots])
         first = self.slot_offsets[slots[places]]
@@ -142,12 +154,10 @@ class _PassageIndex:
 
         entries = ranges(first, hits)
         hit_diagonals = np.repeat(places, hits) - self.place_of[entries]
-        passages, diagonals = self._full_bands(self.passage_of[entries], hit_diagonals)
-        for at in range(0, len(passages), MAX_ALIGNMENTS):
-            part = slice(at, at + MAX_ALIGNMENTS)
-            start, end, edits = self._align(text, passages[part], diagonals[part])
-            close = edits <= self.budgets[passages[part]]
-            yield passages[part][close], base + start[close], base + end[close], edits[close]
+        bands = self._full_bands(self.section_of[entries], self.place_of[entries], hit_diagonals)
+        for sections, starts, diagonals in self._full_passages(*bands):
+            close, start, end, edits = self._align(text, sections, starts, diagonals)
+            yield sections[close], base + start, base + end, edits
 
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
         count = max(0, len(symbols) - self.gram_chars + 1)
@@ -157,32 +167,70 @@ class _PassageIndex:
             hashes *= _ODD_32
         return hashes >> np.uint32(32 - self.slot_bits)
 
-    def _full_bands(self, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and first diagonal of each band of two bins that holds the hits the lemma asks for."""
-        bins, hits = tally((passages.astype(np.int64) << 32) + (diagonals + self.width) // self.bin_size)
+    def _full_bands(self, sections: np.ndarray, places: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The section, first diagonal and hit count of each band of two bins with enough hits, and their places."""
+        span = 1 << self.place_bits
+        keys = np.sort(((sections.astype(np.int64) << 32) + (diagonals + span) // self.bin_size) * span + places)
+        first = np.flatnonzero(np.diff(keys >> self.place_bits, prepend=-1))
+        bins, hits = keys[first] >> self.place_bits, np.diff(first, append=len(keys))
         hits[:-1] += np.where(np.diff(bins) == 1, hits[1:], 0)
-        needed = self.lengths + 1 - self.gram_chars * (self.budgets + 1)
-        full = bins[hits >= needed[bins >> 32]]
-        return full >> 32, (full & 0xFFFFFFFF) * self.bin_size - self.width
-
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Start, end and edit distance of each passage's best alignment in its band, for all bands at once."""
+        full = hits >= self.needed[bins >> 32]
+        bins, first, hits = bins[full], first[full], hits[full]
+        return bins >> 32, (bins & 0xFFFFFFFF) * self.bin_size - span, hits, keys[ranges(first, hits)] % span
+
+    def _full_passages(
+        self, sections: np.ndarray, diagonals: np.ndarray, hits: np.ndarray, places: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Bounded arrays of section, start in it and band for the passages that hold the hits the lemma asks for."""
+        edges = offsets_of(hits)
+        bands = run_numbers(edges)
+        places = places[np.lexsort((places, bands))]
+
+        # Each hit stands for the passages that have it as their first and reach as far as the last hit needed.
+        last = np.arange(len(places)) + self.needed[sections[bands]] - 1
+        first = np.flatnonzero(last < edges[bands + 1])
+        last, bands = last[first], bands[first]
+        sizes, lengths = self.sizes[sections[bands]], self.lengths[sections[bands]]
+        after_previous = np.where(first > edges[bands], places[first - 1] + 1, 0)
+        earliest = np.maximum(after_previous, places[last] + self.gram_chars - lengths)
+        latest = np.minimum(places[first], sizes - lengths)
+
+        offsets = offsets_of(np.maximum(latest - earliest + 1, 0))
+        for at in range(0, offsets[-1], MAX_ALIGNMENTS):
+            numbers = np.arange(at, min(at + MAX_ALIGNMENTS, offsets[-1]))
+            runs = np.searchsorted(offsets, numbers, "right") - 1
+            yield sections[bands[runs]], earliest[runs] + numbers - offsets[runs], diagonals[bands[runs]]
+
+    def _align(
+        self, text: np.ndarray, sections: np.ndarray, starts: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Which passages align in their band within their budget, and the start, end and edits of their best."""
         # An alignment may stray up to one bin below the lowest diagonal on which it has a hit.
-        lowest, band = diagonals - self.bin_size, 3 * self.bin_size
-        places = lowest + np.arange(self.width + band)[:, None]
-        window = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), _BETWEEN_TEXTS)
-        lengths = self.lengths[passages]
+        lowest, band = starts + diagonals - self.bin_size, 3 * self.bin_size
+        places = lowest + 1 + np.arange(self.width + band)[:, None]
+        window = np.pad(text, 1, constant_values=_BETWEEN_TEXTS).take(places, mode="clip")
+        passages = self.symbols.take(self.offsets[sections] + starts + np.arange(self.width)[:, None], mode="clip")
+        lengths, limits = self.lengths[sections], (self.budgets[sections] + 1) * band
 
         # A cost is edits * band + the diagonal it started on, so that the minimum carries its start along.
-        steps = np.arange(band, dtype=np.int32)[:, None]
-        costs = np.repeat(steps, len(passages), axis=1)
-        for row, symbols in enumerate(self.symbols[passages].T):
-            after = costs + (window[row : row + band] != symbols) * np.int32(band)
-            np.minimum(after[:-1], costs[1:] + band, out=after[:-1])
-            after = np.minimum.accumulate(after - steps * band, axis=0) + steps * band
-            costs = np.where(row < lengths, after, costs)
+        edit = np.min_scalar_type((self.width + 2) * band).type(band)
+        costs = np.repeat(np.arange(band, dtype=edit.dtype)[:, None], len(sections), axis=1)
+        close = np.arange(len(sections))
+        for row in range(self.width):
+            after = costs + (window[:band] != passages[0]) * edit
+            np.minimum(after[:-1], costs[1:] + edit, out=after[:-1])
+            for step in range(1, band):
+                np.minimum(after[step], after[step - 1] + edit, out=after[step])
+            ongoing = row < lengths[close]
+            costs = after if ongoing.all() else np.where(ongoing, after, costs)
+            window, passages = window[1:], passages[1:]
+            # Costs never fall, so a passage that is over its budget on every diagonal cannot come back.
+            if len(passages) % _ROWS_BETWEEN_CHECKS == 0:
+                fits = costs.min(axis=0) < limits[close]
+                close, costs, window, passages = (part.compress(fits, -1) for part in (close, costs, window, passages))
         edits, first = np.divmod(costs.min(axis=0).astype(np.int64), band)
-        return np.maximum(lowest + first, 0), np.minimum(lowest + costs.argmin(axis=0) + lengths, len(text)), edits
+        end = lowest[close] + costs.argmin(axis=0) + lengths[close]
+        return close, np.maximum(lowest[close] + first, 0), np.minimum(end, len(text)), edits
 
 
 def _search(block: Broadcast, batches: Batches) -> Batches:
@@ -190,13 +238,13 @@ def _search(block: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
         for part in slices(batch["text"]):
             symbols, origins, offsets = _folded(batch["text"][part], gap=index.bin_size + 1)
-            for passages, start, end, edits in index.search(symbols):
+            for sections, start, end, edits in index.search(symbols):
                 rows = np.searchsorted(offsets, origins[(start + end) // 2], "right") - 1
                 length = offsets[rows + 1] - offsets[rows] - index.bin_size - 1
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][part].take(rows),
-                        "item_id": index.item_ids.take(passages),
+                        "item_id": index.item_ids.take(sections),
                         "start": np.maximum(origins[start] - offsets[rows], 0),
                         "end": np.minimum(origins[end - 1] + 1 - offsets[rows], length),
                         "edits": edits,
@@ -204,14 +252,14 @@ def _search(block: Broadcast, batches: Batches) -> Batches:
                 )
 
 
-def _passages(leak: Leak, items: pa.Array) -> pa.Array:
+def _sections(leak: Leak, items: pa.Array) -> pa.Array:
     folded = _folded(items, gap=1)[0].tobytes().decode("utf-32-le").split(chr(_BETWEEN_TEXTS))[:-1]
-    passages = []
+    sections = []
     for item in map(str.strip, folded):
         last = max(0, len(item) - leak.passage_chars)
-        starts = [*range(0, last, leak.stride), last] if len(item) >= leak.min_chars else []
-        passages.append([item[start : start + leak.passage_chars] for start in starts])
-    return pa.array(passages, pa.list_(pa.string()))
+        starts = range(0, last + 1, SECTION_PASSAGES) if len(item) >= leak.min_chars else []
+        sections.append([item[start : start + SECTION_PASSAGES + leak.passage_chars - 1] for start in starts])
+    return pa.array(sections, pa.list_(pa.string()))
 
 
 def _folded(texts: pa.Array, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

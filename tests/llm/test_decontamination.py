@@ -37,7 +37,7 @@ def test_matches_are_those_of_full_alignment(spark):
     expected = []
     for item_id, item in enumerate(items):
         last = max(0, len(item) - 64)
-        passages = [item[start : start + 64] for start in (*range(0, last, 16), last)]
+        passages = [item[start : start + 64] for start in range(last + 1)]
         for doc_id, text in enumerate(texts):
             edits = min(closest_occurrence(passage, text) for passage in passages)
             if edits <= len(passages[0]) // 10:
@@ -48,6 +48,27 @@ def test_matches_are_those_of_full_alignment(spark):
     assert_rows(benchmark_matches(documents, benchmark, Leak(passages_per_block=5)).drop("start", "end"), expected)
 
 
+def test_excerpts_are_found_wherever_they_start(spark):
+    """The excerpts are misspelled on purpose, so that many lie at the edge of the edit budget."""
+    chance = random.Random(4)
+    item = prose(chance, 30)[:110].strip()
+    passages = [item[start : start + 64] for start in range(len(item) - 63)]
+    texts = [misspelled(chance, passage, chance.randrange(4, 10)) for passage in passages]
+    closest = [min(closest_occurrence(passage, text) for passage in passages) for text in texts]
+    expected = [(doc_id, 0, edits) for doc_id, edits in enumerate(closest) if edits <= 6]
+    assert 15 < len(expected) < len(texts)
+
+    matches = benchmark_matches(frame(spark, DOCUMENTS, enumerate(texts)), frame(spark, ITEMS, [(0, item)]))
+    assert_rows(matches.drop("start", "end"), expected)
+
+
+def test_every_passage_of_a_long_item_is_found(spark):
+    item = "".join(random.Random(5).choices("abcdefghijklmnop", k=2200))
+    texts = [item[start : start + 64] for start in range(len(item) - 63)]
+    matches = benchmark_matches(frame(spark, DOCUMENTS, enumerate(texts)), frame(spark, ITEMS, [(0, item)]))
+    assert_rows(matches, [(doc_id, 0, 0, 64, 0) for doc_id in range(len(texts))])
+
+
 def test_span_is_in_the_original_text_however_long(spark):
     leaked = QUESTION.upper().replace(" ", " \n* ")
     before = "😀 la " * 300_000
