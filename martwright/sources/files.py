@@ -2,17 +2,16 @@
 
 Text is returned exactly as it stands in the files. A file that is empty, cut off or of another shape than its
 format allows fails the read; it never yields fewer rows. JSON Lines, Parquet, and CSV read with
-``multiLine=false`` are split between tasks. Any other file is scanned by one task, and if it is large its rows
-are dealt out to many straight after.
+``multiLine=false`` are split between tasks, and so are large JSON documents. Any other file is parsed by one task;
+if it is large, it passes through as a stream and its rows are dealt out to many straight after.
 """
 
 import json
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from io import BytesIO
-from itertools import batched
+from itertools import batched, groupby
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -23,7 +22,7 @@ from martwright.functions.expressions import column_list, literal, named, quoted
 from martwright.functions.text import null_if_token
 from martwright.operators import ROW_NO
 from martwright.operators.joins import lookup
-from martwright.operators.windows import running_sum, with_figures
+from martwright.operators.windows import following, latest_known, running_sum, with_figures
 from martwright.session import byte_setting
 from martwright.sources.documents import json_array, json_columns, without_byte_order_mark
 from martwright.storage.folders import Folder
@@ -42,6 +41,12 @@ _SCAN_PLACE = (*_SPLIT, f"pmod(monotonically_increasing_id(), {_ROWS_PER_TASK})
 
 _SNIFFED_BYTES = 1 << 20
 _XML_BATCH_RECORDS = 5000
+_XML_CHUNK_TAGS = 256
+_XML_FEED_BYTES = 1 << 14
+
+_JSON_ESCAPE = literal(r"\\.")
+_JSON_COLUMN_NAME = literal(r'\A\s*+\{?\s*+("(?:[^"\\]++|\\.)*+")')
+_JSON_STRAY_COMMA = literal(r"\A\s*+(?:[\]}]|\z)|[\[{]\s*+\z")
 
 
 @dataclass(frozen=True)
@@ -67,6 +72,10 @@ class _Files:
         folder, _, name = self.first.rpartition("/")
         return Folder(spark, folder).read_start(name, _SNIFFED_BYTES).decode("utf-8-sig", errors="replace")
 
+    def any_is_large(self, spark: SparkSession) -> bool:
+        """Whether a file is more than one task's share."""
+        return self.largest_bytes > byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Rows from files that cannot be split, in as many parts as if they could."""
         split_bytes = byte_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
@@ -113,12 +122,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str)
 def read_json(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """JSON Lines, or documents that are each an array of records or an object of columns.
 
-    The start of the first file tells lines from documents, unless the option ``multiLine`` does. A document must
-    fit into a task's memory, so deliver large sources as lines or as many files.
+    The start of the first file tells lines from documents, unless the option ``multiLine`` does. A large
+    document is taken apart first, so that no task has to hold it whole.
     """
     files = _Files.at(spark, path)
     multi_line = options.pop("multiLine", None)
     is_lines = _starts_with_record(files.start(spark)) if multi_line is None else str(multi_line).lower() == "false"
+    if not is_lines and files.any_is_large(spark):
+        pieces = spark.read.options(**options).text(path, lineSep=",")
+        parts = _json_parts(pieces.selectExpr("validate_utf8(value) AS text", *_SCAN_PLACE))
+        return _as_table(_json_documents(parts, files, records_before="part"), schema)
     texts = spark.read.options(**options).text(path, wholetext=not is_lines)
     texts = texts.selectExpr(f"{without_byte_order_mark('validate_utf8(value)')} AS text", *_SCAN_PLACE)
     return _as_table(_json_lines(texts) if is_lines else _json_documents(texts, files), schema)
@@ -139,14 +152,62 @@ def _json_lines(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(*_PLACE, f"coalesce({record}, raise_error('Malformed JSON line in ' || _file)) AS fields")
 
 
-def _json_documents(documents: DataFrame, files: _Files) -> DataFrame:
+def _json_nesting(pieces: DataFrame) -> DataFrame:
+    """Pieces of documents, each with the ``arrays`` and ``objects`` open before it and whether it is ``in_string``."""
+
+    def times(text: str, mark: str) -> str:
+        return f"(octet_length({text}) - octet_length(replace({text}, '{mark}')))"
+
+    bare = pieces.selectExpr("*", f"regexp_replace(text, {_JSON_ESCAPE}, '') AS bare")
+    counted = materialize(bare.selectExpr("*", times("bare", '"') + " AS quotes"), "json-pieces")
+    counted = with_figures(counted, ["_file"], _PLACE[1:], all_quotes=running_sum("quotes"))
+    unquoted = """array_join(filter(split(bare, '"'), (run, i) -> i % 2 = int(in_string)), '')"""
+    marked = counted.selectExpr("*", "(all_quotes - quotes) % 2 = 1 AS in_string")
+    steps = marked.selectExpr("*", f"{unquoted} AS marks").selectExpr(
+        *_PLACE,
+        "text",
+        "in_string",
+        f"{times('marks', '[')} - {times('marks', ']')} AS arrays",
+        f"{times('marks', '{')} - {times('marks', '}')} AS objects",
+    )
+    steps = materialize(steps, "json-nesting")
+    balances = steps.groupBy("_file").agg(*named(closed="sum(arrays) = 0 AND sum(objects) = 0"))
+    if cut_off := balances.where("NOT closed").first():
+        raise ValueError(f"Malformed JSON in {cut_off['_file']}")
+    sums = {"all_arrays": running_sum("arrays"), "all_objects": running_sum("objects")}
+    return with_figures(steps, ["_file"], _PLACE[1:], **sums).selectExpr(
+        *_PLACE, "text", "in_string", "all_arrays - arrays AS arrays", "all_objects - objects AS objects"
+    )
+
+
+def _json_parts(pieces: DataFrame) -> DataFrame:
+    """From the text between commas, a small document for each record or cell, numbered from 0 as ``part``."""
+    closer = """CASE
+        WHEN in_string THEN NULL
+        WHEN arrays = 1 AND objects = 0 THEN ']'
+        WHEN arrays = 0 AND objects IN (1, 2) THEN repeat('}', int(objects))
+    END AS closer"""
+    cut = materialize(_json_nesting(pieces).selectExpr(*_PLACE, "text", closer), "json-cuts")
+    numbered = with_figures(cut, ["_file"], _PLACE[1:], part=running_sum("int(closer IS NOT NULL)"))
+    text = "array_join(sort_array(collect_list(struct(_split_start, _place, text))).text, ',')"
+    joined = numbered.groupBy("_file", "part").agg(*named(text=text, closer="max(closer)"))
+    name = f"if(closer = '}}}}', NULL, regexp_extract(text, {_JSON_COLUMN_NAME})) AS name"
+    joined = materialize(joined.selectExpr("*", name), "json-parts")
+    parts = with_figures(joined, ["_file"], ["part"], column_name=latest_known("name"), closing=following("closer"))
+    opening = "CASE closer WHEN ']' THEN '[' WHEN '}' THEN '{' WHEN '}}' THEN '{' || column_name || ':{' END"
+    document = f"if(text RLIKE {_JSON_STRAY_COMMA}, NULL, concat_ws('', {opening}, text, closing))"
+    return parts.selectExpr("_file", "0L AS _split_start", "part", f"{document} AS text")
+
+
+def _json_documents(documents: DataFrame, files: _Files, records_before: str = "0") -> DataFrame:
     """Both layouts come apart into pieces of records; those of an object of columns are then put together."""
     documents, records = json_array(documents, "text")
     documents, columns = json_columns(documents, "text")
     label = f"if(bigint(cell.key) < {_ROWS_PER_TASK}, bigint(cell.key), raise_error('Huge row label in ' || _file))"
     of_column = f"transform(map_entries(column.value), cell -> struct({label}, map(column.key, cell.value), false))"
+    place = f"bigint({records_before} + place)"
     pieces = f"""cast(coalesce(
-        transform({records}, (record, place) -> struct(bigint(place) AS col1, record AS col2, true AS col3)),
+        transform({records}, (record, place) -> struct({place} AS col1, record AS col2, true AS col3)),
         flatten(transform(map_entries({columns}), column -> {of_column})),
         raise_error('Malformed JSON in ' || _file)
     ) AS array<struct<_place: bigint, fields: map<string, string>, is_whole: boolean>>)"""
@@ -159,15 +220,26 @@ def _json_documents(documents: DataFrame, files: _Files) -> DataFrame:
 def read_xml(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """XML files in which each child of the root is a record, with its columns as attributes or child elements.
 
-    The option ``rowTag`` takes only the children of that name, and fails if a root has none but others. A file's
-    bytes must fit into a task's memory.
+    The option ``rowTag`` takes only the children of that name, and fails if a root has none but others. A large
+    file reaches its parser in small chunks, so it need not fit into memory.
     """
     files, row_tag = _Files.at(spark, path), options.pop("rowTag", None)
 
     # Defined in here, these functions travel with the tasks and the executors need not import this package.
-    def records_of(content: bytes) -> Iterator[list[tuple[str, str]]]:
+    def events_of(chunks: Iterable[bytes]) -> Iterator[tuple[str, ElementTree.Element]]:
+        parser = ElementTree.XMLPullParser(("start", "end"))
+        for number, chunk in enumerate(chunks):
+            if number:
+                parser.feed(b"<")
+            for at in range(0, len(chunk), _XML_FEED_BYTES):
+                parser.feed(chunk[at : at + _XML_FEED_BYTES])
+                yield from parser.read_events()
+        parser.close()
+        yield from parser.read_events()
+
+    def records_of(chunks: Iterable[bytes]) -> Iterator[list[tuple[str, str]]]:
         open_elements, children, taken = [], 0, 0
-        for event, element in ElementTree.iterparse(BytesIO(content), ("start", "end")):
+        for event, element in events_of(chunks):
             if event == "start":
                 open_elements.append(element)
                 continue
@@ -183,20 +255,33 @@ def read_xml(spark: SparkSession, path: str, schema: StructType, **options: str)
             raise ValueError(f"None of the {children} children of the root is a {row_tag}")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for file, chunks in groupby(rows, lambda row: row["_file"]):
             try:
-                for records in batched(enumerate(records_of(file["content"])), _XML_BATCH_RECORDS):
+                for records in batched(enumerate(records_of(row["content"] for row in chunks)), _XML_BATCH_RECORDS):
                     places, fields = zip(*records)
-                    origin = [[file["_file"]] * len(places), [0] * len(places), places]
+                    origin = [[file] * len(places), [0] * len(places), places]
                     yield pa.record_batch([*origin, pa.array(fields, pa.map_("string", "string"))], [*_PLACE, "fields"])
             except (ElementTree.ParseError, ValueError) as error:
-                raise ValueError(f"Malformed XML in {file['_file']}: {error}") from None
+                raise ValueError(f"Malformed XML in {file}: {error}") from None
 
-    contents = spark.read.format("binaryFile").options(**options).load(path).selectExpr("content", _SPLIT[0])
+    reader = spark.read.options(**options)
+    if files.any_is_large(spark):
+        contents = _xml_chunks(reader.text(path, lineSep="<"))
+    else:
+        contents = reader.format("binaryFile").load(path).selectExpr("content", _SPLIT[0])
     parsed = contents.mapInArrow(parse, "_file string, _split_start long, _place long, fields map<string, string>")
     return _as_table(materialize(files.spread(parsed), "xml"), schema)
 
 
+def _xml_chunks(tags: DataFrame) -> DataFrame:
+    """Each file's bytes as consecutive rows of ``content``, between which a ``<`` is left out."""
+    placed = tags.selectExpr("value", *_SCAN_PLACE).selectExpr("*", f"_place DIV {_XML_CHUNK_TAGS} AS chunk")
+    content = "binary(array_join(sort_array(collect_list(struct(_place, value))).value, '<'))"
+    order = ("_file", "_split_start", "chunk")
+    return placed.groupBy(*order).agg(*named(content=content)).repartition("_file").sortWithinPartitions(*order)
+
+
 def _as_table(records: DataFrame, declared: StructType) -> DataFrame:
     """A column for every name among the records' ``fields``, declared ones first; without records, those."""
     names = {name for (name,) in records.selectExpr("explode_outer(map_keys(fields))").distinct().take(MAX_COLUMNS + 1)}

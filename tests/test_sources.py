@@ -1,5 +1,6 @@
 """File and database sources. The broken files are made up for the tests."""
 
+import json
 import string
 from collections import Counter
 from dataclasses import replace
@@ -74,6 +75,35 @@ def test_rows_of_one_large_file_are_spread_and_keep_their_order(spark, tmp_path,
     assert max(Counter(row.task for row in rows).values()) < 150
 
 
+def test_large_xml_is_never_one_value(spark, tmp_path):
+    records = "".join(f'<r id="{n}"><!-- </r> --><note>é<![CDATA[<</r>]]></note></r>' for n in range(200))
+    limits = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.sources.binaryFile.maxLength": "5000"}
+    with settings(spark, limits):
+        rows = in_source_order(spark, source_of(tmp_path, "xml", f"\ufeff<all>{records}</all>"))
+        assert rows == [(str(n), "é<</r>") for n in range(200)]
+        with pytest.raises(SourceError, match="dataset notes"):
+            source_of(tmp_path, "xml", f"<all>{records}").read(spark)
+
+
+@pytest.mark.parametrize("by_column", [False, True])
+def test_large_json_is_never_one_value(spark, tmp_path, monkeypatch, by_column):
+    read_text = type(spark.read).text
+
+    def read_in_pieces(self, path, wholetext=False, **options):
+        assert not wholetext
+        return read_text(self, path, **options)
+
+    monkeypatch.setattr(type(spark.read), "text", read_in_pieces)
+    names = ["id", 'a,"b']
+    rows = [(str(n), note) for n, note in enumerate(['"},{"', "é,,]\\", None, ",\ufeff[", ""] * 60)]
+    columns = {name: dict(enumerate(values)) for name, values in zip(names, zip(*rows))}
+    content = json.dumps(columns if by_column else [dict(zip(names, row)) for row in rows], ensure_ascii=False)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        assert in_source_order(spark, source_of(tmp_path, "json", f"\ufeff{content}\n"), names) == rows
+        with pytest.raises(SourceError, match="dataset notes"):
+            source_of(tmp_path, "json", content[:-1] + ",").read(spark)
+
+
 def test_extraction_report_counts_what_was_read(spark, tmp_path):
     report = extraction_report(spark, [source_of(tmp_path, "csv", "id,note\n1,né\n22,NA\n")])
     assert_rows(report, [("notes", "id", "csv", 2, 0, 3), ("notes", "note", "csv", 2, 1, 2)])
