@@ -44,8 +44,9 @@ def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales fact after the rows of all changed orders have been replaced."""
-    silver = open_silver(spark, data_dir).stored(SALES_INPUTS)
-    fact = SalesFact(spark, scratch_folder(spark, "sales-fact"), silver)
+    silver = open_silver(spark, data_dir)
+    unchanging = silver.stored([name for name in SALES_INPUTS if name != "orders"])
+    fact = SalesFact(spark, scratch_folder(spark, "sales-fact"), unchanging)
     fact.start(silver.unique("orders"))
     fact.merge(ORDER_UPDATES.read(spark, data_dir))
     return fact.read()

@@ -1,14 +1,15 @@
 """The sales fact, brought up to date order by order."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.datasets import ORDER_UPDATES
 from martwright.incremental.feeds import usable_updates
 from martwright.incremental.merges import CurrentTable
 from martwright.plans.facts import sales_fact
-from martwright.plans.sales import for_orders, sales_rows
+from martwright.plans.sales import for_orders, repeated_keys, sales_rows, with_inputs
 from martwright.plans.silver import Silver
-from martwright.session import side_by_side
 from martwright.storage.scratch import materialized
 from martwright.storage.tables import StoredTable
 
@@ -20,18 +21,15 @@ class SalesFact:
         self._spark = spark
         self._silver = silver
         self._orders = CurrentTable(spark, f"{folder}/orders", ORDER_UPDATES)
-        self._fact = StoredTable(spark, f"{folder}/fact_sales", ["order_id"])
+        self._fact = StoredTable(spark, f"{folder}/fact_sales", ["order_id"], bucketed=False)
 
     def exists(self) -> bool:
         return self._orders.exists() and self._fact.exists()
 
     def start(self, orders: DataFrame) -> None:
         """Build the fact in full, from silver orders with one row per id."""
-        side_by_side(
-            self._spark,
-            lambda: self._orders.start(orders),
-            lambda: self._fact.replace(sales_fact(sales_rows(self._silver, orders))),
-        )
+        self._orders.start(orders)
+        self._fact.replace(sales_fact(sales_rows(self._inputs(self._orders.stored.read().drop("changed_at")))))
 
     def merge(self, updates: DataFrame) -> None:
         """Replace the fact rows of the orders that a batch of raw updates names, and no others.
@@ -42,7 +40,14 @@ class SalesFact:
         self._orders.merge(updates)
         winners = self._orders.stored.rows_for(usable_updates(updates, ORDER_UPDATES))
         with materialized(self._spark, winners.drop("changed_at")) as changed:
-            self._fact.add(sales_fact(sales_rows(for_orders(self._silver, changed))))
+            self._fact.add(sales_fact(sales_rows(for_orders(self._inputs(changed), changed))))
 
     def read(self) -> DataFrame:
         return self._fact.read()
+
+    def _inputs(self, orders: DataFrame) -> Silver:
+        return with_inputs(self._silver, orders=orders, **self._repeated_keys)
+
+    @cached_property
+    def _repeated_keys(self) -> dict[str, DataFrame]:
+        return repeated_keys(self._silver)

@@ -13,9 +13,10 @@ from martwright.datasets import DATASETS
 from martwright.functions.dates import elapsed
 from martwright.functions.expressions import named, quoted
 from martwright.operators import ROW_NO
-from martwright.operators.joins import Details, join_details, lookup, lookup_each
+from martwright.operators.joins import Details, join_details, lookup, lookup_each, sifted
 from martwright.operators.windows import row_number, running_sum, with_figures
 from martwright.plans.silver import Silver
+from martwright.session import concurrently
 from martwright.storage.scratch import materialize
 
 SALES_INPUTS = ("orders", "customers", "order_items", "payments", "reviews", "products", "sellers", "translation")
@@ -92,11 +93,38 @@ def for_orders(silver: Silver, orders: DataFrame) -> Silver:
     scans = {name: silver.scan(name) for name in SALES_INPUTS if name != "orders"}
     tables = {name: silver.rows(name) for name in scans}
     for name, key in _ORDER_PARTNERS.items():
-        partners = lookup(tables[name], orders.select(key).distinct(), key, "semi", like=scans[name])
+        likely, _ = sifted(tables[name], orders.select(key))
+        partners = lookup(likely, orders.select(key).distinct(), key, "inner", like=scans[name])
         tables[name] = partners.selectExpr(*map(quoted, tables[name].columns))
     return Silver({"orders": orders, **tables}, scans)
 
 
+def repeated_keys(silver: Silver) -> dict[str, DataFrame]:
+    """Stand-ins for the customers, products, sellers and translations where none of their attributes is wanted.
+
+    All that these tables then do to the sales table is to multiply the rows of a key that they repeat. Holding
+    only such keys, as often as they match, the stand-ins give the same rows and can mostly be broadcast.
+    """
+    translation, category = silver.rows("translation"), "product_category_name"
+    tables = {name: silver.rows(name) for name in ("customers", "products", "sellers")}
+    tables["products"] = lookup(
+        tables["products"], translation.select(category), category, like=silver.scan("products")
+    )
+
+    def repeats(name: str) -> DataFrame:
+        key = DATASETS[name].key
+        counts = tables[name].groupBy(key).agg(*named(copies=f"count({key})")).where("copies > 1")
+        return materialize(counts.selectExpr(f"explode(sequence(1L, copies)) AS {ROW_NO}", key), f"repeated-{name}")
+
+    return {**concurrently(translation.sparkSession, repeats, tables), "translation": translation.where("false")}
+
+
+def with_inputs(silver: Silver, **tables: DataFrame) -> Silver:
+    """The inputs of the sales table, with these stored tables in place of those of their names."""
+    scans = {name: silver.scan(name) for name in SALES_INPUTS if name not in tables}
+    return Silver({name: silver.rows(name) for name in scans} | tables, scans)
+
+
 def with_running_figures(sales: DataFrame) -> DataFrame:
     """Number each customer's stored sales rows in sales order, and add up their amounts along the way.
 

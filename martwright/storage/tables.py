@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.expressions import named, quoted
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, sifted
 from martwright.storage.commits import CommitLog, Written, write_parquet
 from martwright.storage.folders import fresh_name
 
@@ -31,7 +31,8 @@ class StoredTable:
     With a ``key``, the rows of a batch replace all earlier rows of their keys; a key may have many rows
     and may not be null. Without one, batches are appended. Beyond ``max_segments`` the newest segments
     are folded into one, which keeps reads cheap. A large segment is partitioned by a hash of ``found_by``,
-    by default the first key column, so that looking up a batch opens only the folders of its keys.
+    by default the first key column, so that looking up a batch opens only the folders of its keys. That
+    costs a shuffle and a second write, which a table that is only read whole saves by not being ``bucketed``.
     """
 
     def __init__(
@@ -41,12 +42,13 @@ class StoredTable:
         key: Sequence[str] = (),
         max_segments: int = 16,
         found_by: str | None = None,
+        bucketed: bool = True,
     ):
         self._spark = spark
         self._folder = folder
         self._log = CommitLog(spark, folder)
         self._max_segments = max_segments
-        self._found_by = found_by or next(iter(key), None)
+        self._found_by = (found_by or next(iter(key), None)) if bucketed else None
         self.key = list(key)
 
     def exists(self) -> bool:
@@ -64,7 +66,8 @@ class StoredTable:
         on = self.key or list(on)
         segments = self._segments()
         stored = self._stacked(segments, wanted if self._found_by in on else None)
-        matching = lookup(stored, wanted.select(on).distinct(), on, "semi", spread_by=stored.columns)
+        likely, _ = sifted(stored, wanted.select(on))
+        matching = lookup(likely, wanted.select(on).distinct(), on, "inner", spread_by=stored.columns, like=stored)
         return self._newest(matching.select(stored.columns), stored, len(segments))
 
     def replace(self, rows: DataFrame) -> None:
@@ -94,7 +97,10 @@ class StoredTable:
 
     def _current_rows(self, segments: list[Segment]) -> DataFrame:
         stored = self._stacked(segments)
-        return self._newest(stored, stored, len(segments))
+        if not self.key or len(segments) == 1:
+            return stored.drop("_segment")
+        contested, untouched = sifted(stored, stored.where("_segment > 0").select(self.key))
+        return self._newest(contested, stored, len(segments)).union(untouched.drop("_segment"))
 
     def _newest(self, rows: DataFrame, stored: DataFrame, segment_count: int) -> DataFrame:
         """Those ``rows`` of the ``stored`` ones that no later segment replaces."""

@@ -22,6 +22,7 @@ TABLES = {**DATASETS, CUSTOMER_UPDATES.name: CUSTOMER_UPDATES, ORDER_UPDATES.nam
 
 # With nothing small enough to broadcast, every join takes the path it takes on large tables.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+FIXED_LARGE_PLAN = {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}
 
 # The tests run thousands of tiny jobs, whose time goes into planning and compiling.
 SMALL_JOBS = {
@@ -130,6 +131,19 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame, column: str) -> list[int]:
+    """Run a query that was built without adaptive execution, and count the rows of each shuffle of this column."""
+
+    def counts(node) -> Iterator[int]:
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for number in range(node.children().size()):
+            yield from counts(node.children().apply(number))
+
+    result.collect()
+    return list(counts(result._jdf.queryExecution().executedPlan()))
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

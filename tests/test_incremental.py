@@ -7,9 +7,11 @@ import pytest
 from martwright.datasets import CUSTOMER_UPDATES, CUSTOMERS, ORDER_UPDATES, TRACKED_ATTRIBUTES
 from martwright.incremental.feeds import arrival_batches
 from martwright.incremental.merges import CurrentTable, HistoryTable
+from martwright.incremental.queries import fact_sales_incremental
 from martwright.incremental.sales_fact import SalesFact
 from martwright.plans.silver import open_silver
 from martwright.statements import statement
+from martwright.storage import tables
 from martwright.storage.commits import CommitLog
 from martwright.storage.folders import Folder
 from tests.support import AS_IF_LARGE, assert_rows, assert_same_rows, duckdb_over, frame, rows_of, settings
@@ -54,6 +56,14 @@ def test_late_update_turns_an_idle_one_into_a_change(spark, tmp_path):
     )
 
 
+def test_large_fact_is_not_written_again_in_buckets(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 20)
+    with settings(spark, AS_IF_LARGE):
+        fact = fact_sales_incremental(spark, awkward_dir)
+        assert_same_rows(fact, duckdb_over(awkward_dir), statement("fact_sales_incremental"))
+    assert fact.inputFiles() and not any("key_bucket=" in file for file in fact.inputFiles())
+
+
 def test_stopped_fact_refresh_is_completed_by_repeating_it(spark, awkward_dir, tmp_path, monkeypatch):
     silver, updates = open_silver(spark, awkward_dir), ORDER_UPDATES.read(spark, awkward_dir)
     fact = SalesFact(spark, str(tmp_path), silver)

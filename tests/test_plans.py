@@ -9,7 +9,16 @@ from martwright.plans.sales import SALES_INPUTS, weighted_sales
 from martwright.plans.silver import Silver, open_silver
 from martwright.reports import queries as reports
 from martwright.steps import deriving
-from tests.support import AS_IF_LARGE, assert_rows, data_dir, plan_of, settings, write_raw
+from tests.support import (
+    AS_IF_LARGE,
+    FIXED_LARGE_PLAN,
+    assert_rows,
+    data_dir,
+    plan_of,
+    settings,
+    shuffled_rows,
+    write_raw,
+)
 
 WHOLE_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
 
@@ -66,6 +75,16 @@ def test_stored_silver_reads_no_raw_table(spark, awkward_dir):
     assert files and not any(awkward_dir in file for file in files)
 
 
+def test_screened_silver_shuffles_only_the_rows_that_repeat(spark, tmp_path):
+    payments = [(f"o{number % 300}", 1, "voucher", 1, "3") for number in range(305)]
+    silver = open_silver(spark, write_raw(tmp_path, payments=payments))
+    with settings(spark, FIXED_LARGE_PLAN):
+        screened = silver.screened(["payments"]).rows("payments")
+        # Each of the five pairs of copies becomes one row ahead of the shuffle.
+        assert shuffled_rows(screened, "payment_type") == [5]
+    assert_rows(screened, silver.rows("payments").collect())
+
+
 def test_figures_over_a_trillion_sales_rows_need_none_of_them(spark, tmp_path):
     one_of_each = {
         "orders": [("o", "c", "delivered", "2024-01-01")],

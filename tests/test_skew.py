@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators import windows
+from martwright.operators import joins, windows
 from martwright.operators.joins import Details, join_details, lookup
 from martwright.operators.skew import hot_groups, is_small
 from tests.support import AS_IF_LARGE, assert_rows, frame, plan_of, settings
@@ -91,6 +91,17 @@ def test_salted_lookup_equals_the_plain_join(spark, how):
         assert_rows(joined, facts.join(dimension, "key", how).collect())
 
 
+@pytest.mark.parametrize("words", [1, 4, joins.SIEVE_WORDS])
+def test_sieve_loses_no_match_however_full_it_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows = spark.range(500).selectExpr("nullif(id, 7) AS key")
+    keys = rows.where("key % 5 = 0")
+    with settings(spark, AS_IF_LARGE):
+        likely, others = joins.sifted(rows, keys)
+    assert others.join(keys, "key").isEmpty()
+    assert_rows(likely.union(others), rows.collect())
+
+
 def test_details_equal_plain_left_joins_even_with_a_misleading_hint(spark):
     parents = frame(
         spark, "key string, parent int", [("hot", 1), ("hot", 2), ("warm", 3), ("ghost", 4), ("5", 5), (None, 6)]

@@ -10,7 +10,7 @@ from martwright.storage.commits import CommitLog, superseded_folders
 from martwright.storage.layers import Layer
 from martwright.storage.quarantine import Quarantine
 from martwright.storage.tables import StoredTable
-from tests.support import assert_rows, frame, settings
+from tests.support import FIXED_LARGE_PLAN, assert_rows, frame, settings, shuffled_rows
 
 
 def pairs(spark, *rows):
@@ -71,6 +71,17 @@ def test_small_batch_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeyp
     assert_rows(table.rows_for(pairs(spark, ("k7", 9), ("k8", 9))), [("k7", 1), ("k8", 0)])
 
 
+def test_rows_that_a_batch_leaves_alone_are_not_shuffled(spark, tmp_path):
+    table, batch = StoredTable(spark, str(tmp_path), ["key"]), [(f"k{number}", 1) for number in range(20)]
+    table.replace(pairs(spark, *((f"k{number}", 0) for number in range(2000))))
+    table.add(pairs(spark, *batch))
+    with settings(spark, FIXED_LARGE_PLAN):
+        whole, found = table.read(), table.rows_for(pairs(spark, *batch))
+        assert max(shuffled_rows(whole, "value")) == max(shuffled_rows(found, "value")) == 40
+    assert_rows(whole, [(f"k{number}", int(number < 20)) for number in range(2000)])
+    assert_rows(found, batch)
+
+
 def test_stopped_or_replayed_batch_adds_nothing(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.add(pairs(spark, ("a", 1)), batch_id=0)
