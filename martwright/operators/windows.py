@@ -114,17 +114,22 @@ class SlicedWindow:
 
     ``order_by`` holds ascending expressions, nulls first; put ``x IS NULL`` before ``x`` for nulls last.
     It should tell apart any two rows of a group that differ. Finding the cuts and summarizing the slices
-    each read a few columns of the rows again, so they should come from a stored table.
+    each read a few columns of the rows again, so they should come from a stored table. If they do not, the cuts
+    can be read off ``like``: a stored table with much the same groups and first column of the order. Rows that
+    agree in those then share their slice.
 
     The attribute ``rows`` has the slice of each row in a further column, ``SLICE``, if any group was cut.
     The cuts are fixed values, so a row's slice stays the same when a lost task is run again.
     """
 
-    def __init__(self, rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], like: DataFrame | None = None
+    ):
         self._group_by = list(group_by)
         self._order_by = ", ".join(order_by)
         self._position = position(group_by, order_by)
-        self._cuts = cuts_in_hot_groups(rows, group_by, order_by)
+        drawn_from, cut_by = (rows, order_by) if like is None else (like, order_by[:1])
+        self._cuts = cuts_in_hot_groups(drawn_from, group_by, cut_by)
         hot_hashes = dict.fromkeys(f"{cut['group']}L" for cut in self._cuts)
         self._is_hot = f"{group_hash(group_by)} IN ({', '.join(hot_hashes)})"
         # As part of a struct, a null group matches itself.

@@ -6,17 +6,18 @@ warehouse publishes. ``martwright.reports.orders`` has the order-grain fact that
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from martwright.datasets import DATASETS
 from martwright.functions.dates import elapsed
-from martwright.functions.expressions import named, quoted
+from martwright.functions.expressions import column_list, named, quoted
 from martwright.operators import ROW_NO
 from martwright.operators.joins import Details, join_details, lookup, lookup_each, sifted
-from martwright.operators.windows import row_number, running_sum, with_figures
+from martwright.operators.windows import SLICE, Figure, SlicedWindow, row_number, running_sum, with_figures
 from martwright.plans.silver import Silver
-from martwright.session import concurrently
+from martwright.session import concurrently, side_by_side
 from martwright.storage.scratch import materialize
 
 SALES_INPUTS = ("orders", "customers", "order_items", "payments", "reviews", "products", "sellers", "translation")
@@ -25,6 +26,7 @@ SALES_INPUTS = ("orders", "customers", "order_items", "payments", "reviews", "pr
 SALES_ORDER = tuple(f"{name}_{ROW_NO}" for name in SALES_INPUTS)
 
 _ORDER_PARTNERS = {"customers": "customer_id", "order_items": "order_id", "payments": "order_id", "reviews": "order_id"}
+_LINE_ORDER = ("order_items_row_no", "products_row_no", "sellers_row_no", "translation_row_no")
 _WEIGHTED_IDS = ("order_id", "customer_id", "customer_state", "product_id", "seller_id")
 
 TOTAL_SALE = "price + freight_value"
@@ -40,19 +42,34 @@ def sales_rows(silver: Silver, orders: DataFrame | None = None) -> DataFrame:
     in for the silver orders.
     """
     tables = _inputs(silver, orders)
-    details = [
-        _described_items(tables, silver),
-        Details(tables["payments"], "payments_row_no", like=silver.scan("payments")),
-        Details(tables["reviews"], "reviews_row_no", like=silver.scan("reviews")),
-    ]
+    joined = join_details(_with_customers(tables, silver), _details(tables, silver), "order_id")
+    return joined.selectExpr(*_sales_columns(tables))
 
-    columns = dict.fromkeys(name for rows in tables.values() for name in rows.columns if name not in SALES_ORDER)
-    return join_details(_with_customers(tables, silver), details, "order_id").selectExpr(
-        *map(quoted, columns),
-        f"{TOTAL_SALE} AS total_sale",
-        *PURCHASE_MONTH,
-        f"{DELIVERY_DAYS} AS delivery_days",
-        *SALES_ORDER,
+
+def running_sales(silver: Silver) -> DataFrame:
+    """The :func:`sales_rows` :func:`with_running_figures`, without storing or shuffling the multiplied rows.
+
+    The windows run before the join, over a customer's orders and over an order's lines, payments and reviews.
+    A line is an item with its product, seller and translation; where those repeat, the item has several
+    variants. The rows of an order are all combinations, so the figures of each follow from its parts' places.
+    """
+    tables = _inputs(silver)
+    items, payments, reviews = _details(tables, silver)
+    orders, *details = side_by_side(
+        items.rows.sparkSession,
+        lambda: _orders_with_earlier_sales(tables, silver),
+        lambda: _numbered_lines(items),
+        lambda: _numbered(payments, "_payment"),
+        lambda: _numbered(reviews, "_review"),
+    )
+    pairs_before = "(coalesce(_payment, 1) - 1) * _reviews + coalesce(_review, 1) - 1"
+    place_in_item = f"(({pairs_before}) * coalesce(_variants, 1) + coalesce(_variant, 1))"
+    rank = f"_rows_before + coalesce(_lines_before, 0) * _pairs + {place_in_item}"
+    amount = f"_sales_before + _amount_before * _pairs + {place_in_item} * ({TOTAL_SALE})"
+    return join_details(orders, details, "order_id").selectExpr(
+        *_sales_columns(tables),
+        f"{rank} AS customer_order_rank",
+        f"cast({amount} AS decimal(38,2)) AS running_customer_sales",
     )
 
 
@@ -151,6 +168,67 @@ def _inputs(silver: Silver, orders: DataFrame | None = None) -> dict[str, DataFr
     return tables
 
 
+def _sales_columns(tables: dict[str, DataFrame]) -> list[str]:
+    given = dict.fromkeys(name for rows in tables.values() for name in rows.columns if name not in SALES_ORDER)
+    derived = (f"{TOTAL_SALE} AS total_sale", *PURCHASE_MONTH, f"{DELIVERY_DAYS} AS delivery_days")
+    return [*map(quoted, given), *derived, *SALES_ORDER]
+
+
+def _details(tables: dict[str, DataFrame], silver: Silver) -> list[Details]:
+    return [
+        _described_items(tables, silver),
+        Details(tables["payments"], "payments_row_no", like=silver.scan("payments")),
+        Details(tables["reviews"], "reviews_row_no", like=silver.scan("reviews")),
+    ]
+
+
+def _orders_with_earlier_sales(tables: dict[str, DataFrame], silver: Silver) -> DataFrame:
+    """The orders with their customers, and the number and amount of the customer's sales rows before each.
+
+    ``_pairs`` says how often the order's payments and reviews repeat each of its lines.
+    """
+    bare = with_inputs(silver, **repeated_keys(silver))
+    sized = tables["orders"]
+    for rows, sums in (
+        (_described_items(_inputs(bare), bare).rows, named(_lines="count(*)", _amount=f"sum({TOTAL_SALE})")),
+        (tables["payments"], named(_payments="count(*)")),
+        (tables["reviews"], named(_reviews="count(*)")),
+    ):
+        sized = sized.join(rows.groupBy("order_id").agg(*sums), "order_id", "left")
+    sized = sized.fillna({"_lines": 1, "_amount": 0, "_payments": 1, "_reviews": 1})
+    sized = sized.selectExpr("* EXCEPT (_payments)", "_payments * _reviews AS _pairs")
+
+    like = silver.scan("orders").withColumnRenamed(ROW_NO, "orders_row_no")
+    window = SlicedWindow(_with_customers({**tables, "orders": sized}, silver), ["customer_id"], SALES_ORDER[:2], like)
+    figured = window.add(window.rows, _rows=running_sum("_lines * _pairs"), _sales=running_sum("_amount * _pairs"))
+    return figured.drop(SLICE).selectExpr(
+        "*", "_rows - _lines * _pairs AS _rows_before", "_sales - _amount * _pairs AS _sales_before"
+    )
+
+
+def _numbered_lines(items: Details) -> Details:
+    """The lines with their place among their item's variants, and the number and amount of earlier items' lines."""
+    lines = _within_orders(items, _LINE_ORDER, _line=row_number(), _so_far=running_sum(TOTAL_SALE))
+    # An item lies within one slice of its order, so these windows need no shuffle of their own.
+    item = column_list([name for name in ("order_id", SLICE, items.spread_by) if name in lines.columns])
+    variants = lines.selectExpr(
+        "*",
+        f"row_number() OVER (PARTITION BY {item} ORDER BY {column_list(_LINE_ORDER[1:])}) AS _variant",
+        f"count(*) OVER (PARTITION BY {item}) AS _variants",
+    )
+    before = ("_line - _variant AS _lines_before", f"_so_far - _variant * ({TOTAL_SALE}) AS _amount_before")
+    return replace(items, rows=variants.drop(SLICE).selectExpr("*", *before))
+
+
+def _numbered(details: Details, name: str) -> Details:
+    return replace(details, rows=_within_orders(details, [details.spread_by], **{name: row_number()}).drop(SLICE))
+
+
+def _within_orders(details: Details, order_by: Sequence[str], **figures: Figure) -> DataFrame:
+    window = SlicedWindow(details.rows, ["order_id"], order_by, details.like.withColumnRenamed(ROW_NO, order_by[0]))
+    return window.add(window.rows, **figures)
+
+
 def _with_customers(tables: dict[str, DataFrame], silver: Silver) -> DataFrame:
     orders, customers = tables["orders"], tables["customers"]
     return lookup(orders, customers, "customer_id", spread_by=["orders_row_no"], like=silver.scan("orders"))

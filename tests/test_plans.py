@@ -8,12 +8,15 @@ from martwright.plans.facts import headline_figures
 from martwright.plans.sales import SALES_INPUTS, weighted_sales
 from martwright.plans.silver import Silver, open_silver
 from martwright.reports import queries as reports
+from martwright.statements import statement
 from martwright.steps import deriving
 from tests.support import (
     AS_IF_LARGE,
     FIXED_LARGE_PLAN,
     assert_rows,
+    assert_same_rows,
     data_dir,
+    duckdb_over,
     plan_of,
     settings,
     shuffled_rows,
@@ -85,6 +88,28 @@ def test_screened_silver_shuffles_only_the_rows_that_repeat(spark, tmp_path):
     assert_rows(screened, silver.rows("payments").collect())
 
 
+def test_running_figures_need_no_stored_sales_though_every_key_repeats(spark, tmp_path):
+    folder = write_raw(
+        tmp_path,
+        orders=[(order, "c", "delivered", "2024-01-01") for order in ("bare", "o", "late", " o")],
+        customers=[(customer, "u", "1", city, "AA") for customer, city in (("c", "x"), ("c ", "y"))],
+        order_items=[
+            ("o", "1", "p", "s", None, "2.01", "1"),
+            ("o", "2", "p", "unknown", None, "unreadable", "1"),
+            ("late", "1", "p", "s", None, "7", "0.5"),
+            ("o", "3", "unknown", "s", None, "-5", "0.25"),
+        ],
+        payments=[("o", number, "voucher", 1, "3") for number in range(3)],
+        reviews=[("r1", "o", "4"), ("r2", "o", "5"), ("r3", "bare", "1")],
+        products=[("p", "kind", "1"), (" p", "other", "2")],
+        sellers=[("s", "1", "x", "AA"), (" s", "2", "y", "BB")],
+        translation=[("kind", "one"), ("kind", "two")],
+    )
+    sales = plans.business_layer(spark, folder)
+    assert_same_rows(sales, duckdb_over(folder), statement("business_layer"))
+    assert not any("/sales-" in file for file in sales.inputFiles())
+
+
 def test_figures_over_a_trillion_sales_rows_need_none_of_them(spark, tmp_path):
     one_of_each = {
         "orders": [("o", "c", "delivered", "2024-01-01")],
